@@ -23,15 +23,15 @@ def _col(c) -> Column:
 def explode_entries(df: DataFrame, text_col: str, keep: list[str], with_pos: bool = False) -> DataFrame:
     """One row per named user or group entry of an ACL or acentry text.
 
-    Adds ``scope`` ('access' or 'default'), ``principal_type``, ``oid`` and ``perm`` (the
-    text after the oid, null when absent, as in remove entries). Entries are trimmed; a
-    null text gives no rows.
+    Adds the trimmed ``entry`` text, ``scope`` ('access' or 'default'), ``principal_type``,
+    ``oid`` and ``perm`` (the text after the oid, null when absent, as in remove entries).
+    A null text gives no rows.
     """
     pos_cols = ["entry_pos"] if with_pos else []
     exploded = df.select(*keep, F.posexplode(F.split(F.col(text_col), ",")).alias("entry_pos", "entry"))
     e = F.trim(F.col("entry"))
     parsed = exploded.select(
-        *keep, *pos_cols,
+        *keep, *pos_cols, e.alias("entry"),
         F.when(F.regexp_extract(e, _ENTRY, 1) == "default:", "default").otherwise("access").alias("scope"),
         F.regexp_extract(e, _ENTRY, 2).alias("principal_type"),
         F.regexp_extract(e, _ENTRY, 3).alias("oid"),

@@ -91,23 +91,24 @@ def table_scope(policies: DataFrame, dbs: DataFrame, tbls: DataFrame, sds: DataF
          .withColumn("wildcard", F.coalesce(F.get(F.col("tlist"), 0) == "*", F.lit(False))))
     d = dbs.select("db_id", F.lower("name").alias("db_name"), "db_location_uri")
     db_level = (p.where(F.col("wildcard") & (F.col("mode") == "Inclusion")).join(d, "db_name")
-                .select(*key, rewrite_location("db_location_uri", base_url).alias("url"),
+                .select(*key, "db_name", rewrite_location("db_location_uri", base_url).alias("url"),
                         F.lit("database").alias("level")))
     tables = (tbls.select("db_id", "sd_id", "tbl_name")
               .join(sds.select("sd_id", "location"), "sd_id", "left").join(d.select("db_id", "db_name"), "db_id")
               .select("db_name", "tbl_name", "location"))
     listed = p.where(~F.col("wildcard")).select(*key, "db_name", "mode", F.explode("tlist").alias("tbl_name"))
     included = (listed.where(F.col("mode") == "Inclusion").join(tables, ["db_name", "tbl_name"])
-                .select(*key, "location"))
+                .select(*key, "db_name", "location"))
     excl_pol = p.where(~F.col("wildcard") & (F.col("mode") == "Exclusion")).select(*key, "db_name").distinct()
     excluded = (excl_pol.join(tables, "db_name")
                 .join(listed.where(F.col("mode") == "Exclusion").select(*key, "db_name", "tbl_name"),
                       [*key, "db_name", "tbl_name"], "left_anti")
-                .select(*key, "location"))
+                .select(*key, "db_name", "location"))
     tbl_level = (included.unionByName(excluded)
-                 .select(*key, rewrite_location("location", base_url).alias("url"), F.lit("table").alias("level")))
+                 .select(*key, "db_name", rewrite_location("location", base_url).alias("url"),
+                         F.lit("table").alias("level")))
     return (db_level.unionByName(tbl_level).where(F.col("url").isNotNull())
-            .groupBy(*key, "url").agg(F.min("level").alias("level")))
+            .groupBy(*key, "url").agg(F.min("level").alias("level"), F.min("db_name").alias("db_name")))
 
 
 def table_search(dbs: DataFrame, tbls: DataFrame, text: str = "dim") -> DataFrame:
