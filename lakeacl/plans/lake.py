@@ -115,3 +115,33 @@ def lake_wide_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every object with an ACL against the permissions it inherits from policies."""
     lake = Lake(spark, folder)
     return audit.lake_wide_audit(lake.rgrants, lake.t.lake_objects, lake.t.directory_entries)
+
+
+def transaction_lifecycle_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """The lifecycle fold kept current by a stream over the event log.
+
+    Runs the stream until the available events are consumed, in a fresh state folder
+    under the session's checkpoint folder, writes the current state table there and
+    returns it.
+    """
+    from lakeacl.session import new_run_dir
+    from lakeacl.streaming import events
+
+    state = new_run_dir(spark, "transaction_lifecycle")
+    events.start_lifecycle(spark, events.table_glob(folder, "txn_events"), state, max_files).awaitTermination()
+    current = events.lifecycle_state(spark, Tables(spark, folder).txn_ledger, state)
+    current.write.mode("overwrite").parquet(f"{state}/current")
+    return spark.read.parquet(f"{state}/current")
+
+
+def dead_letter_stream(spark: SparkSession, folder: str, max_files: int | None = None,
+                       requeue: bool = False) -> DataFrame:
+    """Dead-letter reprocessing driven by a stream over the event log."""
+    from lakeacl.session import new_run_dir
+    from lakeacl.streaming import events
+
+    state = new_run_dir(spark, "dead_letters")
+    events.start_dead_letters(spark, events.table_glob(folder, "txn_events"), state, max_files).awaitTermination()
+    current = events.dead_letter_state(spark, Tables(spark, folder).txn_ledger, state, requeue)
+    current.write.mode("overwrite").parquet(f"{state}/current")
+    return spark.read.parquet(f"{state}/current")
