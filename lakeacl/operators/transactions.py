@@ -12,14 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeacl.functions.acl import ace_text, explode_entries
 from lakeacl.functions.text import path_list
 from lakeacl.functions.urls import DEFAULT_BASE_URL, rewrite_location
 from lakeacl.operators.catalog import KEY, table_scope
 from lakeacl.operators.changes import diff, image_items
+from lakeacl.session import materialize
 
 RECURSIVE = "setAccessControlRecursive"
 SINGLE = "setAccessControl"
+EMPTY = "array<string>"
 
 
 def mode_of(table_type) -> F.Column:
@@ -42,34 +43,57 @@ class Catalog:
     def scope(self, requests: DataFrame, key: list[str] = KEY) -> DataFrame:
         return table_scope(requests, self.dbs, self.tbls, self.sds, self.base_url, key)
 
-    def targets(self, net: DataFrame, side: str) -> DataFrame:
-        return self.scope(image_scope_input(net, side)).select(*KEY, "url")
 
+class Images:
+    """Net images with each side's targets and items, computed once and shared.
 
-def _expand(policies: DataFrame, cat: Catalog, net: DataFrame, side: str, trans_type: int, mode: str) -> DataFrame:
+    Every request type reads the same before and after targets and items, so they are
+    written to the checkpoint folder once instead of being recomputed per type.
+    """
+
+    def __init__(self, net: DataFrame, cat: Catalog):
+        self.net, self.cat = net, cat
+        self._cache: dict[tuple[str, str], DataFrame] = {}
+
+    def targets(self, side: str) -> DataFrame:
+        key = ("targets", side)
+        if key not in self._cache:
+            self._cache[key] = materialize(self.cat.scope(image_scope_input(self.net, side)).select(*KEY, "url"))
+        return self._cache[key]
+
+    def items(self, side: str) -> DataFrame:
+        key = ("items", side)
+        if key not in self._cache:
+            self._cache[key] = materialize(image_items(self.net, side))
+        return self._cache[key]
+
+
+def _expand(policies: DataFrame, img: Images, side: str, trans_type: int, mode: str) -> DataFrame:
     """Requests for every item and target of one image of the given policies."""
-    scoped = net.join(policies.select(*KEY), KEY, "left_semi")
-    it = image_items(scoped, side).select(*KEY, "item")
-    return (it.join(cat.targets(scoped, side), KEY)
+    it = img.items(side).select(*KEY, "item").join(policies.select(*KEY), KEY, "left_semi")
+    return (it.join(img.targets(side), KEY)
             .select(*KEY, "item", "url", F.lit(trans_type).alias("trans_type"), F.lit(mode).alias("trans_mode"),
                     F.lit(RECURSIVE).alias("trans_action")))
 
 
-def new_policy(net: DataFrame, cat: Catalog) -> DataFrame:
-    p = net.where((F.col("kind") == "insert") & F.col("after_enabled"))
-    return _expand(p, cat, p, "after", 1, "modify")
+def new_policy(img: Images) -> DataFrame:
+    """Type 1: every item and target of inserted enabled policies."""
+    p = img.net.where((F.col("kind") == "insert") & F.col("after_enabled"))
+    return _expand(p, img, "after", 1, "modify")
 
 
-def deleted_policy(net: DataFrame, cat: Catalog) -> DataFrame:
-    p = net.where((F.col("kind") == "delete") & F.col("before_enabled"))
-    return _expand(p, cat, p, "before", 2, "remove")
+def deleted_policy(img: Images) -> DataFrame:
+    """Type 2: every item and old target of deleted policies that were enabled."""
+    p = img.net.where((F.col("kind") == "delete") & F.col("before_enabled"))
+    return _expand(p, img, "before", 2, "remove")
 
 
-def status_change(net: DataFrame, cat: Catalog) -> DataFrame:
-    flip = net.where((F.col("kind") == "update") & (F.col("before_enabled") != F.col("after_enabled")))
+def status_change(img: Images) -> DataFrame:
+    """Type 3 grants on enable (after image), type 4 revokes on disable (before image)."""
+    flip = img.net.where((F.col("kind") == "update") & (F.col("before_enabled") != F.col("after_enabled")))
     on = flip.where(F.col("after_enabled"))
     off = flip.where(~F.col("after_enabled"))
-    return _expand(on, cat, on, "after", 3, "modify").unionByName(_expand(off, cat, off, "before", 4, "remove"))
+    return _expand(on, img, "after", 3, "modify").unionByName(_expand(off, img, "before", 4, "remove"))
 
 
 def _stable(net: DataFrame) -> DataFrame:
@@ -77,71 +101,68 @@ def _stable(net: DataFrame) -> DataFrame:
     return net.where((F.col("kind") == "update") & F.col("before_enabled") & F.col("after_enabled"))
 
 
-def principal_change(net: DataFrame, cat: Catalog) -> DataFrame:
+def _principals(kind: str) -> F.Column:
+    return F.concat(
+        F.transform(f"users_{kind}", lambda x: F.struct(F.lit("user").alias("principal_type"), x.alias("principal"))),
+        F.transform(f"groups_{kind}", lambda x: F.struct(F.lit("group").alias("principal_type"), x.alias("principal"))))
+
+
+def principal_change(img: Images) -> DataFrame:
     """Type 5 removes dropped principals on the old scope; type 6 grants added ones on the new."""
-    st = _stable(net)
-    d = diff(st)
-    after_items = image_items(st, "after").select(*KEY, "item", F.array_sort(F.array_distinct("perms")).alias("acc"))
-
-    def names(kind):
-        return F.concat(
-            F.transform(f"users_{kind}", lambda x: F.struct(F.lit("user").alias("principal_type"), x.alias("principal"))),
-            F.transform(f"groups_{kind}", lambda x: F.struct(F.lit("group").alias("principal_type"),
-                                                             x.alias("principal"))))
-
-    removed = (d.select(*KEY, "item", F.inline(names("removed")))
-               .join(cat.targets(st, "before"), KEY)
+    d = diff(_stable(img.net))
+    after_items = img.items("after").select(*KEY, "item", F.array_sort(F.array_distinct("perms")).alias("acc"))
+    removed = (d.select(*KEY, "item", F.inline(_principals("removed")))
+               .join(img.targets("before"), KEY)
                .select(*KEY, "item", "url", F.lit(5).alias("trans_type"), "principal_type", "principal",
-                       F.lit("remove").alias("trans_mode"), F.array().cast("array<string>").alias("access")))
-    added = (d.select(*KEY, "item", F.inline(names("added")))
-             .join(cat.targets(st, "after"), KEY)
+                       F.lit("remove").alias("trans_mode"), F.array().cast(EMPTY).alias("access")))
+    added = (d.select(*KEY, "item", F.inline(_principals("added")))
+             .join(img.targets("after"), KEY)
              .join(after_items, [*KEY, "item"], "left")
              .select(*KEY, "item", "url", F.lit(6).alias("trans_type"), "principal_type", "principal",
-                     F.lit("modify").alias("trans_mode"),
-                     F.coalesce("acc", F.array().cast("array<string>")).alias("access")))
+                     F.lit("modify").alias("trans_mode"), F.coalesce("acc", F.array().cast(EMPTY)).alias("access")))
     return removed.unionByName(added)
 
 
-def access_change(net: DataFrame, cat: Catalog) -> DataFrame:
+def access_change(img: Images) -> DataFrame:
     """Types 7 and 8: re-grant the item's whole new permission to all its current principals."""
-    st = _stable(net)
-    d = diff(st)
-    types = F.filter(F.array(F.when(F.size("perms_removed") > 0, F.lit(7)), F.when(F.size("perms_added") > 0, F.lit(8))),
-                     lambda x: x.isNotNull())
-    after_items = image_items(st, "after").select(
+    d = diff(_stable(img.net))
+    types = F.filter(F.array(F.when(F.size("perms_removed") > 0, F.lit(7)),
+                             F.when(F.size("perms_added") > 0, F.lit(8))), lambda x: x.isNotNull())
+    after_items = img.items("after").select(
         *KEY, "item", F.array_sort(F.array_distinct("users")).alias("users"),
         F.array_sort(F.array_distinct("groups")).alias("groups"),
         F.array_sort(F.array_distinct("perms")).alias("access"))
-    empty = F.array().cast("array<string>")
+    empty = F.array().cast(EMPTY)
     return (d.select(*KEY, "item", F.explode(types).alias("trans_type"))
-            .join(cat.targets(st, "after"), KEY)
+            .join(img.targets("after"), KEY)
             .join(after_items, [*KEY, "item"], "left")
             .select(*KEY, "item", "url", "trans_type", F.lit("modify").alias("trans_mode"),
                     F.coalesce("users", empty).alias("users"), F.coalesce("groups", empty).alias("groups"),
                     F.coalesce("access", empty).alias("access")))
 
 
-def path_change(net: DataFrame, cat: Catalog) -> DataFrame:
+def path_change(img: Images) -> DataFrame:
     """Types 9 and 10 when the databases moved and the table scope did not."""
-    st = _stable(net).where(F.col("before_tables").eqNullSafe(F.col("after_tables"))
-                            & F.col("before_table_type").eqNullSafe(F.col("after_table_type")))
-    b = cat.targets(st, "before")
-    a = cat.targets(st, "after")
-    gone = b.join(a, [*KEY, "url"], "left_anti").join(image_items(st, "before").select(*KEY, "item"), KEY)
-    new = a.join(b, [*KEY, "url"], "left_anti").join(image_items(st, "after").select(*KEY, "item"), KEY)
+    keys = (_stable(img.net).where(F.col("before_tables").eqNullSafe(F.col("after_tables"))
+                                   & F.col("before_table_type").eqNullSafe(F.col("after_table_type")))
+            .select(*KEY))
+    b = img.targets("before").join(keys, KEY, "left_semi")
+    a = img.targets("after").join(keys, KEY, "left_semi")
+    gone = b.join(a, [*KEY, "url"], "left_anti").join(img.items("before").select(*KEY, "item"), KEY)
+    new = a.join(b, [*KEY, "url"], "left_anti").join(img.items("after").select(*KEY, "item"), KEY)
     return (gone.select(*KEY, "item", "url", F.lit(9).alias("trans_type"), F.lit("remove").alias("trans_mode"))
             .unionByName(new.select(*KEY, "item", "url", F.lit(10).alias("trans_type"),
                                     F.lit("modify").alias("trans_mode"))))
 
 
-def table_mode_flip(net: DataFrame, cat: Catalog) -> DataFrame:
+def table_mode_flip(img: Images) -> DataFrame:
     """Type 14: Inclusion and Exclusion swapped; revoke the old scope, grant the new one."""
-    st = _stable(net).where(mode_of("before_table_type") != mode_of("after_table_type"))
-    return (_expand(st, cat, st, "before", 14, "remove").unionByName(_expand(st, cat, st, "after", 14, "modify"))
+    st = _stable(img.net).where(mode_of("before_table_type") != mode_of("after_table_type"))
+    return (_expand(st, img, "before", 14, "remove").unionByName(_expand(st, img, "after", 14, "modify"))
             .select(*KEY, "item", "url", "trans_mode", "trans_type"))
 
 
-def table_list_change(net: DataFrame, cat: Catalog) -> DataFrame:
+def table_list_change(img: Images) -> DataFrame:
     """Types 15-18 when the table list changed and the Inclusion/Exclusion mode did not.
 
     Inclusion ``*`` to a list: 15 remove on the databases, 15 modify on the listed tables.
@@ -151,7 +172,7 @@ def table_list_change(net: DataFrame, cat: Catalog) -> DataFrame:
     dropped names 18 (remove when included, modify when excluded), both may occur.
     Each request expands through the table scope with its own database list and tables.
     """
-    st = (_stable(net).where((mode_of("before_table_type") == mode_of("after_table_type"))
+    st = (_stable(img.net).where((mode_of("before_table_type") == mode_of("after_table_type"))
                              & ~F.col("before_tables").eqNullSafe(F.col("after_tables")))
           .withColumn("mode", mode_of("after_table_type")))
     tl = {s: F.transform(F.split(F.trim(f"{s}_tables"), ","), lambda x: F.trim(x)) for s in ("before", "after")}
@@ -187,9 +208,9 @@ def table_list_change(net: DataFrame, cat: Catalog) -> DataFrame:
     ), lambda x: x.isNotNull())
     r = st.select(*KEY, F.posexplode(reqs).alias("req", "r")).select(*KEY, "req", "r.*")
     rkey = [*KEY, "req"]
-    urls = cat.scope(r.select(*rkey, "db_names", "tables", "table_type"), rkey).select(*rkey, "url")
-    items = (image_items(st, "before").select(*KEY, "item", F.lit("before").alias("side"))
-             .unionByName(image_items(st, "after").select(*KEY, "item", F.lit("after").alias("side"))))
+    urls = img.cat.scope(r.select(*rkey, "db_names", "tables", "table_type"), rkey).select(*rkey, "url")
+    items = (img.items("before").select(*KEY, "item", F.lit("before").alias("side"))
+             .unionByName(img.items("after").select(*KEY, "item", F.lit("after").alias("side"))))
     return (r.join(urls, rkey).join(items, [*KEY, "side"])
             .select(*KEY, "item", "url", "trans_type", "trans_mode", F.lit(RECURSIVE).alias("trans_action"))
             .distinct())
@@ -242,10 +263,23 @@ def classify(ledger: DataFrame) -> DataFrame:
     return ledger.select("txn_id", status.alias("status"), reason.alias("reason"))
 
 
-def access_entries(ledger: DataFrame, keep: list[str]) -> DataFrame:
-    """Named access-scope entries of each ledger row's acentry."""
-    return explode_entries(ledger, "acentry", keep).where(F.col("scope") == "access")
+def resync(policies: DataFrame, scope: DataFrame, aces: DataFrame) -> DataFrame:
+    """Type 11: the current grants of enabled policies as fresh recursive modify work."""
+    p = policies.where(F.col("is_enabled")).select(*KEY)
+    return (aces.join(p, KEY, "left_semi").join(scope.select(*KEY, "url"), KEY)
+            .select(F.col("repository_name"), F.col("id").alias("policy_id"), "item", "url",
+                    F.lit(11).alias("trans_type"), F.lit("modify").alias("trans_mode"),
+                    F.lit(RECURSIVE).alias("trans_action"), F.col("rwx").alias("adl_permission_str"),
+                    F.col("acentry_modify").alias("acentry"),
+                    F.when(F.col("acentry_modify") == "", "Ignored").otherwise("Validate").alias("trans_status")))
 
 
-def principal_ace(principal_type, oid, perm) -> F.Column:
-    return ace_text(principal_type, oid, perm)
+def classify(ledger: DataFrame) -> DataFrame:
+    """Starting status and main reason of each recorded work item."""
+    empty = F.trim(F.coalesce("acentry", F.lit(""))) == ""
+    status = F.when(F.col("storage_url").isNull() | empty, "Ignored").otherwise("Validate")
+    reason = (F.when(F.col("storage_url").isNull(), "null_path")
+              .when(empty & (F.col("all_principals_excluded") == "Y"), "all_excluded")
+              .when(empty, "none_resolved")
+              .when(F.trim(F.coalesce("principals_excluded", F.lit(""))) != "", "some_excluded"))
+    return ledger.select("txn_id", status.alias("status"), reason.alias("reason"))

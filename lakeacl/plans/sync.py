@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeacl.operators import changes, ledger as ledger_ops, transactions as tx, validation
+from lakeacl.operators import changes, ledger as ledger_ops, transactions as tx, validation, workitems
 from lakeacl.plans.context import Lake
 from lakeacl.session import materialize
 from lakeacl.sources.tables import Tables
@@ -87,52 +87,48 @@ def _catalog(lake: Lake) -> tx.Catalog:
     return tx.Catalog(lake.t.hive_dbs, lake.t.hive_tbls, lake.t.hive_sds, lake.base_url)
 
 
+def _images(spark: SparkSession, folder: str) -> tx.Images:
+    return tx.Images(_net(spark, folder), _catalog(Lake(spark, folder)))
+
+
 def txn_new_policy(spark: SparkSession, folder: str) -> DataFrame:
     """Type 1: grant work for newly inserted enabled policies."""
-    lake = Lake(spark, folder)
-    return tx.new_policy(_net(spark, folder), _catalog(lake)).select(*TXN_COLUMNS)
+    return tx.new_policy(_images(spark, folder)).select(*TXN_COLUMNS)
 
 
 def txn_deleted_policy(spark: SparkSession, folder: str) -> DataFrame:
     """Type 2: revoke work for deleted policies that were enabled."""
-    lake = Lake(spark, folder)
-    return tx.deleted_policy(_net(spark, folder), _catalog(lake)).select(*TXN_COLUMNS)
+    return tx.deleted_policy(_images(spark, folder)).select(*TXN_COLUMNS)
 
 
 def txn_status_change(spark: SparkSession, folder: str) -> DataFrame:
     """Types 3 and 4: grant on enable, revoke on disable."""
-    lake = Lake(spark, folder)
-    return tx.status_change(_net(spark, folder), _catalog(lake)).select(*TXN_COLUMNS)
+    return tx.status_change(_images(spark, folder)).select(*TXN_COLUMNS)
 
 
 def txn_principal_change(spark: SparkSession, folder: str) -> DataFrame:
     """Types 5 and 6: revoke dropped principals, grant added ones."""
-    lake = Lake(spark, folder)
-    return tx.principal_change(_net(spark, folder), _catalog(lake))
+    return tx.principal_change(_images(spark, folder))
 
 
 def txn_access_change(spark: SparkSession, folder: str) -> DataFrame:
     """Types 7 and 8: re-grant the whole new permission when accesses change."""
-    lake = Lake(spark, folder)
-    return tx.access_change(_net(spark, folder), _catalog(lake))
+    return tx.access_change(_images(spark, folder))
 
 
 def txn_path_change(spark: SparkSession, folder: str) -> DataFrame:
     """Types 9 and 10: revoke on paths no longer covered, grant on new ones."""
-    lake = Lake(spark, folder)
-    return tx.path_change(_net(spark, folder), _catalog(lake))
+    return tx.path_change(_images(spark, folder))
 
 
 def txn_table_mode_flip(spark: SparkSession, folder: str) -> DataFrame:
     """Type 14: Inclusion and Exclusion swapped."""
-    lake = Lake(spark, folder)
-    return tx.table_mode_flip(_net(spark, folder), _catalog(lake))
+    return tx.table_mode_flip(_images(spark, folder))
 
 
 def txn_table_list_change(spark: SparkSession, folder: str) -> DataFrame:
     """Types 15-18: the table list changed within one mode."""
-    lake = Lake(spark, folder)
-    return tx.table_list_change(_net(spark, folder), _catalog(lake))
+    return tx.table_list_change(_images(spark, folder))
 
 
 def txn_database_listing(spark: SparkSession, folder: str, allow_database_ls: bool = False) -> DataFrame:
@@ -214,3 +210,118 @@ def work_item_export(spark: SparkSession, folder: str) -> DataFrame:
 def transaction_status_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger rows per sync run and status."""
     return ledger_ops.status_summary(Tables(spark, folder).txn_ledger)
+
+
+def sync_requests(img: tx.Images) -> DataFrame:
+    """Every typed request of the net images; removes use the before image's items,
+    modifies the after image's. A flip of the enabled flag suppresses the finer types."""
+    parts = [tx.new_policy(img), tx.deleted_policy(img), tx.status_change(img),
+             tx.principal_change(img).drop("access"), tx.access_change(img).drop("users", "groups", "access"),
+             tx.path_change(img), tx.table_mode_flip(img), tx.table_list_change(img)]
+    reqs = [workitems.as_requests(p, "after") for p in parts]
+    out = reqs[0]
+    for r in reqs[1:]:
+        out = out.unionByName(r)
+    return out.withColumn("side", F.when(F.col("trans_mode") == "remove", "before").otherwise("after"))
+
+
+def sync_items(img: tx.Images) -> DataFrame:
+    return (img.items("before").withColumn("side", F.lit("before"))
+            .unionByName(img.items("after").withColumn("side", F.lit("after"))))
+
+
+def validate(new_rows: DataFrame, ledger: DataFrame, rgrants: DataFrame, run_id: int) -> DataFrame:
+    """Final statuses of a run's rows: duplicates, conflict recalculation, overrides, export.
+
+    Duplicates are judged against the whole ledger's validated rows. Rows holding a
+    conflicted principal lose it (or become 'Ignored'); one override per conflicted
+    principal carries the rule-of-maximum permission. Rows left 'Pending' are exported
+    and marked 'Queued'.
+    """
+    cols = workitems.LEDGER_COLUMNS
+    combined = ledger.select(*cols).unionByName(new_rows.select(*cols))
+    dups = validation.duplicates(combined).join(new_rows.select("txn_id"), "txn_id", "left_semi")
+    fresh = new_rows.join(dups, "txn_id", "left_anti").where(F.col("trans_status") == "Validate")
+    conflicts = materialize(validation.conflicted(fresh, rgrants))
+    recalc = validation.recalculate(fresh, conflicts).select(
+        "txn_id", F.col("acentry").alias("r_acentry"), F.col("trans_status").alias("r_status"))
+    j = new_rows.join(dups.select("txn_id", "new_status"), "txn_id", "left").join(recalc, "txn_id", "left")
+    status = (F.when(F.col("new_status").isNotNull(), F.col("new_status"))
+              .when(F.col("r_status").isNotNull(), F.col("r_status"))
+              .when(F.col("trans_status") == "Validate", "Pending")
+              .otherwise(F.col("trans_status")))
+    rows = j.select(*[status.alias(c) if c == "trans_status" else
+                      F.coalesce("r_acentry", "acentry").alias(c) if c == "acentry" else F.col(c) for c in cols])
+    ov = validation.conflict_override(fresh, rgrants).join(
+        conflicts.select("url", "principal_type", "oid", "min_policy_id"), ["url", "principal_type", "oid"])
+    overrides = ov.select(
+        F.xxhash64(F.lit(run_id), F.lit("Global"), "url", "principal_type", "oid").alias("txn_id"),
+        F.col("min_policy_id").alias("policy_id"), "repository_name", F.col("url").alias("storage_url"),
+        F.lit(None).cast("string").alias("adl_path"), "trans_type", "trans_action", "trans_mode", "acentry",
+        F.lit(None).cast("timestamp").alias("date_entered"), "trans_status",
+        F.lit("Rule of maximum override. ").alias("trans_reason"), F.lit(None).cast("string").alias("continuation_token"),
+        F.lit(None).cast("timestamp").alias("last_updated"), F.lit("N").alias("all_principals_excluded"),
+        F.lit("").alias("principals_excluded"), F.lit("[]").alias("exclusion_list"),
+        F.lit("{}").alias("principals_included"), F.lit(None).cast("bigint").alias("acl_count"),
+        F.col("rwx").alias("adl_permission_str"), F.lit("[]").alias("permission_json"),
+        F.lit(None).cast("bigint").alias("depends_on"), F.lit(run_id).cast("bigint").alias("run_id"))
+    final = rows.unionByName(overrides.withColumn("date_entered", F.lit(None).cast("timestamp")))
+    return final.withColumn("trans_status", F.when(F.col("trans_status") == "Pending", "Queued")
+                            .otherwise(F.col("trans_status")))
+
+
+def sync_run(lake: Lake, change_rows: DataFrame, ledger: DataFrame, run_id: int, entered_at: str) -> DataFrame:
+    """One sync run over a slice of the change feed, validated against ``ledger``."""
+    img = tx.Images(materialize(changes.net_images(changes.classify(change_rows))), _catalog(lake))
+    rows = materialize(workitems.record(sync_requests(img), sync_items(img), lake.t.exclusion_rules,
+                                        lake.t.directory_entries, lake.t.perm_rules, run_id, entered_at))
+    return validate(rows, ledger, lake.rgrants, run_id)
+
+
+def policy_sync(spark: SparkSession, folder: str, after: int | None = None, upto: int | None = None,
+                run_id: int | None = None) -> DataFrame:
+    """Work items of one sync run over the changes after checkpoint ``after``.
+
+    Without a checkpoint the run reads the whole feed, as a first run does. The run id
+    defaults to one above the ledger's newest run; entries are stamped with the newest
+    change capture time, so a rerun gives the same rows.
+    """
+    lake = Lake(spark, folder)
+    ledger = lake.t.txn_ledger
+    change_rows = changes.range_read(lake.t.policy_changes, after, upto)
+    rid = run_id if run_id is not None else (ledger.select(F.max("run_id")).first()[0] or 0) + 1
+    stamp = lake.t.policy_changes.select(F.max("captured_at").cast("string")).first()[0]
+    return sync_run(lake, change_rows, ledger, rid, stamp)
+
+
+def incremental_sync_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """The sync run applied to each new slice of the change feed as it arrives.
+
+    Every micro-batch is one run: its changes are turned into work items, validated
+    against the ledger plus the work items of earlier micro-batches, and written to the
+    run's folder. The stream checkpoint records which slices are done, so a restart
+    resumes after the last completed run and a replayed run overwrites its own folder.
+    """
+    from lakeacl.session import new_run_dir
+    from lakeacl.streaming import events
+
+    state = new_run_dir(spark, "incremental_sync")
+    lake = Lake(spark, folder)
+    base = lake.t.txn_ledger
+    first_run = (base.select(F.max("run_id")).first()[0] or 0) + 1
+    stream = events.table_stream(spark, events.table_glob(folder, "policy_changes"), "policy_changes", max_files)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        try:
+            done = spark.read.parquet(f"{state}/ledger").where(F.col("run_id") < first_run + batch_id)
+            ledger = base.unionByName(done.select(*workitems.LEDGER_COLUMNS))
+        except Exception:
+            ledger = base
+        stamp = batch.select(F.max("captured_at").cast("string")).first()[0]
+        rows = sync_run(lake, batch, ledger, first_run + batch_id, stamp)
+        rows.write.mode("overwrite").parquet(f"{state}/ledger/run={first_run + batch_id}")
+
+    q = (stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{state}/checkpoint")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    return spark.read.parquet(f"{state}/ledger").drop("run")
