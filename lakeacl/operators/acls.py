@@ -28,14 +28,33 @@ def letters(perm) -> F.Column:
 
 
 def acl_entries(objects: DataFrame, keep: tuple[str, ...] = ("url",)) -> DataFrame:
-    """Named entries of each object's ACL: ``url, scope, principal_type, oid, perm``."""
-    return explode_entries(objects, "acl", list(keep)).drop("entry")
+    """Named entries of each object's ACL: ``keep`` columns plus scope, type, oid and perm.
+
+    Objects under one folder mostly share one ACL text, so each distinct text is parsed
+    once (the distinct is a partial aggregation, which also collapses a hot text map-side)
+    and objects are joined back to the parsed entries by their text.
+    """
+    texts = objects.select("acl").where(F.col("acl").isNotNull()).distinct()
+    parsed = explode_entries(texts, "acl", ["acl"]).drop("entry")
+    return objects.select(*dict.fromkeys([*keep, "acl"])).join(parsed, "acl").select(
+        *keep, "scope", "principal_type", "oid", "perm")
+
+
+def text_letters(objects: DataFrame) -> DataFrame:
+    """Distinct (acl, principal_type, oid, letter) of the named access entries of each ACL text."""
+    texts = objects.select("acl").where(F.col("acl").isNotNull()).distinct()
+    return (explode_entries(texts, "acl", ["acl"]).where(F.col("scope") == "access")
+            .select("acl", "principal_type", "oid", F.explode(letters("perm")).alias("letter")).distinct())
 
 
 def actual_letters(objects: DataFrame) -> DataFrame:
-    """One row per (url, principal_type, oid, letter) of the named access entries."""
-    e = acl_entries(objects).where(F.col("scope") == "access")
-    return e.select("url", "principal_type", "oid", F.explode(letters("perm")).alias("letter")).distinct()
+    """One row per (url, principal_type, oid, letter) of the named access entries.
+
+    Letters are derived once per distinct ACL text; URLs are unique, so the join back to
+    the objects needs no further de-duplication.
+    """
+    return objects.select("url", "acl").join(text_letters(objects), "acl").select(
+        "url", "principal_type", "oid", "letter")
 
 
 def orphan_entries(objects: DataFrame, directory: DataFrame) -> DataFrame:
@@ -44,10 +63,12 @@ def orphan_entries(objects: DataFrame, directory: DataFrame) -> DataFrame:
     The distinct ids are checked first (a partial aggregation, so a principal named on
     every object costs one row), then entries are kept by a semi join on the orphans.
     """
-    e = acl_entries(objects)
-    orphans = e.select("oid").distinct().join(directory.select("oid"), "oid", "left_anti")
-    return (e.join(orphans, "oid", "left_semi").groupBy(*ENTRY_KEY)
-            .agg(F.max("perm").alias("rwx")))
+    texts = objects.select("acl").where(F.col("acl").isNotNull()).distinct()
+    parsed = explode_entries(texts, "acl", ["acl"])
+    orphans = parsed.select("oid").distinct().join(directory.select("oid"), "oid", "left_anti")
+    per_text = (parsed.join(orphans, "oid", "left_semi")
+                .groupBy("acl", "scope", "principal_type", "oid").agg(F.max("perm").alias("rwx")))
+    return objects.select("url", "acl").join(per_text, "acl").select(*ENTRY_KEY, "rwx")
 
 
 def granted_path_acls(grants: DataFrame, objects: DataFrame) -> DataFrame:
@@ -85,16 +106,53 @@ def _apply_order(mode_rank) -> F.Column:
                     mode_rank.alias("mode"), F.col("txn_id"))
 
 
+def _ops(items: DataFrame) -> DataFrame:
+    """Last operation per (item folder, recursive, scope, principal) in apply order.
+
+    A remove deletes both the access and the default entry of the principal; a modify
+    sets the entry it names. ``op`` is (remove, perm); ``ord`` the apply order.
+    """
+    e = explode_entries(items, "acentry", ["txn_id", "run_id", "storage_url", "trans_action", "trans_mode"])
+    is_remove = F.col("trans_mode") == "remove"
+    e = e.where(is_remove | F.col("perm").isNotNull())
+    scopes = F.when(is_remove, F.array(F.lit("access"), F.lit("default"))).otherwise(F.array("scope"))
+    return (e.select("txn_id", "run_id", "storage_url", "principal_type", "oid",
+                     (F.col("trans_action") == RECURSIVE).alias("recursive"),
+                     F.explode(scopes).alias("scope"),
+                     F.struct(is_remove.alias("remove"), F.when(~is_remove, F.col("perm")).alias("perm")).alias("op"),
+                     _apply_order(F.when(is_remove, 0).otherwise(1)).alias("ord"))
+            .groupBy("storage_url", "recursive", "scope", "principal_type", "oid")
+            .agg(F.max_by("op", "ord").alias("op"), F.max("ord").alias("ord")))
+
+
+def _closure(rec_ops: DataFrame) -> DataFrame:
+    """For each recursive item folder, the last operation per entry over that folder and
+    every item folder above it: what an object whose deepest item folder it is receives.
+    Only item folders take part, so this is small whatever the size of the lake."""
+    folders = rec_ops.select(F.col("storage_url").alias("folder")).distinct()
+    anc = folders.select("folder", F.explode(ancestors("folder")).alias("storage_url"))
+    return (anc.join(rec_ops, "storage_url").groupBy("folder", "scope", "principal_type", "oid")
+            .agg(F.max_by("op", "ord").alias("op"), F.max("ord").alias("ord")))
+
+
+def _deepest(objects: DataFrame, folders: DataFrame) -> DataFrame:
+    """(url, folder): the deepest of ``folders`` at or above each object, if any."""
+    return (objects.select("url", F.explode(ancestors("url")).alias("folder"))
+            .join(folders.select("folder").distinct(), "folder", "left_semi")
+            .groupBy("url").agg(F.max_by("folder", F.length("folder")).alias("folder")))
+
+
 def modify_recursive(ledger: DataFrame, objects: DataFrame) -> DataFrame:
-    """Entries that pending recursive modify work sets on its folders and everything below."""
+    """Entries that pending recursive modify work sets on its folders and everything below.
+
+    Each object takes the combined operations of its deepest item folder, so the
+    object-by-operation rows are formed once, in the final join.
+    """
     items = work_items(ledger, ["Pending"], RECURSIVE, "modify")
-    e = (explode_entries(items, "acentry", ["txn_id", "run_id", "storage_url"]).where(F.col("perm").isNotNull())
-         .withColumn("ord", _apply_order(F.lit(1))))
-    per_url = (e.groupBy("storage_url", "scope", "principal_type", "oid")
-               .agg(F.max_by("perm", "ord").alias("perm"), F.max("ord").alias("ord")))
-    r = reached(objects, per_url)
-    j = r.join(per_url, "storage_url").where((F.col("scope") == "access") | F.col("is_dir"))
-    return j.groupBy(*ENTRY_KEY).agg(F.max_by("perm", "ord").alias("rwx"))
+    closure = _closure(_ops(items).drop("recursive"))
+    o = objects.select("url", "is_dir").join(_deepest(objects, closure), "url")
+    return (o.join(closure, "folder").where((F.col("scope") == "access") | F.col("is_dir"))
+            .select(*ENTRY_KEY, F.col("op.perm").alias("rwx")))
 
 
 def remove_recursive(ledger: DataFrame, objects: DataFrame) -> DataFrame:
@@ -122,36 +180,40 @@ def set_single(ledger: DataFrame, objects: DataFrame) -> DataFrame:
 def apply(ledger: DataFrame, objects: DataFrame) -> DataFrame:
     """Named ACL entries of every object after the runnable work items are applied.
 
-    Each item's operations are first reduced to the last one per (folder, entry), then
-    reach objects through the ancestor join; existing entries take part as the earliest
-    write. A remove deletes the principal's access and default entries; a modify sets one
-    entry; default entries are set on folders only.
+    An object's result depends only on its ACL text, whether it is a folder, its deepest
+    recursive item folder and any non-recursive work on the object itself. Results are
+    computed once per distinct combination of those, with the existing entries as the
+    earliest writes and each entry's last operation winning, then joined back to the
+    objects. Default entries are set on folders only.
     """
     items = work_items(ledger, WORK_STATUSES).where(F.trim(F.coalesce("acentry", F.lit(""))) != "")
-    e = explode_entries(items, "acentry", ["txn_id", "run_id", "storage_url", "trans_action", "trans_mode"])
-    is_remove = F.col("trans_mode") == "remove"
-    e = e.where(is_remove | F.col("perm").isNotNull())
-    scopes = F.when(is_remove, F.array(F.lit("access"), F.lit("default"))).otherwise(F.array("scope"))
-    ops = (e.select("txn_id", "run_id", "storage_url", "principal_type", "oid",
-                    (F.col("trans_action") == RECURSIVE).alias("recursive"),
-                    F.explode(scopes).alias("scope"),
-                    F.struct(is_remove.alias("remove"), F.when(~is_remove, F.col("perm")).alias("perm")).alias("op"),
-                    _apply_order(F.when(is_remove, 0).otherwise(1)).alias("ord"))
-           .groupBy("storage_url", "recursive", "scope", "principal_type", "oid")
-           .agg(F.max_by("op", "ord").alias("op"), F.max("ord").alias("ord")))
-    rec = ops.where("recursive")
-    hit_rec = reached(objects, rec).join(rec, "storage_url")
-    single = ops.where(~F.col("recursive"))
-    hit_single = objects.select("url", "is_dir", F.col("url").alias("storage_url")).join(single, "storage_url")
-    hits = (hit_rec.unionByName(hit_single).where((F.col("scope") == "access") | F.col("is_dir"))
-            .select(*ENTRY_KEY, "op", "ord"))
+    ops = _ops(items)
+    rec = ops.where("recursive").drop("recursive")
+    single = ops.where(~F.col("recursive")).drop("recursive").withColumnRenamed("storage_url", "self_url")
+    closure = _closure(rec)
+    self_urls = single.select(F.col("self_url").alias("url")).distinct().withColumn("has_self", F.lit(True))
+    combo = ["acl_text", "folder", "is_dir", "self_url"]
+    o = (objects.select("url", "acl", "is_dir").join(_deepest(objects, closure), "url", "left")
+         .join(self_urls, "url", "left")
+         .select("url", F.coalesce("acl", F.lit("")).alias("acl_text"), F.coalesce("folder", F.lit("")).alias("folder"),
+                 "is_dir", F.when(F.col("has_self"), F.col("url")).otherwise(F.lit("")).alias("self_url")))
+    combos = o.select(*combo).distinct()
     zero = F.struct(F.lit(0).alias("stage"), F.lit(None).cast("bigint").alias("run_id"), F.lit(0).alias("depth"),
                     F.lit(0).alias("mode"), F.lit(None).cast("bigint").alias("txn_id"))
-    existing = acl_entries(objects).select(*ENTRY_KEY, F.struct(F.lit(False).alias("remove"),
-                                                                F.col("perm").alias("perm")).alias("op"),
-                                           zero.alias("ord"))
-    final = existing.unionByName(hits).groupBy(*ENTRY_KEY).agg(F.max_by("op", "ord").alias("op"))
-    return final.where(~F.col("op.remove")).select(*ENTRY_KEY, F.col("op.perm").alias("rwx"))
+    texts = combos.select("acl_text").distinct()
+    parsed = explode_entries(texts, "acl_text", ["acl_text"])
+    existing = (combos.join(parsed, "acl_text")
+                .select(*combo, "scope", "principal_type", "oid",
+                        F.struct(F.lit(False).alias("remove"), F.col("perm").alias("perm")).alias("op"), zero.alias("ord")))
+    settable = (F.col("scope") == "access") | F.col("is_dir")
+    from_folders = combos.join(closure, "folder").where(settable).select(*combo, "scope", "principal_type", "oid",
+                                                                         "op", "ord")
+    from_self = (combos.where(F.col("self_url") != "").join(single, "self_url").where(settable)
+                 .select(*combo, "scope", "principal_type", "oid", "op", "ord"))
+    final = (existing.unionByName(from_folders).unionByName(from_self)
+             .groupBy(*combo, "scope", "principal_type", "oid").agg(F.max_by("op", "ord").alias("op"))
+             .where(~F.col("op.remove")))
+    return o.join(final, combo).select(*ENTRY_KEY, F.col("op.perm").alias("rwx"))
 
 
 def apply_counters(ledger: DataFrame, objects: DataFrame) -> DataFrame:

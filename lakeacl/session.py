@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -59,13 +58,12 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+    """Write ``df`` as Parquet to a new folder under the shared folder and read it back.
 
-    Cuts the lineage of a table that several later steps read, so the plan above it is
-    run once, and a lost executor re-reads the files instead of recomputing them.
+    Cuts the lineage of a table that several later steps read, so the plan above it runs
+    once (a single job), a lost executor re-reads files instead of recomputing, and the
+    optimizer sees the real size of the written table when it chooses join strategies.
     """
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(os.path.join(shared_dir(spark), "checkpoints"))
-    return df.checkpoint(eager=True)
+    path = new_run_dir(df.sparkSession, "tables")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
