@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeacl.functions.acl import LETTER_BITS, explode_entries
 from lakeacl.functions.urls import ancestors, depth, url_parts
+from lakeacl.session import materialize
 
 WORK_STATUSES = ["Pending", "Queued", "De-queued", "InProgress"]
 RECURSIVE = "setAccessControlRecursive"
@@ -193,11 +194,12 @@ def apply(ledger: DataFrame, objects: DataFrame) -> DataFrame:
     closure = _closure(rec)
     self_urls = single.select(F.col("self_url").alias("url")).distinct().withColumn("has_self", F.lit(True))
     combo = ["acl_text", "folder", "is_dir", "self_url"]
-    o = (objects.select("url", "acl", "is_dir").join(_deepest(objects, closure), "url", "left")
-         .join(self_urls, "url", "left")
-         .select("url", F.coalesce("acl", F.lit("")).alias("acl_text"), F.coalesce("folder", F.lit("")).alias("folder"),
-                 "is_dir", F.when(F.col("has_self"), F.col("url")).otherwise(F.lit("")).alias("self_url")))
-    combos = o.select(*combo).distinct()
+    o = materialize(objects.select("url", "acl", "is_dir").join(_deepest(objects, closure), "url", "left")
+                    .join(self_urls, "url", "left")
+                    .select("url", F.coalesce("acl", F.lit("")).alias("acl_text"),
+                            F.coalesce("folder", F.lit("")).alias("folder"), "is_dir",
+                            F.when(F.col("has_self"), F.col("url")).otherwise(F.lit("")).alias("self_url")))
+    combos = materialize(o.select(*combo).distinct())
     zero = F.struct(F.lit(0).alias("stage"), F.lit(None).cast("bigint").alias("run_id"), F.lit(0).alias("depth"),
                     F.lit(0).alias("mode"), F.lit(None).cast("bigint").alias("txn_id"))
     texts = combos.select("acl_text").distinct()
@@ -210,9 +212,9 @@ def apply(ledger: DataFrame, objects: DataFrame) -> DataFrame:
                                                                          "op", "ord")
     from_self = (combos.where(F.col("self_url") != "").join(single, "self_url").where(settable)
                  .select(*combo, "scope", "principal_type", "oid", "op", "ord"))
-    final = (existing.unionByName(from_folders).unionByName(from_self)
-             .groupBy(*combo, "scope", "principal_type", "oid").agg(F.max_by("op", "ord").alias("op"))
-             .where(~F.col("op.remove")))
+    final = materialize(existing.unionByName(from_folders).unionByName(from_self)
+                        .groupBy(*combo, "scope", "principal_type", "oid").agg(F.max_by("op", "ord").alias("op"))
+                        .where(~F.col("op.remove")))
     return o.join(final, combo).select(*ENTRY_KEY, F.col("op.perm").alias("rwx"))
 
 
@@ -244,8 +246,6 @@ def batch_resume(ledger: DataFrame, events: DataFrame, objects: DataFrame, size:
     counts gives every task its offset within each item. The range partitioning samples
     the data, so the numbered rows are checkpointed before the offsets are joined back.
     """
-    from lakeacl.session import materialize
-
     items = work_items(ledger, ["Pending", "InProgress"], RECURSIVE).select("txn_id", "storage_url")
     tokens = (events.where(F.col("kind") == "batch").dropDuplicates(["event_id"])
               .groupBy("txn_id").agg(F.max_by("token", "event_id").alias("token")))

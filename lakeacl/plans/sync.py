@@ -241,7 +241,7 @@ def validate(new_rows: DataFrame, ledger: DataFrame, rgrants: DataFrame, run_id:
     cols = workitems.LEDGER_COLUMNS
     combined = ledger.select(*cols).unionByName(new_rows.select(*cols))
     dups = validation.duplicates(combined).join(new_rows.select("txn_id"), "txn_id", "left_semi")
-    fresh = new_rows.join(dups, "txn_id", "left_anti").where(F.col("trans_status") == "Validate")
+    fresh = materialize(new_rows.join(dups, "txn_id", "left_anti").where(F.col("trans_status") == "Validate"))
     conflicts = materialize(validation.conflicted(fresh, rgrants))
     recalc = validation.recalculate(fresh, conflicts).select(
         "txn_id", F.col("acentry").alias("r_acentry"), F.col("trans_status").alias("r_status"))
@@ -252,7 +252,7 @@ def validate(new_rows: DataFrame, ledger: DataFrame, rgrants: DataFrame, run_id:
               .otherwise(F.col("trans_status")))
     rows = j.select(*[status.alias(c) if c == "trans_status" else
                       F.coalesce("r_acentry", "acentry").alias(c) if c == "acentry" else F.col(c) for c in cols])
-    ov = validation.conflict_override(fresh, rgrants).join(
+    ov = validation.overrides(conflicts).join(
         conflicts.select("url", "principal_type", "oid", "min_policy_id"), ["url", "principal_type", "oid"])
     overrides = ov.select(
         F.xxhash64(F.lit(run_id), F.lit("Global"), "url", "principal_type", "oid").alias("txn_id"),
