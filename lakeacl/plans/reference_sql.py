@@ -176,8 +176,10 @@ select l.txn_id, 'Poisoned' as trans_status,
 from txn_ledger l join c using (txn_id)
 """
 
-EFFECTIVE_ACCESS_SQL = r"""
-with live as (select source_id from policy_sources where lower(trim(status)) = 'live'),
+# Shared steps: live staging, hive filter and exclusions, database resolution, table
+# scope with lake URLs, grants, exclusion rules, directory lookup and letter masks.
+POLICY_STEPS = r"""
+live as (select source_id from policy_sources where lower(trim(status)) = 'live'),
 latest as (select source_id, max(polled_at) as polled_at from policy_pages
            where source_id in (select source_id from live) group by source_id),
 staged as (
@@ -194,7 +196,7 @@ kept as (
 elems as (
   select repository_name, id, lower(trim(e)) as e from kept, unnest(string_split(databases, ',')) as t(e)),
 pdb as (
-  select distinct el.repository_name, el.id, d.db_id, d.db_location_uri
+  select distinct el.repository_name, el.id, d.db_id, d.name as db_name, d.db_location_uri
   from elems el join hive_dbs d on
     (el.e = '*') or (el.e <> '*' and ends_with(el.e, '*') and starts_with(lower(d.name), left(el.e, length(el.e) - 1)))
     or (not ends_with(el.e, '*') and lower(d.name) = el.e)
@@ -205,19 +207,21 @@ pol as (
   from kept k where exists (select 1 from pdb where pdb.repository_name = k.repository_name and pdb.id = k.id)),
 tabs as (select t.db_id, t.tbl_name, s.location from hive_tbls t left join hive_sds s on t.sd_id = s.sd_id),
 target_locs as (
-  select p.repository_name, p.id, pdb.db_location_uri as location
+  select p.repository_name, p.id, pdb.db_location_uri as location, 'database' as level
   from pol p join pdb using (repository_name, id)
   where trim(p.tl[1]) = '*' and p.mode = 'Inclusion'
   union all
-  select p.repository_name, p.id, tb.location
+  select p.repository_name, p.id, tb.location, 'table'
   from pol p join pdb using (repository_name, id) join tabs tb on tb.db_id = pdb.db_id
-  where trim(p.tl[1]) <> '*' and p.mode = 'Inclusion' and list_contains(list_transform(p.tl, lambda x: trim(x)), tb.tbl_name)
+  where trim(p.tl[1]) <> '*' and p.mode = 'Inclusion'
+    and list_contains(list_transform(p.tl, lambda x: trim(x)), tb.tbl_name)
   union all
-  select p.repository_name, p.id, tb.location
+  select p.repository_name, p.id, tb.location, 'table'
   from pol p join pdb using (repository_name, id) join tabs tb on tb.db_id = pdb.db_id
   where trim(p.tl[1]) <> '*' and p.mode = 'Exclusion'
     and not list_contains(list_transform(p.tl, lambda x: trim(x)), tb.tbl_name)),
-rw as (select location, regexp_replace(location, '/+$', '') as l from (select distinct location from target_locs)),
+rw as (select location, regexp_replace(location, '/+$', '') as l
+       from (select distinct location from target_locs where location is not null)),
 urls as (
   select location,
     case
@@ -229,8 +233,8 @@ urls as (
         'https://lake01.dfs.core.example/warehouse' || substr(l, strpos(l, '/warehouse') + 10)
     end as url
   from rw),
-scope as (select distinct t.repository_name, t.id, u.url from target_locs t join urls u using (location)
-          where u.url is not null),
+scope as (select t.repository_name, t.id, u.url, min(t.level) as level
+          from target_locs t join urls u using (location) where u.url is not null group by all),
 items as (
   select k.repository_name, k.id, i.it from kept k, unnest(k.perm_map_list) as i(it) where k.is_enabled),
 pairs as (
@@ -256,24 +260,196 @@ masks as (
   select lower(trim(access_name)) as access,
          bit_or(case lower(trim(acl_letter)) when 'r' then 4 when 'w' then 2 when 'x' then 1 else 0 end) as mask
   from perm_rules group by all),
+kept_grants as (
+  select g.* from grants g
+  where not exists (select 1 from excl e where e.principal_type = g.principal_type and e.lname = lower(g.principal))),
 rg as (
   select g.repository_name, g.id, g.url, g.principal_type, lk.oid, coalesce(m.mask, 0) as mask
-  from grants g
+  from kept_grants g
   join lookup lk on lk.principal_type = g.principal_type and lk.k = lower(g.principal)
-  left join masks m on m.access = g.access
-  where not exists (select 1 from excl e where e.principal_type = g.principal_type and e.lname = lower(g.principal))),
+  left join masks m on m.access = g.access),
+names as (select oid, min(trim(name)) as principal from directory_entries group by oid),
+ledger_targets as (
+  select distinct l.storage_url as url, string_split(trim(x), ':')[1] as principal_type,
+         string_split(trim(x), ':')[2] as oid
+  from txn_ledger l, unnest(string_split(l.acentry, ',')) as t(x)
+  where l.trans_status = 'Validate' and l.trans_mode = 'modify' and l.storage_url is not null
+    and len(string_split(trim(x), ':')) in (2, 3) and string_split(trim(x), ':')[1] in ('user', 'group')
+    and string_split(trim(x), ':')[2] <> '')
+"""
+
+RWX = r"""(case when {m} & 4 > 0 then 'r' else '-' end) || (case when {m} & 2 > 0 then 'w' else '-' end)
+  || (case when {m} & 1 > 0 then 'x' else '-' end)"""
+
+
+def _with(steps: str, body: str) -> str:
+    return "with " + steps.strip() + "\n" + body
+
+
+EFFECTIVE_ACCESS_SQL = _with(POLICY_STEPS, r""",
 targets as (select distinct url, principal_type, oid from rg),
 agg as (
   select t.url, t.principal_type, t.oid, bit_or(r.mask) as mask, min(r.id) as min_policy_id
   from targets t join rg r on r.principal_type = t.principal_type and r.oid = t.oid
    and (r.url = t.url or starts_with(t.url, r.url || '/'))
-  group by all),
-names as (select oid, min(trim(name)) as principal from directory_entries group by oid)
-select a.url, a.principal_type, n.principal, a.oid,
-  (case when a.mask & 4 > 0 then 'r' else '-' end) || (case when a.mask & 2 > 0 then 'w' else '-' end)
-  || (case when a.mask & 1 > 0 then 'x' else '-' end) as rwx,
-  a.min_policy_id
+  group by all)
+select a.url, a.principal_type, n.principal, a.oid, """ + RWX.format(m="a.mask") + r""" as rwx, a.min_policy_id
 from agg a left join names n using (oid)
+""")
+
+GRANT_SNAPSHOT_SQL = _with(POLICY_STEPS, "select repository_name, id, url, principal_type, principal, access from grants")
+
+TABLE_SCOPE_EXPAND_SQL = _with(POLICY_STEPS, "select repository_name, id, url, level from scope")
+
+TABLE_LOCATION_LOOKUP_SQL = _with(POLICY_STEPS, r"""
+select p.repository_name, p.id, pdb.db_name, t.tbl_name, s.location
+from pol p join pdb using (repository_name, id) join hive_tbls t on t.db_id = pdb.db_id
+left join hive_sds s on s.sd_id = t.sd_id
+where p.tables <> '*'
+""")
+
+PRINCIPAL_RESOLVE_SQL = _with(POLICY_STEPS, r""",
+nm as (select distinct principal_type, principal from kept_grants)
+select nm.principal_type, nm.principal, lk.oid
+from nm left join lookup lk on lk.principal_type = nm.principal_type and lk.k = lower(nm.principal)
+""")
+
+UNRESOLVED_PRINCIPALS_SQL = _with(POLICY_STEPS, r""",
+nm as (select distinct principal_type, principal from kept_grants),
+miss as (select nm.* from nm where not exists (
+  select 1 from lookup lk where lk.principal_type = nm.principal_type and lk.k = lower(nm.principal)))
+select m.principal_type, m.principal, count(distinct (g.repository_name, g.id)) as n_policies
+from miss m join grants g using (principal_type, principal) group by all
+""")
+
+PERMISSION_FOLD_SQL = _with(POLICY_STEPS, r""",
+all_items as (
+  select repository_name, id, generate_subscripts(perm_map_list, 1) - 1 as item, unnest(perm_map_list) as it
+  from kept where exists (select 1 from pdb where pdb.repository_name = kept.repository_name and pdb.id = kept.id)),
+acc as (select repository_name, id, item, lower(trim(a)) as access
+        from all_items, unnest(it.perm_list) as t(a) where a is not null and trim(a) <> ''),
+folded as (select a.repository_name, a.id, a.item, bit_or(coalesce(m.mask, 0)) as mask
+           from acc a left join masks m using (access) group by all)
+select i.repository_name, i.id, i.item, """ + RWX.format(m="coalesce(f.mask, 0)") + r""" as rwx
+from all_items i left join folded f using (repository_name, id, item)
+""")
+
+RULE_OF_MAXIMUM_SQL = _with(POLICY_STEPS, r""",
+agg as (
+  select t.url, t.principal_type, t.oid, bit_or(r.mask) as mask, min(r.id) as min_policy_id
+  from ledger_targets t join rg r on r.principal_type = t.principal_type and r.oid = t.oid
+   and (r.url = t.url or starts_with(t.url, r.url || '/'))
+  group by all)
+select t.url, t.principal_type, t.oid, """ + RWX.format(m="coalesce(a.mask, 0)") + r""" as rwx, a.min_policy_id
+from ledger_targets t left join agg a using (url, principal_type, oid)
+""")
+
+POLICY_CONFLICT_DETECT_SQL = _with(POLICY_STEPS, r"""
+select t.url, t.principal_type, t.oid, count(distinct (r.repository_name, r.id)) as n_policies
+from ledger_targets t join rg r on r.principal_type = t.principal_type and r.oid = t.oid
+ and (r.url = t.url or starts_with(t.url, r.url || '/'))
+group by all having count(distinct (r.repository_name, r.id)) > 1
+""")
+
+AUDIT_STEPS = POLICY_STEPS.rstrip() + r""",
+targets as (select distinct url, principal_type, oid from rg),
+agg as (
+  select t.url, t.principal_type, t.oid, bit_or(r.mask) as mask
+  from targets t join rg r on r.principal_type = t.principal_type and r.oid = t.oid
+   and (r.url = t.url or starts_with(t.url, r.url || '/'))
+  group by all),
+expected as (select a.url, a.principal_type, a.oid, l as letter
+             from agg a, unnest(['r', 'w', 'x']) as t(l)
+             where (l = 'r' and a.mask & 4 > 0) or (l = 'w' and a.mask & 2 > 0) or (l = 'x' and a.mask & 1 > 0)),
+read_urls as (select url, acl from lake_objects where acl is not null and url in (select url from agg)),
+act_entries as (select r.url, string_split(trim(x), ':') as parts from read_urls r, unnest(string_split(r.acl, ',')) as t(x)),
+actual as (select distinct url, parts[1] as principal_type, parts[2] as oid, l as letter
+           from act_entries, unnest(['r', 'w', 'x']) as t(l)
+           where len(parts) = 3 and parts[1] in ('user', 'group') and parts[2] <> '' and contains(parts[3], l)),
+missing as (select e.* from expected e where e.url in (select url from read_urls)
+            and not exists (select 1 from actual a where a.url = e.url and a.principal_type = e.principal_type
+                            and a.oid = e.oid and a.letter = e.letter)),
+unexpected as (select a.* from actual a where a.oid in (select oid from directory_entries)
+               and not exists (select 1 from expected e where a.url = e.url and a.principal_type = e.principal_type
+                               and a.oid = e.oid and a.letter = e.letter))
+"""
+
+ACL_AUDIT_SQL = _with(AUDIT_STEPS, r"""
+select f.url, f.principal_type, f.oid, n.principal, f.letter, f.inconsistency from (
+  select *, 'Missing permissions not assigned' as inconsistency from missing
+  union all
+  select *, 'Unexpected permissions assigned' from unexpected) f left join names n using (oid)
+""")
+
+RECON_MISSING_SQL = _with(AUDIT_STEPS, "select url, principal_type, oid, letter from missing")
+
+RECON_UNEXPECTED_SQL = _with(AUDIT_STEPS, "select url, principal_type, oid, letter from unexpected")
+
+GRANTED_PATH_ACLS_SQL = _with(POLICY_STEPS, r"""
+select o.url, o.acl from lake_objects o where o.url in (select url from grants where url <> '')
+""")
+
+DATABASE_WILDCARD_EXPAND_SQL = _with(POLICY_STEPS, r""",
+hs as (select * from staged where lower(trim(repository_type)) = 'hive' and tables is not null
+       and databases is not null and trim(databases) <> ''),
+el as (select repository_name, id, lower(trim(e)) as e from hs, unnest(string_split(databases, ',')) as t(e)
+       where trim(e) <> ''),
+x as (
+  select el.repository_name, el.id, lower(d.name) as db_name, true as known
+  from el join hive_dbs d on (el.e = '*')
+    or (el.e <> '*' and ends_with(el.e, '*') and starts_with(lower(d.name), left(el.e, length(el.e) - 1)))
+  union all
+  select el.repository_name, el.id, el.e, el.e in (select lower(name) from hive_dbs)
+  from el where not ends_with(el.e, '*'))
+select repository_name, id, db_name, bool_or(known) as known from x group by all
+""")
+
+DATABASE_LOCATION_LOOKUP_SQL = DATABASE_WILDCARD_EXPAND_SQL.replace(
+    "select repository_name, id, db_name, bool_or(known) as known from x group by all", r""",
+w as (select repository_name, id, db_name, bool_or(known) as known from x group by all)
+select w.repository_name, w.id,
+  coalesce(list_sort(list(w.db_name) filter (where w.known)), []) as db_names,
+  coalesce(list_sort(list(d.db_location_uri) filter (where w.known)), []) as paths,
+  coalesce(list_sort(list(w.db_name) filter (where not w.known)), []) as unknown
+from w left join hive_dbs d on lower(d.name) = w.db_name
+group by all
+""").replace("x as (", "x as (", 1)
+
+STORAGE_URL_SPLIT_SQL = r"""
+select url, regexp_extract(url, '^https://([^/]*)/([^/]*)(/(.*))?$', 1) as host,
+  split_part(regexp_extract(url, '^https://([^/]*)/([^/]*)(/(.*))?$', 1), '.', 1) as account,
+  regexp_extract(url, '^https://([^/]*)/([^/]*)(/(.*))?$', 2) as container,
+  regexp_extract(url, '^https://([^/]*)/([^/]*)(/(.*))?$', 4) as directory
+from lake_objects
+"""
+
+INFLIGHT_ABORT_SQL = r"""
+with e as (
+  select distinct l.txn_id, l.repository_name, l.policy_id, l.trans_type, l.trans_status,
+         string_split(trim(x), ':')[2] as oid
+  from txn_ledger l, unnest(string_split(l.acentry, ',')) as t(x)
+  where l.trans_status in ('Pending', 'Queued', 'De-queued', 'InProgress', 'Validate')
+    and len(string_split(trim(x), ':')) in (2, 3) and string_split(trim(x), ':')[1] in ('user', 'group')
+    and string_split(trim(x), ':')[2] <> ''),
+pairs(a, b, r) as (values (1, 2, false), (1, 4, false), (3, 4, false), (1, 5, true), (6, 5, true), (10, 9, true),
+                          (8, 7, true)),
+hits as (
+  select a.txn_id, b.txn_id as b_txn, p.r
+  from e a join e b on a.repository_name = b.repository_name and a.policy_id = b.policy_id and a.oid = b.oid
+   and b.txn_id > a.txn_id
+  join pairs p on p.a = a.trans_type and p.b = b.trans_type
+  where a.trans_status in ('Pending', 'Queued', 'De-queued', 'InProgress') and b.trans_status = 'Validate')
+select txn_id, 'Abort' as new_status, min(b_txn) as aborted_by, bool_or(r) as resync from hits group by all
+"""
+
+ACL_APPLY_COUNTERS_SQL = r"""
+with items as (select txn_id, storage_url, trans_action = 'setAccessControlRecursive' as rec from txn_ledger
+               where trans_status in ('Pending', 'Queued', 'De-queued', 'InProgress') and storage_url is not null
+                 and trim(coalesce(acentry, '')) <> '')
+select i.txn_id, count(o.url) filter (where o.is_dir) as dirs, count(o.url) filter (where not o.is_dir) as files,
+  count(o.url) filter (where o.acl is null) as failures
+from items i left join lake_objects o on o.url = i.storage_url or (i.rec and starts_with(o.url, i.storage_url || '/'))
+group by i.txn_id
 """
 
 # Query name to its reference SQL.
@@ -295,4 +471,21 @@ REFERENCE_SQL = {
     "orphan_acl_entries": ORPHAN_ACL_ENTRIES_SQL,
     "dead_letter_reprocess": DEAD_LETTER_REPROCESS_SQL,
     "effective_access": EFFECTIVE_ACCESS_SQL,
+    "grant_snapshot": GRANT_SNAPSHOT_SQL,
+    "table_scope_expand": TABLE_SCOPE_EXPAND_SQL,
+    "table_location_lookup": TABLE_LOCATION_LOOKUP_SQL,
+    "principal_resolve": PRINCIPAL_RESOLVE_SQL,
+    "unresolved_principals": UNRESOLVED_PRINCIPALS_SQL,
+    "permission_fold": PERMISSION_FOLD_SQL,
+    "rule_of_maximum": RULE_OF_MAXIMUM_SQL,
+    "policy_conflict_detect": POLICY_CONFLICT_DETECT_SQL,
+    "acl_audit": ACL_AUDIT_SQL,
+    "recon_missing": RECON_MISSING_SQL,
+    "recon_unexpected": RECON_UNEXPECTED_SQL,
+    "granted_path_acls": GRANTED_PATH_ACLS_SQL,
+    "database_wildcard_expand": DATABASE_WILDCARD_EXPAND_SQL,
+    "database_location_lookup": DATABASE_LOCATION_LOOKUP_SQL,
+    "storage_url_split": STORAGE_URL_SPLIT_SQL,
+    "inflight_abort": INFLIGHT_ABORT_SQL,
+    "acl_apply_counters": ACL_APPLY_COUNTERS_SQL,
 }
