@@ -44,9 +44,12 @@ def access_masks(perm_rules: DataFrame) -> DataFrame:
 
 
 def with_mask(rows: DataFrame, perm_rules: DataFrame, access_col: str = "access") -> DataFrame:
-    """Adds ``mask`` for each row's access; unmapped accesses give 0. The mapping is tiny."""
+    """Adds ``mask`` for each row's access; unmapped accesses give 0.
+
+    The mapping has one row per access name, so Spark's size check broadcasts it.
+    """
     m = access_masks(perm_rules)
-    j = rows.join(F.broadcast(m), F.lower(F.trim(rows[access_col])) == m["access"], "left")
+    j = rows.join(m, F.lower(F.trim(rows[access_col])) == m["access"], "left")
     return j.select(rows["*"], F.coalesce(m["mask"], F.lit(0)).alias("mask"))
 
 

@@ -38,10 +38,11 @@ def item_principals(item_rows: DataFrame, key: list[str] = KEY, carry: tuple[str
 def mark_excluded(rows: DataFrame, exclusions: DataFrame) -> DataFrame:
     """Adds ``excluded``: an exclusion rule of the same type names the principal, ignoring case.
 
-    The rule table is small and fixed in size, so it is broadcast.
+    The rule table is configuration and normally tiny; Spark broadcasts it when its measured
+    size is under the broadcast threshold and shuffles both sides otherwise.
     """
     rules = excluded_principals(exclusions).withColumn("excluded", F.lit(True))
-    j = rows.join(F.broadcast(rules), (rows["principal_type"] == rules["principal_type"])
+    j = rows.join(rules, (rows["principal_type"] == rules["principal_type"])
                   & (F.lower(rows["principal"]) == rules["lname"]), "left")
     return j.select(rows["*"], F.coalesce(rules["excluded"], F.lit(False)).alias("excluded"))
 
