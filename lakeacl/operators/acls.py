@@ -242,9 +242,11 @@ def batch_resume(ledger: DataFrame, events: DataFrame, objects: DataFrame, size:
 
     Positions inside a subtree are computed without a per-item window: the remaining
     (txn, url) pairs are range-partitioned on (txn_id, url), so even one huge subtree is
-    spread over many tasks; each task numbers its rows, and a small table of per-task
-    counts gives every task its offset within each item. The range partitioning samples
-    the data, so the numbered rows are checkpointed before the offsets are joined back.
+    spread over many tasks; each task sorts its rows and numbers them in that order (row
+    ids are consecutive within a task, so no second shuffle is needed), and a small table
+    of per-task counts gives every task its offset within each item. Row ids and the range
+    bounds are not deterministic across recomputation, so the numbered rows are
+    checkpointed before the offsets are joined back.
     """
     items = work_items(ledger, ["Pending", "InProgress"], RECURSIVE).select("txn_id", "storage_url")
     tokens = (events.where(F.col("kind") == "batch").dropDuplicates(["event_id"])
@@ -254,16 +256,17 @@ def batch_resume(ledger: DataFrame, events: DataFrame, objects: DataFrame, size:
             .where(F.col("token").isNull() | (F.col("url") > F.col("token")))
             .select("txn_id", "url"))
     n = partitions or int(hits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = hits.repartitionByRange(n, "txn_id", "url").withColumn("part", F.spark_partition_id())
-    local = materialize(ranged.withColumn(
-        "local_pos", F.row_number().over(Window.partitionBy("part", "txn_id").orderBy("url")) - 1))
-    counts = local.groupBy("txn_id", "part").agg(F.count(F.lit(1)).alias("c"))
+    local = materialize(hits.repartitionByRange(n, "txn_id", "url").sortWithinPartitions("txn_id", "url")
+                        .select("txn_id", "url", F.spark_partition_id().alias("part"),
+                                F.monotonically_increasing_id().alias("row_id")))
+    counts = local.groupBy("txn_id", "part").agg(F.count(F.lit(1)).alias("c"), F.min("row_id").alias("first_row"))
     w = Window.partitionBy("txn_id").orderBy("part")
-    offsets = counts.select("txn_id", "part",
+    offsets = counts.select("txn_id", "part", "first_row",
                             F.coalesce(F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
                             .alias("offset"), F.sum("c").over(Window.partitionBy("txn_id")).alias("total"))
+    position = F.col("offset") + F.col("row_id") - F.col("first_row")
     pos = local.join(offsets, ["txn_id", "part"]).select(
-        "txn_id", "url", "total", ((F.col("offset") + F.col("local_pos")) / size).cast("int").alias("batch"))
+        "txn_id", "url", "total", (position / size).cast("int").alias("batch"))
     return (pos.groupBy("txn_id", "batch").agg(F.count(F.lit(1)).alias("objects"), F.max("url").alias("token"),
                                                F.first("total").alias("total"))
             .select("txn_id", "batch", "objects",
