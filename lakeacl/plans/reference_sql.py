@@ -92,6 +92,50 @@ select seq, op, version, repository_name, id,
 from d where lower(trim(service_type)) = 'hive'
 """
 
+RESOURCE_LIST_EXPLODE_SQL = r"""
+with d as (select distinct on (seq, op) seq, op, coalesce(resources, paths) as r from policy_changes),
+a as (select seq, op, case when starts_with(r, 'path=') then substr(r, 6) else r end as r from d where r is not null),
+b as (select seq, op, case when starts_with(r, '[') then substr(r, 2) else r end as r from a),
+c as (select seq, op, case when ends_with(r, ']') then left(r, length(r) - 1) else r end as r from b),
+e as (select seq, op, unnest(string_split(r, ',')) as x, unnest(range(len(string_split(r, ',')))) as k from c),
+t as (select seq, op, k, trim(x) as x from e),
+q as (select seq, op, k,
+        case when length(x) >= 2 and left(x, 1) in (chr(39), '"') and right(x, 1) = left(x, 1)
+             then substr(x, 2, length(x) - 2) else x end as path
+      from t)
+select seq, op, (row_number() over (partition by seq, op order by k) - 1)::int as pos, path
+from q where path <> ''
+"""
+
+UPDATE_NET_IMAGE_SQL = r"""
+with d as (
+  select distinct on (seq, op) seq, op, version, repository_name, id, perm_map_list,
+    coalesce(lower(trim(status)) in ('enabled', 'true'), false) as enabled,
+    coalesce(resources, paths) as resource
+  from policy_changes where lower(trim(service_type)) = 'hive'),
+f as (
+  select d.*, case when op = 3 and perm_map_list is null
+                   then (select any_value(d4.perm_map_list) from d d4 where d4.seq = d.seq and d4.op = 4)
+                   else perm_map_list end as pml
+  from d),
+r as (
+  select *, row_number() over (partition by repository_name, id order by version, seq, op) as first_rank,
+    row_number() over (partition by repository_name, id order by version desc, seq desc, op desc) as last_rank
+  from f),
+g as (select distinct repository_name, id from f),
+fb as (select * from r where first_rank = 1 and op in (1, 3)),
+la as (select * from r where last_rank = 1 and op in (2, 4))
+select g.repository_name, g.id,
+  case when fb.op is not null and la.op is not null then 'update' when la.op is not null then 'insert'
+       when fb.op is not null then 'delete' else 'none' end as kind,
+  fb.enabled as before_enabled, la.enabled as after_enabled,
+  fb.pml as before_perm_map_list, la.pml as after_perm_map_list,
+  fb.resource as before_resource, la.resource as after_resource
+from g
+left join fb on fb.repository_name is not distinct from g.repository_name and fb.id is not distinct from g.id
+left join la on la.repository_name is not distinct from g.repository_name and la.id is not distinct from g.id
+"""
+
 CHANGE_RANGE_READ_SQL = r"""
 select distinct version, seq, op, repository_name, id from policy_changes
 where version > 1000 and version <= (select max(version) from policy_changes)
@@ -461,6 +505,8 @@ REFERENCE_SQL = {
     "policy_ingest": POLICY_INGEST_SQL,
     "change_classify": CHANGE_CLASSIFY_SQL,
     "change_range_read": CHANGE_RANGE_READ_SQL,
+    "resource_list_explode": RESOURCE_LIST_EXPLODE_SQL,
+    "update_net_image": UPDATE_NET_IMAGE_SQL,
     "run_metrics": RUN_METRICS_SQL,
     "transaction_classify": TRANSACTION_CLASSIFY_SQL,
     "duplicate_transactions": DUPLICATE_TRANSACTIONS_SQL,
