@@ -496,6 +496,122 @@ from items i left join lake_objects o on o.url = i.storage_url or (i.rec and sta
 group by i.txn_id
 """
 
+# Lake https URL of a metastore location ``l`` with its trailing slashes removed.
+LAKE_URL_OF_L = r"""
+    case
+      when regexp_matches(l, '^abfss?://[^@/]+@[^/]+(/.*)?$') then
+        'https://' || regexp_extract(l, '^abfss?://([^@/]+)@([^/]+)(/.*)?$', 2) || '/'
+        || regexp_extract(l, '^abfss?://([^@/]+)@([^/]+)(/.*)?$', 1)
+        || regexp_extract(l, '^abfss?://([^@/]+)@([^/]+)(/.*)?$', 3)
+      when starts_with(l, 'hdfs://') and strpos(l, '/warehouse') > 0 then
+        'https://lake01.dfs.core.example/warehouse' || substr(l, strpos(l, '/warehouse') + 10)
+    end"""
+
+POLICY_EXCLUSION_FILTER_SQL = r"""
+with live as (select source_id from policy_sources where lower(trim(status)) = 'live'),
+latest as (select source_id, max(polled_at) as polled_at from policy_pages
+           where source_id in (select source_id from live) group by source_id),
+staged as (
+  select distinct on (p.poll_id, p.repository_name, p.id) p.*
+  from policy_pages p join latest l on p.source_id = l.source_id and p.polled_at = l.polled_at),
+hive as (
+  select repository_name, id,
+    case when trim(policy_name) = '' or lower(trim(policy_name)) = 'nan' then null else trim(policy_name) end as name,
+    trim(databases) as databases
+  from staged
+  where lower(trim(repository_type)) = 'hive' and tables is not null and databases is not null
+    and trim(databases) <> ''),
+elems as (
+  select repository_name, id, lower(trim(e)) as e from hive, unnest(string_split(databases, ',')) as t(e)),
+resolved as (
+  select distinct el.repository_name, el.id
+  from elems el join hive_dbs d on
+    (el.e = '*') or (el.e <> '*' and ends_with(el.e, '*') and starts_with(lower(d.name), left(el.e, length(el.e) - 1)))
+    or (not ends_with(el.e, '*') and lower(d.name) = el.e)
+  where el.e <> '')
+select h.repository_name, h.id, h.name,
+  case
+    when lower(h.databases) = 'information_schema' then 'information_schema'
+    when h.name in (select trim(identifier) from exclusion_rules where upper(trim(type)) = 'P') then 'excluded_name'
+    when not exists (select 1 from resolved r where r.repository_name = h.repository_name and r.id = h.id)
+      then 'no_paths'
+  end as dropped_by
+from hive h
+"""
+
+PRINCIPAL_EXCLUSION_SQL = _with(POLICY_STEPS, r""",
+its as (select p.repository_name, p.id, i as item, p.perm_map_list[i + 1] as it
+        from pol p, range(coalesce(len(p.perm_map_list), 0)) as r(i)),
+nm as (
+  select repository_name, id, item, 'user' as t, trim(u) as n from its, unnest(it.user_list) as x(u)
+  union all
+  select repository_name, id, item, 'group', trim(g) from its, unnest(it.group_list) as x(g)),
+flag as (
+  select n.*, exists (select 1 from exclusion_rules e
+                      where upper(trim(e.type)) = case n.t when 'user' then 'U' else 'G' end
+                        and lower(trim(e.identifier)) = lower(n.n)) as ex
+  from nm n where n.n is not null and n.n <> '')
+select i.repository_name, i.id, i.item,
+  coalesce(list_sort(list(distinct f.n) filter (where f.t = 'user' and not f.ex)), []) as users,
+  coalesce(list_sort(list(distinct f.n) filter (where f.t = 'group' and not f.ex)), []) as groups,
+  coalesce(list_sort(list(distinct f.n) filter (where f.ex)), []) as excluded,
+  count(f.n) > 0 and count(f.n) filter (where not f.ex) = 0 as all_excluded
+from its i left join flag f using (repository_name, id, item)
+group by i.repository_name, i.id, i.item
+""")
+
+CATALOG_PARTITION_KEYS_SQL = r"""
+with locs as (
+  select d.name as db_name, t.tbl_name, s.location
+  from hive_tbls t join hive_dbs d on t.db_id = d.db_id join hive_sds s on t.sd_id = s.sd_id
+  where s.location is not null),
+rw as (select distinct location, regexp_replace(location, '/+$', '') as l from locs),
+urls as (select location, """ + LAKE_URL_OF_L + r""" as url from rw),
+u as (select db_name, tbl_name, url from locs join urls using (location) where url is not null),
+f as (select u.db_name, u.tbl_name, substr(o.url, length(u.url) + 2) as rest
+      from u join lake_objects o on starts_with(o.url, u.url || '/') and o.is_dir = false),
+specs as (
+  select db_name, tbl_name,
+    case when strpos(rest, '/') > 0 then left(rest, length(rest) - strpos(reverse(rest), '/')) else '' end as spec
+  from f),
+kept as (select * from specs
+         where spec <> '' and not list_contains(list_transform(string_split(spec, '/'), lambda s: strpos(s, '=') > 0), false)),
+firsts as (select db_name, tbl_name, min(spec) as first_spec from kept group by all)
+select db_name, tbl_name, first_spec,
+  list_transform(string_split(first_spec, '/'), lambda s: split_part(s, '=', 1)) as keys
+from firsts
+"""
+
+AUDIT_SUMMARY_BY_DATABASE_SQL = _with(AUDIT_STEPS, r""",
+findings as (
+  select *, 'Missing permissions not assigned' as inconsistency from missing
+  union all
+  select *, 'Unexpected permissions assigned' from unexpected),
+dbl as (select distinct name as db_name, regexp_replace(db_location_uri, '/+$', '') as l
+        from hive_dbs where db_location_uri is not null),
+dbu as (select db_name, """ + LAKE_URL_OF_L + r""" as url from dbl),
+hits as (select distinct d.db_name, f.*
+         from findings f join dbu d on d.url is not null and (f.url = d.url or starts_with(f.url, d.url || '/')))
+select db_name, inconsistency, count(*) as findings, count(distinct (principal_type, oid)) as principals,
+       count(distinct url) as paths
+from hits group by all
+""")
+
+PERM_MAP_EXPLODE_SQL = r"""
+with d as (select distinct seq, op, replace(perm_map_list, '''', '"') as j
+           from policy_changes where perm_map_list is not null),
+p as (select seq, op, from_json(j, '[{"userList": ["VARCHAR"], "groupList": ["VARCHAR"], "permList": ["VARCHAR"]}]') as a
+      from d where json_valid(j) and json_type(j) = 'ARRAY'),
+its as (select seq, op, i as item, a[i + 1] as it from p, range(len(a)) as r(i)),
+pr as (
+  select seq, op, item, 'user' as principal_type, u as principal, it.permList as pl from its, unnest(it.userList) as x(u)
+  union all
+  select seq, op, item, 'group', g, it.permList from its, unnest(it.groupList) as x(g))
+select distinct seq, op, item, principal_type, principal, acc as access
+from pr, unnest(pl) as y(acc) where principal is not null and acc is not null
+"""
+
+
 # Query name to its reference SQL.
 REFERENCE_SQL = {
     "storage_url_rewrite": STORAGE_URL_REWRITE_SQL,
@@ -534,4 +650,9 @@ REFERENCE_SQL = {
     "storage_url_split": STORAGE_URL_SPLIT_SQL,
     "inflight_abort": INFLIGHT_ABORT_SQL,
     "acl_apply_counters": ACL_APPLY_COUNTERS_SQL,
+    "policy_exclusion_filter": POLICY_EXCLUSION_FILTER_SQL,
+    "principal_exclusion": PRINCIPAL_EXCLUSION_SQL,
+    "catalog_partition_keys": CATALOG_PARTITION_KEYS_SQL,
+    "audit_summary_by_database": AUDIT_SUMMARY_BY_DATABASE_SQL,
+    "perm_map_explode": PERM_MAP_EXPLODE_SQL,
 }
