@@ -612,6 +612,48 @@ from pr, unnest(pl) as y(acc) where principal is not null and acc is not null
 """
 
 
+ACE_BUILD_SQL = _with(POLICY_STEPS, r""",
+all_items as (
+  select repository_name, id, generate_subscripts(perm_map_list, 1) - 1 as item, unnest(perm_map_list) as it
+  from kept where exists (select 1 from pdb where pdb.repository_name = kept.repository_name and pdb.id = kept.id)),
+acc as (select repository_name, id, item, lower(trim(a)) as access
+        from all_items, unnest(it.perm_list) as t(a) where a is not null and trim(a) <> ''),
+folded as (select a.repository_name, a.id, a.item, bit_or(coalesce(m.mask, 0)) as mask
+           from acc a left join masks m using (access) group by all),
+fold as (select i.repository_name, i.id, i.item, """ + RWX.format(m="coalesce(f.mask, 0)") + r""" as rwx
+         from all_items i left join folded f using (repository_name, id, item)),
+nm as (
+  select repository_name, id, item, 'user' as t, trim(u) as n from all_items, unnest(it.user_list) as x(u)
+  union all
+  select repository_name, id, item, 'group', trim(g) from all_items, unnest(it.group_list) as x(g)),
+res as (
+  select distinct n.repository_name, n.id, n.item, n.t, lk.oid
+  from nm n join lookup lk on lk.principal_type = n.t and lk.k = lower(n.n)
+  where n.n is not null and n.n <> ''
+    and not exists (select 1 from excl e where e.principal_type = n.t and e.lname = lower(n.n)))
+select f.repository_name, f.id, f.item,
+  coalesce(string_agg(r.t || ':' || r.oid || ':' || f.rwx || ',default:' || r.t || ':' || r.oid || ':' || f.rwx, ','
+                      order by case r.t when 'user' then 0 else 1 end, r.oid), '') as acentry_modify,
+  coalesce(string_agg(r.t || ':' || r.oid || ',default:' || r.t || ':' || r.oid, ','
+                      order by case r.t when 'user' then 0 else 1 end, r.oid), '') as acentry_remove
+from fold f left join res r using (repository_name, id, item)
+group by f.repository_name, f.id, f.item, f.rwx
+""")
+
+EXACT_PATH_CONFLICTS_SQL = _with(POLICY_STEPS, r""",
+ents as (
+  select l.txn_id, l.repository_name, l.policy_id, l.storage_url, string_split(trim(x), ':') as parts
+  from txn_ledger l, unnest(string_split(l.acentry, ',')) as t(x) where l.trans_status = 'Validate'),
+users as (
+  select distinct txn_id, repository_name, policy_id, storage_url, parts[2] as oid from ents
+  where len(parts) in (2, 3) and parts[1] = 'user' and parts[2] <> '')
+select u.txn_id, u.oid, max(r.id) as other_policy_id
+from users u join rg r on r.principal_type = 'user' and r.oid = u.oid and r.url = u.storage_url
+ and not (r.repository_name = u.repository_name and r.id = u.policy_id)
+group by u.txn_id, u.oid
+""")
+
+
 # Query name to its reference SQL.
 REFERENCE_SQL = {
     "storage_url_rewrite": STORAGE_URL_REWRITE_SQL,
@@ -655,4 +697,6 @@ REFERENCE_SQL = {
     "catalog_partition_keys": CATALOG_PARTITION_KEYS_SQL,
     "audit_summary_by_database": AUDIT_SUMMARY_BY_DATABASE_SQL,
     "perm_map_explode": PERM_MAP_EXPLODE_SQL,
+    "ace_build": ACE_BUILD_SQL,
+    "exact_path_conflicts": EXACT_PATH_CONFLICTS_SQL,
 }
