@@ -654,6 +654,61 @@ group by u.txn_id, u.oid
 """)
 
 
+TXN_NEW_POLICY_SQL = r"""
+with d as (
+  select distinct on (seq, op) seq, op, version, repository_name, id, perm_map_list, db_names, tables, table_type,
+    coalesce(lower(trim(status)) in ('enabled', 'true'), false) as enabled
+  from policy_changes where lower(trim(service_type)) = 'hive'),
+r as (
+  select *, row_number() over (partition by repository_name, id order by version, seq, op) as first_rank,
+    row_number() over (partition by repository_name, id order by version desc, seq desc, op desc) as last_rank
+  from d),
+ins as (
+  select la.* from r la
+  where la.last_rank = 1 and la.op in (2, 4) and la.enabled
+    and not exists (select 1 from r fb where fb.first_rank = 1 and fb.op in (1, 3)
+                    and fb.repository_name is not distinct from la.repository_name and fb.id is not distinct from la.id)),
+a1 as (select *, case when starts_with(db_names, 'path=') then substr(db_names, 6) else db_names end as s from ins),
+a2 as (select * replace (case when starts_with(s, '[') then substr(s, 2) else s end as s) from a1),
+a3 as (select * replace (case when ends_with(s, ']') then left(s, length(s) - 1) else s end as s) from a2),
+dn as (select repository_name, id, trim(x) as x, tables, table_type from a3, unnest(string_split(s, ',')) as t(x)
+       where s is not null),
+dn2 as (
+  select distinct repository_name, id,
+    lower(case when length(x) >= 2 and left(x, 1) in (chr(39), '"') and right(x, 1) = left(x, 1)
+               then substr(x, 2, length(x) - 2) else x end) as db_name,
+    list_transform(string_split(trim(tables), ','), lambda y: trim(y)) as tl,
+    case when trim(table_type) = 'Exclusion' then 'Exclusion' else 'Inclusion' end as mode
+  from dn),
+req as (select *, coalesce(tl[1] = '*', false) as wildcard from dn2 where db_name <> ''),
+dbs as (select db_id, lower(name) as db_name, db_location_uri from hive_dbs),
+tabs as (select d.db_name, t.tbl_name, s.location
+         from hive_tbls t left join hive_sds s on t.sd_id = s.sd_id join dbs d on t.db_id = d.db_id),
+locs as (
+  select q.repository_name, q.id, d.db_location_uri as location
+  from req q join dbs d using (db_name) where q.wildcard and q.mode = 'Inclusion'
+  union all
+  select q.repository_name, q.id, tb.location
+  from req q join tabs tb using (db_name)
+  where not q.wildcard and q.mode = 'Inclusion' and list_contains(q.tl, tb.tbl_name)
+  union all
+  select q.repository_name, q.id, tb.location
+  from req q join tabs tb using (db_name)
+  where not q.wildcard and q.mode = 'Exclusion' and not coalesce(list_contains(q.tl, tb.tbl_name), false)),
+rw as (select location, regexp_replace(location, '/+$', '') as l
+       from (select distinct location from locs where location is not null)),
+urls as (select location, """ + LAKE_URL_OF_L + r""" as url from rw),
+targets as (select distinct l.repository_name, l.id, u.url from locs l join urls u using (location) where u.url is not null),
+pj as (select repository_name, id, replace(perm_map_list, '''', '"') as j from ins where perm_map_list is not null),
+pn as (select repository_name, id,
+         case when json_valid(j) and json_type(j) = 'ARRAY' then json_array_length(j)::bigint end as n from pj),
+items as (select repository_name, id, i as item from pn, range(n) as r(i) where n is not null)
+select distinct i.repository_name, i.id, i.item::int as item, t.url, 1 as trans_type, 'modify' as trans_mode,
+  'setAccessControlRecursive' as trans_action
+from items i join targets t on t.repository_name is not distinct from i.repository_name and t.id is not distinct from i.id
+"""
+
+
 # Query name to its reference SQL.
 REFERENCE_SQL = {
     "storage_url_rewrite": STORAGE_URL_REWRITE_SQL,
@@ -699,4 +754,5 @@ REFERENCE_SQL = {
     "perm_map_explode": PERM_MAP_EXPLODE_SQL,
     "ace_build": ACE_BUILD_SQL,
     "exact_path_conflicts": EXACT_PATH_CONFLICTS_SQL,
+    "txn_new_policy": TXN_NEW_POLICY_SQL,
 }
