@@ -708,6 +708,61 @@ select distinct i.repository_name, i.id, i.item::int as item, t.url, 1 as trans_
 from items i join targets t on t.repository_name is not distinct from i.repository_name and t.id is not distinct from i.id
 """
 
+# One row per policy per poll; repeated page rows count once.
+POLICY_PAGE_FLATTEN_SQL = r"""
+with d as (select distinct on (poll_id, repository_name, id) * from policy_pages)
+select poll_id, repository_name, id, policy_name, repository_type, databases, tables, table_type, is_enabled,
+  is_recursive, coalesce(len(perm_map_list), 0)::int as n_items,
+  coalesce(list_sum(list_transform(perm_map_list, lambda it: coalesce(len(it.user_list), 0))), 0)::int as n_users,
+  coalesce(list_sum(list_transform(perm_map_list, lambda it: coalesce(len(it.group_list), 0))), 0)::int as n_groups,
+  coalesce(list_sort(list_distinct(flatten(list_transform(perm_map_list, lambda it: coalesce(it.perm_list, []))))), [])
+    as perms
+from d
+"""
+
+# The merge of the latest poll against each live source's previous poll.
+POLICY_MERGE_SQL = r"""
+with live as (select source_id from policy_sources where lower(trim(status)) = 'live'),
+ranked as (select source_id, polled_at, dense_rank() over (partition by source_id order by polled_at desc) as k
+           from (select distinct source_id, polled_at from policy_pages
+                 where source_id in (select source_id from live))),
+side as (
+  select 'new' as side, p.* from policy_pages p join ranked r on r.source_id = p.source_id and r.polled_at = p.polled_at
+  where r.k = 1
+  union all
+  select 'old', p.* from policy_pages p join ranked r on r.source_id = p.source_id and r.polled_at = p.polled_at
+  where r.k = 2),
+staged as (select distinct on (side, poll_id, repository_name, id) * from side),
+kept as (
+  select * from staged
+  where lower(trim(repository_type)) = 'hive' and tables is not null and databases is not null
+    and trim(databases) <> ''
+    and trim(policy_name) not in (select trim(identifier) from exclusion_rules where upper(trim(type)) = 'P')
+    and lower(trim(databases)) <> 'information_schema'),
+elems as (
+  select side, repository_name, id, lower(trim(e)) as e from kept, unnest(string_split(trim(databases), ',')) as t(e)),
+resolved as (
+  select distinct el.side, el.repository_name, el.id
+  from elems el join hive_dbs d on
+    (el.e = '*') or (el.e <> '*' and ends_with(el.e, '*') and starts_with(lower(d.name), left(el.e, length(el.e) - 1)))
+    or (not ends_with(el.e, '*') and lower(d.name) = el.e)
+  where el.e <> ''),
+pol as (
+  select k.side, k.repository_name, k.id,
+    (trim(policy_name), trim(repository_type), trim(databases), trim(tables), trim(table_type), is_enabled,
+     is_recursive, perm_map_list) as content
+  from kept k join resolved r using (side, repository_name, id)),
+n as (select * from pol where side = 'new'),
+o as (select * from pol where side = 'old'),
+new_any as (select count(*) > 0 as has from n)
+select coalesce(n.repository_name, o.repository_name) as repository_name, coalesce(n.id, o.id) as id,
+  case when (select has from new_any) = false then 'same'
+       when o.id is null and o.repository_name is null then 'insert'
+       when n.id is null and n.repository_name is null then 'delete'
+       when n.content is distinct from o.content then 'update' else 'same' end as action
+from n full join o on n.repository_name is not distinct from o.repository_name and n.id is not distinct from o.id
+"""
+
 
 # Query name to its reference SQL.
 REFERENCE_SQL = {
@@ -755,4 +810,6 @@ REFERENCE_SQL = {
     "ace_build": ACE_BUILD_SQL,
     "exact_path_conflicts": EXACT_PATH_CONFLICTS_SQL,
     "txn_new_policy": TXN_NEW_POLICY_SQL,
+    "policy_page_flatten": POLICY_PAGE_FLATTEN_SQL,
+    "policy_merge": POLICY_MERGE_SQL,
 }
