@@ -763,6 +763,24 @@ select coalesce(n.repository_name, o.repository_name) as repository_name, coales
 from n full join o on n.repository_name is not distinct from o.repository_name and n.id is not distinct from o.id
 """
 
+# Images of the merge: delete as op 1 (old), insert as op 2 (new), update as op 3 (old) and op 4 (new).
+_MERGE_STEPS, _MERGE_FINAL = POLICY_MERGE_SQL.split("\nselect coalesce(n.repository_name", 1)
+POLICY_CHANGE_FEED_SQL = _MERGE_STEPS + r""",
+merged as (
+select coalesce(n.repository_name""" + _MERGE_FINAL.rstrip() + r"""),
+vals as (
+  select k.side, k.repository_name, k.id, trim(k.policy_name) as policy_name, k.is_enabled,
+    trim(k.databases) as databases, trim(k.tables) as tables, trim(k.table_type) as table_type
+  from kept k join resolved r using (side, repository_name, id)),
+imaged as (select * from (values ('delete', 1, 'old'), ('insert', 2, 'new'), ('update', 3, 'old'),
+                                 ('update', 4, 'new')) as t(action, op, side))
+select 1::bigint as version, m.repository_name, m.id, i.op, v.policy_name, v.is_enabled, v.databases, v.tables,
+  v.table_type
+from merged m join imaged i using (action)
+join vals v on v.side = i.side and v.repository_name is not distinct from m.repository_name
+  and v.id is not distinct from m.id
+"""
+
 
 # Query name to its reference SQL.
 REFERENCE_SQL = {
@@ -812,4 +830,5 @@ REFERENCE_SQL = {
     "txn_new_policy": TXN_NEW_POLICY_SQL,
     "policy_page_flatten": POLICY_PAGE_FLATTEN_SQL,
     "policy_merge": POLICY_MERGE_SQL,
+    "policy_change_feed": POLICY_CHANGE_FEED_SQL,
 }
