@@ -22,11 +22,11 @@ month months year years cent cents dollar dollars euro euros pound pounds percen
 
 #: Words, numbers with their separators, and unit signs.
 TOKENS = r"regexp_extract_all(text, '\\p{L}+|\\p{N}+(?:[.,:]\\p{N}+)*|[%$€£°]', 0)"
-#: 1 for a number, 2 for a name (any capitalised word), 3 for a unit, else the word's hash.
+#: 1 for a number, 2 for a name (any capitalised word, but not one all in capitals), 3 for a unit, else the word's hash.
 CODES = f"""transform(tokens, w -> CASE
     WHEN lower(w) = upper(w) AND w NOT IN ('%', '$', '€', '£', '°') THEN 1L
     WHEN lower(w) IN ({", ".join(map(repr, UNITS))}, '%', '$', '€', '£', '°') THEN 3L
-    WHEN left(w, 1) <> lower(left(w, 1)) THEN 2L ELSE xxhash64(w) END)"""
+    WHEN w <> upper(w) AND left(w, 1) <> lower(left(w, 1)) THEN 2L ELSE xxhash64(lower(w)) END)"""
 HASHES = f"""transform(sequence(0, size(codes) - {WINDOW}), i -> xxhash64({", ".join(f"codes[i + {k}]" for k in range(WINDOW))}))"""
 
 
@@ -39,10 +39,12 @@ def windows(rows: DataFrame, *columns: str) -> DataFrame:
 def benchmark_index(benchmark: DataFrame) -> DataFrame:
     """``item``, ``place``, ``window``, the item's values there and its number of windows ``total``.
 
-    Windows of which fewer than two words are left between placeholders match too much text
-    and are no evidence.
+    Items are indexed as they are and in lower case, which finds copies in other case. Windows
+    of which fewer than two words are left between placeholders match too much text and are no
+    evidence.
     """
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").alias("item"), "text")
+    items = items.union(items.select("item", F.lower("text"))).distinct()
     items = items.withColumn("tokens", F.expr(TOKENS)).withColumn("codes", F.expr(CODES)).where(f"size(codes) >= {WINDOW}")
     out = items.select("item", "tokens", "codes", F.posexplode(F.expr(HASHES)).alias("place", "window"))
     out = (out.withColumn("values", F.expr(f"slice(tokens, place + 1, {WINDOW})"))

@@ -45,7 +45,11 @@ class ToxicityModel:
         for n in STEMS:
             for stem in {w[:n] for w in words if len(w) >= n}:
                 found[stem + "*"] = get(stem + "*", 0.0)
-        return float(1 / (1 + np.exp(-np.clip(self.bias + sum(found.values()), -40, 40))))
+        return float(logistic(self.bias + sum(found.values())))
+
+
+def logistic(z):
+    return 1 / (1 + np.exp(-np.clip(z, -40, 40)))
 
 
 def fit_nnpu(confirmed: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 400, rate: float = 0.05,
@@ -58,14 +62,13 @@ def fit_nnpu(confirmed: np.ndarray, unlabelled: np.ndarray, prior: float, steps:
     weights = np.zeros(confirmed.shape[1] + 1)
     weights[-1] = np.log(prior / (1 - prior))
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
-    sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -40, 40)))
     for step in range(1, steps + 1):
-        zp, zu = (x @ weights[:-1] + weights[-1] for x in (confirmed, unlabelled))
+        zp, zu = (x @ weights[:-1].astype(x.dtype) + weights[-1] for x in (confirmed, unlabelled))
         clean = np.logaddexp(0, zu).mean() - prior * np.logaddexp(0, zp).mean()
         sign = 1.0 if clean >= 0 else -1.0
-        gp = (prior * (sigmoid(zp) - 1) * (clean >= 0) - sign * prior * sigmoid(zp)) / len(zp)
-        gu = sign * sigmoid(zu) / len(zu)
-        gradient = np.append(gp @ confirmed + gu @ unlabelled, gp.sum() + gu.sum())
+        gp = (prior * (logistic(zp) - 1) * (clean >= 0) - sign * prior * logistic(zp)) / len(zp)
+        gu = sign * logistic(zu) / len(zu)
+        gradient = np.append(gp.astype(confirmed.dtype) @ confirmed + gu.astype(unlabelled.dtype) @ unlabelled, gp.sum() + gu.sum())
         gradient[:-1] += decay * weights[:-1]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         weights -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
@@ -78,9 +81,9 @@ def train(docs: DataFrame, labels: DataFrame, max_confirmed: int = 4000, max_unl
 
     At most about ``max_confirmed`` documents with toxic = 1 and ``max_unlabelled`` documents of
     any kind are read, picked by a hash of their id. The class prior is the toxic share of the
-    labels. Features are the words and word beginnings that are clearly more common in the
-    confirmed documents than in the unlabelled ones, the ``max_features`` strongest. Without
-    confirmed documents every text scores 0.
+    labels. Features are the words and word beginnings found in at least 2% of the confirmed
+    documents for which the prior leaves at most half of their unlabelled uses to clean text,
+    the ``max_features`` strongest. Without confirmed documents every text scores 0.
     """
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     total, toxic = known.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
@@ -107,7 +110,9 @@ def train(docs: DataFrame, labels: DataFrame, max_confirmed: int = 4000, max_unl
     share = {kind: F.count_if(F.col("confirmed") == kind) / sizes[kind] for kind in (True, False)}
     common = (texts.mapInArrow(spread, "feature string, confirmed boolean").groupBy("feature")
               .agg(share[True].alias("p"), share[False].alias("u"))
-              .where((F.col("p") >= 0.02) & (F.col("p") * sizes[True] >= 3) & (F.col("p") > 2.5 * F.col("u")))
+              .where((F.col("p") >= 0.02) & (F.col("p") * sizes[True] >= 3) & (prior * F.col("p") > 0.5 * F.col("u"))
+                     # Seven standard errors above the unlabelled share, as chance offers very many words.
+                     & (F.pow(F.col("p") - F.col("u"), 2) * sizes[True] > 49 * F.col("u")))
               .orderBy(F.desc(F.col("p") - F.col("u")), "feature").limit(max_features))
     names = [row["feature"] for row in common.collect()]
     places = {name: k for k, name in enumerate(names)}
