@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import itertools
 import os
+import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,21 +28,29 @@ END = 1
 VOCABULARY = 65_536
 #: A worker forgets its words beyond this many, so its memory stays bounded.
 MAX_WORDS = 1_500_000
-#: Separates words that are encoded together.
-SEPARATOR = "<|startoftext|>"
+#: A Latin word and the signs after it. Such a word is one piece for the tokenizer once it is in lower case.
+PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@[-`{-~]*)")
+#: Characters that stand for the bytes of a word in the vocabulary, where they aren't the bytes themselves.
+BYTES = {b: 256 + n for n, b in enumerate([*range(33), *range(127, 161), 173])}
 PIECES = ("id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
-def word_ids(words: list[str], tokenizer, separator: int) -> dict[str, bytes]:
-    """Token ids of each word as little-endian 16-bit integers."""
-    out = []
-    plain = [w for w in words if SEPARATOR not in w]
-    for part in (plain[k:k + 4096] for k in range(0, len(plain), 4096)):
-        ids = np.array(tokenizer.encode(SEPARATOR.join(["", *part]), add_special_tokens=False).ids, dtype="<u2")
-        out += zip(part, (x[1:].tobytes() for x in np.split(ids, np.flatnonzero(ids == separator))[1:]), strict=True)
-    out += [(w, np.array(tokenizer.encode(w, add_special_tokens=False).ids, dtype="<u2").tobytes())
-            for w in words if SEPARATOR in w]
-    return dict(out)
+def word_ids(word: str, seen: dict[str, bytes], tokenizer: Tokenizer) -> bytes:
+    """Token ids of a word as little-endian 16-bit integers; ``seen`` is looked up and added to.
+
+    Plain words go straight to the vocabulary, which gives the same ids in a quarter of the time.
+    """
+    if word not in seen:
+        plain = PLAIN.fullmatch(word)
+        if plain and plain[2]:
+            seen[word] = word_ids(plain[1], seen, tokenizer) + word_ids(plain[2], seen, tokenizer)
+        elif plain and word != word.lower():
+            seen[word] = word_ids(word.lower(), seen, tokenizer)
+        else:
+            ids = ([t.id for t in tokenizer.model.tokenize(word.encode().decode("latin-1").translate(BYTES))] if plain
+                   else tokenizer.encode(word, add_special_tokens=False).ids)
+            seen[word] = array("H", ids).tobytes()
+    return seen[word]
 
 
 def unpacked(ids: bytes) -> np.ndarray:
@@ -50,14 +60,17 @@ def unpacked(ids: bytes) -> np.ndarray:
 def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``id``, ``copy``, ``ids`` (see ``unpacked``; end id 1 included) and their number ``tokens`` of every document.
 
-    The tokenizer drops white space and never joins characters across it, so each worker
-    encodes every distinct word once and remembers its ids. Ids are kept as compressed 16-bit
-    integers, which halves what is written and shuffled; larger vocabularies are refused.
+    The tokenizer must drop white space, put text in lower case and split it into words of
+    letters, as word_bpe_49k.json does; another one is refused. Each worker then encodes every
+    distinct word once and remembers its ids. Ids are kept as compressed 16-bit
+    integers, which halves what is written and shuffled.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         vocabulary = file.read()
-    if Tokenizer.from_str(vocabulary).get_vocab_size() > VOCABULARY:
-        raise ValueError(f"token ids must be below {VOCABULARY}")
+    tokenizer, sample = Tokenizer.from_str(vocabulary), "Été, straße! Don't split 12 words; él niño À Í"
+    known = np.frombuffer(b"".join(word_ids(w, {}, tokenizer) for w in sample.split(" ")), dtype="<u2").tolist()
+    if tokenizer.get_vocab_size() > VOCABULARY or known != tokenizer.encode(sample, add_special_tokens=False).ids:
+        raise ValueError(f"{tokenizer_file} is no lower-casing word tokenizer with ids below {VOCABULARY}")
     # Each worker keeps its own copy of this dictionary from task to task; the words it has seen stay in it.
     memory = docs.sparkSession.sparkContext.broadcast({"vocabulary": vocabulary})
 
@@ -77,7 +90,8 @@ def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                     if len(seen) + len(new) > MAX_WORDS:
                         seen = known["words"] = {"": b""}
                         new = set(words) - {""}
-                    seen |= word_ids(sorted(new), tokenizer, tokenizer.token_to_id(SEPARATOR))
+                    for word in new:
+                        word_ids(word, seen, tokenizer)
                 ids = b"".join(map(seen.__getitem__, words)) + end
                 out.append(squeeze(ids))
                 tokens.append(len(ids) // 2)
