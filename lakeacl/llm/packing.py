@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,21 +37,25 @@ PIECES = ("id long, start long, length long, ids binary, doc_tokens long, sequen
 
 
 def word_ids(word: str, seen: dict[str, bytes], tokenizer: Tokenizer) -> bytes:
-    """Token ids of a word as little-endian 16-bit integers; ``seen`` is looked up and added to.
+    """Token ids of a new word as little-endian 16-bit integers, also added to ``seen``.
 
     Plain words go straight to the vocabulary, which gives the same ids in a quarter of the time.
     """
-    if word not in seen:
-        plain = PLAIN.fullmatch(word)
-        if plain and plain[2]:
-            seen[word] = word_ids(plain[1], seen, tokenizer) + word_ids(plain[2], seen, tokenizer)
-        elif plain and word != word.lower():
-            seen[word] = word_ids(word.lower(), seen, tokenizer)
-        else:
-            ids = ([t.id for t in tokenizer.model.tokenize(word.encode().decode("latin-1").translate(BYTES))] if plain
-                   else tokenizer.encode(word, add_special_tokens=False).ids)
-            seen[word] = array("H", ids).tobytes()
-    return seen[word]
+    plain = PLAIN.fullmatch(word)
+    if not plain:
+        ids = array("H", tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+    else:
+        letters, signs = plain[1].lower(), plain[2]
+        ids = seen.get(letters)
+        if ids is None:
+            text = letters if letters.isascii() else letters.encode().decode("latin-1").translate(BYTES)
+            ids = seen[letters] = array("H", [token.id for token in tokenizer.model.tokenize(text)]).tobytes()
+        if signs:
+            if signs not in seen:
+                seen[signs] = array("H", tokenizer.encode(signs, add_special_tokens=False).ids).tobytes()
+            ids += seen[signs]
+    seen[word] = ids
+    return ids
 
 
 def unpacked(ids: bytes) -> np.ndarray:
@@ -78,26 +83,19 @@ def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         known = memory.value
         if "tokenizer" not in known:
             known |= {"tokenizer": Tokenizer.from_str(known["vocabulary"]), "words": {"": b""}}
-        tokenizer, end = known["tokenizer"], np.array([END], dtype="<u2").tobytes()
         squeeze = zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
-            out, tokens = [], []
-            for text in batch.column("text").to_pylist():
-                words = text.replace("\n", " ").split(" ")
-                seen = known["words"]
-                new = set(words).difference(seen)
-                if new:
-                    if len(seen) + len(new) > MAX_WORDS:
-                        seen = known["words"] = {"": b""}
-                        new = set(words) - {""}
-                    for word in new:
-                        word_ids(word, seen, tokenizer)
-                ids = b"".join(map(seen.__getitem__, words)) + end
-                out.append(squeeze(ids))
-                tokens.append(len(ids) // 2)
+            words = pc.split_pattern(pc.replace_substring(batch.column("text"), "\n", " "), " ")
+            coded = words.values.dictionary_encode()
+            if len(known["words"]) > MAX_WORDS:
+                known["words"] = {"": b""}
+            seen, tokenizer = known["words"], known["tokenizer"]
+            each = pa.array([seen[w] if w in seen else word_ids(w, seen, tokenizer) for w in coded.dictionary.to_pylist()], pa.binary())
+            ids = pc.binary_join(pa.ListArray.from_arrays(words.offsets, each.take(coded.indices)), b"")
+            ids = pc.binary_join_element_wise(ids, np.array([END], dtype="<u2").tobytes(), b"")
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("copy"), pa.array(out, pa.binary()), pa.array(tokens, pa.int64())],
-                names=["id", "copy", "ids", "tokens"])
+                [batch.column("id"), batch.column("copy"), pa.array([squeeze(x) for x in ids.to_pylist()], pa.binary()),
+                 pc.divide(pc.binary_length(ids), 2).cast("int64")], names=["id", "copy", "ids", "tokens"])
 
     return keyed(docs).select("id", "copy", "text").mapInArrow(run, "id long, copy long, ids binary, tokens long")
 
