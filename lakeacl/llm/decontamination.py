@@ -22,11 +22,11 @@ month months year years cent cents dollar dollars euro euros pound pounds percen
 
 #: Words, numbers with their separators, and unit signs.
 TOKENS = r"regexp_extract_all(text, '\\p{L}+|\\p{N}+(?:[.,:]\\p{N}+)*|[%$€£°]', 0)"
-#: 1 for a number, 2 for a name (any capitalised word, but not one all in capitals), 3 for a unit, else the word's hash.
+#: 1 for a number, 2 for a name (a word in mixed case, such as any capitalised one), 3 for a unit, else the word's hash.
 CODES = f"""transform(tokens, w -> CASE
-    WHEN lower(w) = upper(w) AND w NOT IN ('%', '$', '€', '£', '°') THEN 1L
-    WHEN lower(w) IN ({", ".join(map(repr, UNITS))}, '%', '$', '€', '£', '°') THEN 3L
-    WHEN w <> upper(w) AND left(w, 1) <> lower(left(w, 1)) THEN 2L ELSE xxhash64(lower(w)) END)"""
+    WHEN w <> lower(w) THEN CASE WHEN w <> upper(w) THEN 2L ELSE xxhash64(lower(w)) END
+    WHEN w IN ({", ".join(map(repr, UNITS))}, '%', '$', '€', '£', '°') THEN 3L
+    WHEN ascii(w) BETWEEN 48 AND 57 OR ascii(w) > 127 AND w = upper(w) THEN 1L ELSE xxhash64(w) END)"""
 HASHES = f"""transform(sequence(0, size(codes) - {WINDOW}), i -> xxhash64({", ".join(f"codes[i + {k}]" for k in range(WINDOW))}))"""
 
 
