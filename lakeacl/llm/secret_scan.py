@@ -32,6 +32,8 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CODES = np.zeros(256, dtype=np.int64)
 CODES[np.frombuffer(ALPHABET.encode(), dtype=np.uint8)] = np.arange(1, len(ALPHABET) + 1)
 SIZE = len(ALPHABET) + 1
+#: Weight of the single characters' shares in a row of pair counts.
+PRIOR_PAIRS = 20
 RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 WORD = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{8,}")
 
@@ -72,14 +74,16 @@ def pair_counts(samples: DataFrame) -> DataFrame:
 def train(samples: DataFrame, threshold: float = 0.5) -> RandomStringModel:
     """Fit both Markov models to labelled strings (``text`` string, ``random`` boolean).
 
-    Only the pair counts, at most two tables of the alphabet squared, reach the driver.
-    Add-one smoothing makes every pair possible; without samples the ratio is 0 everywhere.
+    Only the pair counts, at most two tables of the alphabet squared, reach the driver. A pair
+    seen seldom or never gets a share of how common its second character is, which itself
+    starts from one; without samples the ratio is 0 everywhere.
     """
-    counts = np.ones((2, SIZE * SIZE))
+    tables = np.zeros((2, SIZE, SIZE))
     for label, pair, n in pair_counts(samples).collect():
-        counts[label, pair] += n
-    tables = counts.reshape(2, SIZE, SIZE)
-    log = np.log(tables / tables.sum(axis=2, keepdims=True))
+        tables[label, pair // SIZE, pair % SIZE] = n
+    single = tables.sum(axis=1, keepdims=True) + 1
+    single /= single.sum(axis=2, keepdims=True)
+    log = np.log((tables + PRIOR_PAIRS * single) / (tables.sum(axis=2, keepdims=True) + PRIOR_PAIRS))
     return RandomStringModel(log[1] - log[0], threshold)
 
 

@@ -72,7 +72,13 @@ def fit_nnpu(confirmed: np.ndarray, unlabelled: np.ndarray, prior: float, steps:
         gradient[:-1] += decay * weights[:-1]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         weights -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return weights[:-1], float(weights[-1])
+    # On few examples the correction drifts; the unlabelled scores must average to the prior.
+    low, high = -40.0, 40.0
+    away = unlabelled @ weights[:-1].astype(unlabelled.dtype)
+    for _ in range(60):
+        bias = (low + high) / 2
+        low, high = (bias, high) if logistic(away + bias).mean() < prior else (low, bias)
+    return weights[:-1], bias
 
 
 def train(docs: DataFrame, labels: DataFrame, max_confirmed: int = 4000, max_unlabelled: int = 8000,
