@@ -23,6 +23,8 @@ from lakeacl.session import materialize
 WORD = re.compile(r"[^\W\d_]+")
 #: Besides whole words, their beginnings of these lengths are features, so that inflected forms count together.
 STEMS = (4, 5, 6, 7)
+#: Factor on the learned weights.
+SHARPNESS = 3.0
 
 
 def features(text: str) -> set[str]:
@@ -52,7 +54,7 @@ def logistic(z):
     return 1 / (1 + np.exp(-np.clip(z, -40, 40)))
 
 
-def fit_nnpu(confirmed: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 400, rate: float = 0.05,
+def fit_nnpu(confirmed: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 200, rate: float = 0.2,
              decay: float = 1e-4) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the non-negative PU risk with logistic loss, by Adam over all rows.
 
@@ -72,8 +74,11 @@ def fit_nnpu(confirmed: np.ndarray, unlabelled: np.ndarray, prior: float, steps:
         gradient[:-1] += decay * weights[:-1]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         weights -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    # On few examples the correction drifts; the unlabelled scores must average to the prior.
-    low, high = -40.0, 40.0
+    # The risk is flat once the toxic documents stand apart, so the learned weights order texts
+    # well but leave scores near the middle. Sharpen them, and let the unlabelled scores average
+    # to the prior, which on few examples the correction alone does not ensure.
+    weights *= SHARPNESS
+    low, high = -200.0, 200.0
     away = unlabelled @ weights[:-1].astype(unlabelled.dtype)
     for _ in range(60):
         bias = (low + high) / 2
