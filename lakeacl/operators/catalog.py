@@ -80,7 +80,7 @@ def table_scope(policies: DataFrame, dbs: DataFrame, tbls: DataFrame, sds: DataF
     Inclusion of ``*``: the database folders. Inclusion of a list: the listed tables,
     found by an equality join on (database, name). Exclusion of a list: every other table
     of those databases, by an anti join. Exclusion of ``*``: nothing. Only a first
-    element ``*`` is a wildcard and a null ``table_type`` means Inclusion. Returns
+    element ``*`` is a wildcard, a null ``table_type`` means Inclusion and null ``tables`` reach nothing. Returns
     ``key, url, level``, one row per distinct URL.
     """
     tl = F.transform(F.split(F.col("tables"), ","), lambda x: F.trim(x))
@@ -99,7 +99,7 @@ def table_scope(policies: DataFrame, dbs: DataFrame, tbls: DataFrame, sds: DataF
     listed = p.where(~F.col("wildcard")).select(*key, "db_name", "mode", F.explode("tlist").alias("tbl_name"))
     included = (listed.where(F.col("mode") == "Inclusion").join(tables, ["db_name", "tbl_name"])
                 .select(*key, "db_name", "location"))
-    excl_pol = p.where(~F.col("wildcard") & (F.col("mode") == "Exclusion")).select(*key, "db_name").distinct()
+    excl_pol = p.where(F.col("tlist").isNotNull() & ~F.col("wildcard") & (F.col("mode") == "Exclusion")).select(*key, "db_name").distinct()
     excluded = (excl_pol.join(tables, "db_name")
                 .join(listed.where(F.col("mode") == "Exclusion").select(*key, "db_name", "tbl_name"),
                       [*key, "db_name", "tbl_name"], "left_anti")

@@ -14,7 +14,6 @@ from lakeacl.functions.text import names, path_list, perm_map_json
 
 CHANGE_KEY = ["seq", "op"]
 ITEMS_TYPE = "array<struct<user_list:array<string>,group_list:array<string>,perm_list:array<string>>>"
-KIND = {1: "delete", 2: "insert", 3: "update", 4: "update"}
 
 
 def dedupe(changes: DataFrame) -> DataFrame:

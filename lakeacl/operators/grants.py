@@ -119,14 +119,6 @@ def inherited(targets: DataFrame, rgrants: DataFrame) -> DataFrame:
             .agg(F.bit_or("mask").alias("mask"), F.min("min_id").alias("min_policy_id")))
 
 
-def inherited_all(urls: DataFrame, rgrants: DataFrame) -> DataFrame:
-    """For each URL: every principal granted at or above it, with the union of letters."""
-    g = grants_by_location(rgrants).withColumnRenamed("url", "anc")
-    u = urls.select("url", F.explode(ancestors("url")).alias("anc"))
-    return (u.join(g, "anc").groupBy("url", "principal_type", "oid")
-            .agg(F.bit_or("mask").alias("mask"), F.min("min_id").alias("min_policy_id")))
-
-
 def effective_access(rgrants: DataFrame, directory: DataFrame) -> DataFrame:
     """Who can do what on each granted URL, by the rule of maximum."""
     targets = rgrants.select("url", "principal_type", "oid").distinct()

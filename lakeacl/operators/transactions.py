@@ -170,11 +170,21 @@ def table_list_change(img: Images) -> DataFrame:
     modify on the unlisted tables. Exclusion list to ``*``: 17 remove on the databases.
     Between two lists: added names give 17 (modify when included, remove when excluded),
     dropped names 18 (remove when included, modify when excluded), both may occur.
-    Each request expands through the table scope with its own database list and tables.
+    Each request expands through the table scope with its own database list and tables. Where
+    the databases changed as well, unchanged names moved too: 18 removes what only the before
+    image reaches and 17 grants what only the after image reaches.
     """
-    st = (_stable(img.net).where((mode_of("before_table_type") == mode_of("after_table_type"))
-                             & ~F.col("before_tables").eqNullSafe(F.col("after_tables")))
-          .withColumn("mode", mode_of("after_table_type")))
+    changed = (_stable(img.net).where((mode_of("before_table_type") == mode_of("after_table_type"))
+                                      & ~F.col("before_tables").eqNullSafe(F.col("after_tables")))
+               .withColumn("mode", mode_of("after_table_type"))
+               .withColumn("moved", ~F.array_sort(path_list("before_db_names")).eqNullSafe(
+                   F.array_sort(path_list("after_db_names")))))
+    moved, st = changed.where("moved"), changed.where("not moved")
+    gone, new = (img.targets(a).join(moved.select(*KEY), KEY, "left_semi").join(img.targets(b), [*KEY, "url"], "left_anti")
+                 .join(img.items(a).select(*KEY, "item"), KEY)
+                 .select(*KEY, "item", "url", F.lit(n).alias("trans_type"), F.lit(mode).alias("trans_mode"),
+                         F.lit(RECURSIVE).alias("trans_action"))
+                 for a, b, n, mode in (("before", "after", 18, "remove"), ("after", "before", 17, "modify")))
     tl = {s: F.transform(F.split(F.trim(f"{s}_tables"), ","), lambda x: F.trim(x)) for s in ("before", "after")}
     st = st.select("*", tl["before"].alias("bl"), tl["after"].alias("al"),
                    F.transform(path_list("before_db_names"), lambda x: F.lower(x)).alias("bdb"),
@@ -213,7 +223,7 @@ def table_list_change(img: Images) -> DataFrame:
              .unionByName(img.items("after").select(*KEY, "item", F.lit("after").alias("side"))))
     return (r.join(urls, rkey).join(items, [*KEY, "side"])
             .select(*KEY, "item", "url", "trans_type", "trans_mode", F.lit(RECURSIVE).alias("trans_action"))
-            .distinct())
+            .unionByName(gone).unionByName(new).distinct())
 
 
 def database_listing(new_grants: DataFrame, new_scope: DataFrame, old_grants: DataFrame, old_scope: DataFrame,
@@ -261,25 +271,3 @@ def classify(ledger: DataFrame) -> DataFrame:
               .when(empty, "none_resolved")
               .when(F.trim(F.coalesce("principals_excluded", F.lit(""))) != "", "some_excluded"))
     return ledger.select("txn_id", status.alias("status"), reason.alias("reason"))
-
-
-def resync(policies: DataFrame, scope: DataFrame, aces: DataFrame) -> DataFrame:
-    """Type 11: the current grants of enabled policies as fresh recursive modify work."""
-    p = policies.where(F.col("is_enabled")).select(*KEY)
-    return (aces.join(p, KEY, "left_semi").join(scope.select(*KEY, "url"), KEY)
-            .select(F.col("repository_name"), F.col("id").alias("policy_id"), "item", "url",
-                    F.lit(11).alias("trans_type"), F.lit("modify").alias("trans_mode"),
-                    F.lit(RECURSIVE).alias("trans_action"), F.col("rwx").alias("adl_permission_str"),
-                    F.col("acentry_modify").alias("acentry"),
-                    F.when(F.col("acentry_modify") == "", "Ignored").otherwise("Validate").alias("trans_status")))
-
-
-def classify(ledger: DataFrame) -> DataFrame:
-    """Starting status and main reason of each recorded work item."""
-    empty = F.trim(F.coalesce("acentry", F.lit(""))) == ""
-    status = F.when(F.col("storage_url").isNull() | empty, "Ignored").otherwise("Validate")
-    reason = (F.when(F.col("storage_url").isNull(), "null_path")
-              .when(empty & (F.col("all_principals_excluded") == "Y"), "all_excluded")
-              .when(empty, "none_resolved")
-              .when(F.trim(F.coalesce("principals_excluded", F.lit(""))) != "", "some_excluded"))
-    return ledger.select("txn_id", status.alias("status"), reason.alias("reason"))

@@ -6,7 +6,7 @@
   updates of earlier work (aborts, duplicates), a run row with the checkpoint read.
 - ``run_apply``: resulting ACL entries, resume batches, per-item counters with
   ``acl_count`` and the folded transaction state.
-- ``run_audit``: stamped findings appended under their audit day.
+- ``run_audit``: stamped findings appended under their audit time.
 
 Every table a job reads back from ``out`` is first written to the shared folder, so a
 table is never overwritten while it is being read.
@@ -14,11 +14,13 @@ table is never overwritten while it is being read.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from lakeacl.operators import acls, audit, catalog, ledger, policies, validation
+from lakeacl.operators import acls, audit, catalog, changes, ledger, policies, validation
 from lakeacl.plans import sync as sync_plans
 from lakeacl.plans.context import Lake
 from lakeacl.session import materialize
@@ -40,7 +42,7 @@ def run_ingest(spark: SparkSession, folder: str, out: str, version: int | None =
     replace_table(staged, f"{out}/staging")
     new = lake.policies()
     previous = _read(spark, f"{out}/policies")
-    old = materialize(previous) if previous is not None else lake.policies(2)
+    old = materialize(previous) if previous is not None else new.limit(0)
     feed_path = f"{out}/policy_changes"
     feed = _read(spark, feed_path)
     if version is None:
@@ -49,33 +51,54 @@ def run_ingest(spark: SparkSession, folder: str, out: str, version: int | None =
     n_new = new.count()
     if n_new:
         replace_table(new, f"{out}/policies")
-        append_run(images, feed_path, "version")
-    replace_table(lake.grants(), f"{out}/grant_snapshot")
+        append_run(images, feed_path, "version", version)
+        replace_table(lake.grants(), f"{out}/grant_snapshot")
     expanded = catalog.expand_databases(staged.where(policies.is_hive_policy()), lake.t.hive_dbs)
     unknown = catalog.database_locations(expanded, lake.t.hive_dbs).where(F.size("unknown") > 0)
     replace_table(unknown, f"{out}/unknown_databases")
     counts = {"version": version, "staged": staged.count(), "policies": n_new, "images": images.count()}
     run = spark.createDataFrame([(version, counts["staged"], n_new, counts["images"])],
                                 "version bigint, staged bigint, policies bigint, images bigint")
-    append_run(run.withColumn("finished_at", F.current_timestamp()), f"{out}/ingest_runs", "version")
+    append_run(run.withColumn("finished_at", F.current_timestamp()), f"{out}/ingest_runs", "version", version)
     return counts
 
 
+def ledger_state(recorded: DataFrame, out: str, before_run: int | None = None) -> DataFrame:
+    """The ledger as earlier runs left it: ``recorded`` and their work items, with status updates applied."""
+    spark, cols = recorded.sparkSession, recorded.columns
+    past, updates = _read(spark, f"{out}/txn_ledger"), _read(spark, f"{out}/status_updates")
+    earlier = F.lit(True) if before_run is None else F.col("run_id") < before_run
+    rows = recorded if past is None else recorded.unionByName(past.where(earlier).select(*cols))
+    if updates is None:
+        return rows
+    newest = updates.where(earlier).groupBy("txn_id").agg(F.max_by("new_status", "run_id").alias("new_status"))
+    return rows.join(newest, "txn_id", "left").withColumn("trans_status", F.coalesce("new_status", "trans_status")).select(*cols)
+
+
 def run_sync(spark: SparkSession, folder: str, out: str, after: int | None = None, run_id: int | None = None) -> dict[str, int]:
+    """One sync run over the changes since the last one; ``after`` and ``run_id`` default to continuing from ``out``.
+
+    In-flight work that the new work undoes is aborted before the new rows are validated.
+    """
     lake = Lake(spark, folder)
-    rows = materialize(sync_plans.policy_sync(spark, folder, after=after, run_id=run_id))
-    rid = rows.select(F.max("run_id")).first()[0]
-    append_run(rows, f"{out}/txn_ledger", "run_id")
+    runs = _read(spark, f"{out}/runs")
+    rid = run_id if run_id is not None else (ledger_state(lake.t.txn_ledger, out).select(F.max("run_id")).first()[0] or 0) + 1
+    if run_id is None and runs is not None:
+        rid = max(rid, runs.select(F.max("run_id")).first()[0] + 1)
+    if after is None and runs is not None:
+        after = runs.where(F.col("run_id") < rid).select(F.max("checkpoint")).first()[0]
+    upto, stamped = lake.t.policy_changes.select(F.max("version"), F.max("captured_at").cast("string")).first()
+    ledger = materialize(ledger_state(lake.t.txn_ledger, out, rid))
+    new = sync_plans.recorded_work(lake, changes.range_read(lake.t.policy_changes, after, upto), ledger, rid, stamped)
+    aborts = materialize(validation.inflight_abort(ledger.unionByName(new.select(*ledger.columns))))
+    rows = materialize(sync_plans.validate(new, ledger, lake.rgrants, rid))
+    append_run(rows, f"{out}/txn_ledger", "run_id", rid)
     queued = rows.where(F.col("trans_status") == "Queued").withColumn("trans_status", F.lit("Pending"))
     write_messages(validation.export_messages(queued), f"{out}/work_items/run_id={rid}")
-    combined = lake.t.txn_ledger.unionByName(rows.select(*lake.t.txn_ledger.columns))
-    aborts = validation.inflight_abort(combined).withColumn("run_id", F.lit(rid).cast("bigint"))
-    append_run(aborts, f"{out}/status_updates", "run_id")
-    checkpoint = lake.t.policy_changes.select(F.max("version")).first()[0]
-    run = spark.createDataFrame([("policy_sync", rid, after, checkpoint)],
-                                "application string, run_id bigint, after bigint, checkpoint bigint")
-    append_run(run.withColumn("end_run", F.current_timestamp()), f"{out}/runs", "run_id")
-    return {"run_id": rid, "rows": rows.count(), "aborts": aborts.count()}
+    append_run(aborts, f"{out}/status_updates", "run_id", rid)
+    run = spark.createDataFrame([("policy_sync", after, upto)], "application string, after bigint, checkpoint bigint")
+    append_run(run.withColumn("end_run", F.current_timestamp()), f"{out}/runs", "run_id", rid)
+    return {"run_id": rid, "after": after, "rows": rows.count(), "aborts": aborts.count()}
 
 
 def run_apply(spark: SparkSession, folder: str, out: str) -> dict[str, int]:
@@ -95,11 +118,12 @@ def run_apply(spark: SparkSession, folder: str, out: str) -> dict[str, int]:
 
 def run_audit(spark: SparkSession, folder: str, out: str, at: str, lake_wide: bool = False) -> dict[str, int]:
     lake = Lake(spark, folder)
+    run = re.sub(r"\D", "", at)
     findings = audit.granted_path_audit(lake.effective, lake.t.lake_objects, lake.t.directory_entries)
-    append_run(stamp(findings, at), f"{out}/findings", "audit_day")
+    append_run(stamp(findings, at), f"{out}/findings", "audit_run", run)
     counts = {"findings": findings.count()}
     if lake_wide:
         wide = audit.lake_wide_audit(lake.rgrants, lake.t.lake_objects, lake.t.directory_entries)
-        append_run(stamp(wide, at), f"{out}/lake_findings", "audit_day")
+        append_run(stamp(wide, at), f"{out}/lake_findings", "audit_run", run)
         counts["lake_findings"] = spark.read.parquet(f"{out}/lake_findings").count()
     return counts

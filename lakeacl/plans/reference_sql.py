@@ -694,7 +694,7 @@ locs as (
   union all
   select q.repository_name, q.id, tb.location
   from req q join tabs tb using (db_name)
-  where not q.wildcard and q.mode = 'Exclusion' and not coalesce(list_contains(q.tl, tb.tbl_name), false)),
+  where not q.wildcard and q.mode = 'Exclusion' and q.tl is not null and not list_contains(q.tl, tb.tbl_name)),
 rw as (select location, regexp_replace(location, '/+$', '') as l
        from (select distinct location from locs where location is not null)),
 urls as (select location, """ + LAKE_URL_OF_L + r""" as url from rw),

@@ -196,6 +196,12 @@ def conflict_override(spark: SparkSession, folder: str) -> DataFrame:
     return validation.conflict_override(lake.t.txn_ledger, lake.rgrants)
 
 
+def surviving_grant_restore(spark: SparkSession, folder: str) -> DataFrame:
+    """Work that restores what policies still grant where validated recursive work would take it."""
+    lake = Lake(spark, folder)
+    return validation.overrides(validation.surviving_grants(lake.t.txn_ledger, lake.rgrants))
+
+
 def txn_recalculate(spark: SparkSession, folder: str) -> DataFrame:
     """Validated rows with conflicted principals removed from their entry text."""
     lake = Lake(spark, folder)
@@ -235,8 +241,10 @@ def validate(new_rows: DataFrame, ledger: DataFrame, rgrants: DataFrame, run_id:
 
     Duplicates are judged against the whole ledger's validated rows. Rows holding a
     conflicted principal lose it (or become 'Ignored'); one override per conflicted
-    principal carries the rule-of-maximum permission. Rows left 'Pending' are exported
-    and marked 'Queued'.
+    principal carries the rule-of-maximum permission, as does one for each place where
+    the run's recursive work would strip or overwrite access that policies still grant. Overrides
+    have greater ids than the work they correct, so they apply after it. Rows left 'Pending' are
+    exported and marked 'Queued'.
     """
     cols = workitems.LEDGER_COLUMNS
     combined = ledger.select(*cols).unionByName(new_rows.select(*cols))
@@ -252,10 +260,13 @@ def validate(new_rows: DataFrame, ledger: DataFrame, rgrants: DataFrame, run_id:
               .otherwise(F.col("trans_status")))
     rows = j.select(*[status.alias(c) if c == "trans_status" else
                       F.coalesce("r_acentry", "acentry").alias(c) if c == "acentry" else F.col(c) for c in cols])
-    ov = validation.overrides(conflicts).join(
-        conflicts.select("url", "principal_type", "oid", "min_policy_id"), ["url", "principal_type", "oid"])
+    places = ["url", "principal_type", "oid"]
+    restored = materialize(conflicts.select(*places, "rwx", "min_policy_id").unionByName(
+        validation.surviving_grants(fresh, rgrants)).dropDuplicates(places))
+    newest = new_rows.unionByName(ledger.select(*cols)).select(F.max("txn_id")).first()[0] or 0
+    ov = workitems.numbered(validation.overrides(restored).join(restored.select(*places, "min_policy_id"), places), places, newest)
     overrides = ov.select(
-        F.xxhash64(F.lit(run_id), F.lit("Global"), "url", "principal_type", "oid").alias("txn_id"),
+        "txn_id",
         F.col("min_policy_id").alias("policy_id"), "repository_name", F.col("url").alias("storage_url"),
         F.lit(None).cast("string").alias("adl_path"), "trans_type", "trans_action", "trans_mode", "acentry",
         F.lit(None).cast("timestamp").alias("date_entered"), "trans_status",
@@ -270,12 +281,20 @@ def validate(new_rows: DataFrame, ledger: DataFrame, rgrants: DataFrame, run_id:
                             .otherwise(F.col("trans_status")))
 
 
-def sync_run(lake: Lake, change_rows: DataFrame, ledger: DataFrame, run_id: int, entered_at: str) -> DataFrame:
-    """One sync run over a slice of the change feed, validated against ``ledger``."""
+def recorded_work(lake: Lake, change_rows: DataFrame, ledger: DataFrame, run_id: int, entered_at: str) -> DataFrame:
+    """The run's work items before validation, numbered on from the ledger's greatest id."""
     img = tx.Images(materialize(changes.net_images(changes.classify(change_rows))), _catalog(lake))
     rows = materialize(workitems.record(sync_requests(img), sync_items(img), lake.t.exclusion_rules,
                                         lake.t.directory_entries, lake.t.perm_rules, run_id, entered_at))
-    return validate(rows, ledger, lake.rgrants, run_id)
+    newest = ledger.select(F.max("txn_id")).first()[0] or 0
+    # Revokes come before grants, so a principal that one policy drops and another adds keeps access.
+    order = [F.desc("trans_mode"), "trans_type", "repository_name", "policy_id", "storage_url", "txn_id"]
+    return materialize(workitems.numbered(rows, order, newest))
+
+
+def sync_run(lake: Lake, change_rows: DataFrame, ledger: DataFrame, run_id: int, entered_at: str) -> DataFrame:
+    """One sync run over a slice of the change feed, validated against ``ledger``."""
+    return validate(recorded_work(lake, change_rows, ledger, run_id, entered_at), ledger, lake.rgrants, run_id)
 
 
 def policy_sync(spark: SparkSession, folder: str, after: int | None = None, upto: int | None = None,
@@ -294,29 +313,30 @@ def policy_sync(spark: SparkSession, folder: str, after: int | None = None, upto
     return sync_run(lake, change_rows, ledger, rid, stamp)
 
 
-def incremental_sync_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def incremental_sync_stream(spark: SparkSession, folder: str, max_files: int | None = None,
+                            state: str | None = None) -> DataFrame:
     """The sync run applied to each new slice of the change feed as it arrives.
 
     Every micro-batch is one run: its changes are turned into work items, validated
     against the ledger plus the work items of earlier micro-batches, and written to the
     run's folder. The stream checkpoint records which slices are done, so a restart
-    resumes after the last completed run and a replayed run overwrites its own folder.
+    resumes after the last completed run and a replayed run overwrites its own folder. To
+    resume, pass the same ``state`` folder again; without one the stream starts afresh.
     """
     from lakeacl.session import new_run_dir
     from lakeacl.streaming import events
 
-    state = new_run_dir(spark, "incremental_sync")
+    state = state or new_run_dir(spark, "incremental_sync")
     lake = Lake(spark, folder)
     base = lake.t.txn_ledger
     first_run = (base.select(F.max("run_id")).first()[0] or 0) + 1
     stream = events.table_stream(spark, events.table_glob(folder, "policy_changes"), "policy_changes", max_files)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        try:
+        ledger = base
+        if batch_id:
             done = spark.read.parquet(f"{state}/ledger").where(F.col("run_id") < first_run + batch_id)
             ledger = base.unionByName(done.select(*workitems.LEDGER_COLUMNS))
-        except Exception:
-            ledger = base
         stamp = batch.select(F.max("captured_at").cast("string")).first()[0]
         rows = sync_run(lake, batch, ledger, first_run + batch_id, stamp)
         rows.write.mode("overwrite").parquet(f"{state}/ledger/run={first_run + batch_id}")

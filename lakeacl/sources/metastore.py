@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Metastore tables, their id column and the columns copied, as (source, target) names.
 METASTORE_TABLES = {
     "hive_dbs": ("DBS", "DB_ID", [("DB_ID", "db_id"), ("NAME", "name"), ("DB_LOCATION_URI", "db_location_uri"),
-                                  ("OWNER_NAME", "owner_name"), ("DESC", "description")]),
+                                  ("OWNER_NAME", "owner_name")]),
     "hive_tbls": ("TBLS", "TBL_ID", [("TBL_ID", "tbl_id"), ("DB_ID", "db_id"), ("SD_ID", "sd_id"),
                                      ("TBL_NAME", "tbl_name"), ("TBL_TYPE", "tbl_type"), ("CREATE_TIME", "create_time")]),
     "hive_sds": ("SDS", "SD_ID", [("SD_ID", "sd_id"), ("LOCATION", "location"), ("INPUT_FORMAT", "input_format")]),

@@ -1,9 +1,8 @@
 """Table writers used by the jobs.
 
 State is plain Parquet. Tables a run rebuilds are replaced whole; logs a run adds to are
-partitioned by run (or version, or audit day) and written with dynamic partition
-overwrite, so a rerun of the same run replaces only its own partition and a replayed
-micro-batch is harmless.
+partitioned by run (or version, or audit time), so a rerun of the same run replaces only its
+own partition and a replayed micro-batch is harmless.
 """
 
 from __future__ import annotations
@@ -17,9 +16,12 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def append_run(df: DataFrame, path: str, column: str) -> None:
-    """Add one run's rows to a log table partitioned by ``column``; a rerun replaces them."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
+def append_run(df: DataFrame, path: str, column: str, value: int | str) -> None:
+    """Add the rows of run ``value`` to a log table partitioned by ``column``.
+
+    Only that run's partition is written, so a rerun replaces it, also when it has no rows.
+    """
+    df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
 
 
 def write_messages(messages: DataFrame, path: str) -> None:
@@ -28,6 +30,5 @@ def write_messages(messages: DataFrame, path: str) -> None:
 
 
 def stamp(df: DataFrame, at: str, column: str = "audit_timestamp") -> DataFrame:
-    """Adds a fixed timestamp (and its day, for partitioning) to every row."""
-    ts = F.to_timestamp(F.lit(at))
-    return df.withColumn(column, ts).withColumn("audit_day", F.to_date(ts))
+    """Adds a fixed timestamp to every row."""
+    return df.withColumn(column, F.to_timestamp(F.lit(at)))

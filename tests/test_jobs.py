@@ -12,7 +12,7 @@ def test_jobs_write_their_tables(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     out = tempfile.mkdtemp(prefix="jobs-")
     first = jobs.run_ingest(spark, folder, out)
-    assert first["version"] == 1
+    assert first["version"] == 1 and first["images"] == first["policies"] > 0
     assert spark.read.parquet(f"{out}/policies").count() == ingest.policy_ingest(spark, folder).count()
     assert spark.read.parquet(f"{out}/grant_snapshot").count() == ingest.grant_snapshot(spark, folder).count()
     second = jobs.run_ingest(spark, folder, out)
@@ -32,6 +32,7 @@ def test_jobs_write_their_tables(spark, data_root):
 
     got = jobs.run_audit(spark, folder, out, "2026-06-01 09:30:00", lake_wide=True)
     assert got["findings"] == lake.acl_audit(spark, folder).count()
-    jobs.run_audit(spark, folder, out, "2026-06-01 10:30:00")
-    assert spark.read.parquet(f"{out}/findings").count() == got["findings"]
+    for _ in range(2):
+        jobs.run_audit(spark, folder, out, "2026-06-01 10:30:00")
+    assert spark.read.parquet(f"{out}/findings").count() == 2 * got["findings"]
     assert sync.policy_sync(spark, folder, after=1000, run_id=500).count() == s1["rows"]
