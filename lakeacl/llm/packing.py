@@ -28,7 +28,9 @@ from lakeacl.session import materialize
 END = 1
 VOCABULARY = 65_536
 #: A worker forgets its words beyond this many, so its memory stays bounded.
-MAX_WORDS = 1_500_000
+MAX_WORDS = 1_200_000
+#: Documents tokenized at a time.
+TOGETHER = 1000
 #: A Latin word and the signs after it. Such a word is one piece for the tokenizer once it is in lower case.
 PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@[-`{-~]*)")
 #: Characters that stand for the bytes of a word in the vocabulary, where they aren't the bytes themselves.
@@ -84,7 +86,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         if "tokenizer" not in known:
             known |= {"tokenizer": Tokenizer.from_str(known["vocabulary"]), "words": {"": b""}}
         squeeze = zstandard.ZstdCompressor(level=1).compress
-        for batch in batches:
+        for batch in (b.slice(k, TOGETHER) for b in batches for k in range(0, len(b), TOGETHER)):
             words = pc.split_pattern(pc.replace_substring(batch.column("text"), "\n", " "), " ")
             coded = words.values.dictionary_encode()
             if len(known["words"]) > MAX_WORDS:
