@@ -27,10 +27,10 @@ from lakeacl.session import materialize
 
 END = 1
 VOCABULARY = 65_536
-#: A worker forgets its words beyond this many, so its memory stays bounded.
-MAX_WORDS = 1_200_000
+#: A worker remembers this many words, so its memory stays bounded.
+MAX_WORDS = 1_100_000
 #: Documents tokenized at a time.
-TOGETHER = 1000
+TOGETHER = 2500
 #: A Latin word and the signs after it. Such a word is one piece for the tokenizer once it is in lower case.
 PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@[-`{-~]*)")
 #: Characters that stand for the bytes of a word in the vocabulary, where they aren't the bytes themselves.
@@ -89,10 +89,10 @@ def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         for batch in (b.slice(k, TOGETHER) for b in batches for k in range(0, len(b), TOGETHER)):
             words = pc.split_pattern(pc.replace_substring(batch.column("text"), "\n", " "), " ")
             coded = words.values.dictionary_encode()
-            if len(known["words"]) > MAX_WORDS:
-                known["words"] = {"": b""}
             seen, tokenizer = known["words"], known["tokenizer"]
             each = pa.array([seen[w] if w in seen else word_ids(w, seen, tokenizer) for w in coded.dictionary.to_pylist()], pa.binary())
+            while len(seen) > MAX_WORDS:
+                seen.popitem()  # the newest, which are the rarest
             ids = pc.binary_join(pa.ListArray.from_arrays(words.offsets, each.take(coded.indices)), b"")
             ids = pc.binary_join_element_wise(ids, np.array([END], dtype="<u2").tobytes(), b"")
             yield pa.RecordBatch.from_arrays(
