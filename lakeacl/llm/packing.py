@@ -109,7 +109,7 @@ def document_frequencies(tokenized: DataFrame) -> np.ndarray:
         count = np.zeros(VOCABULARY, dtype=np.int64)
         for batch in batches:
             for ids in batch.column("ids").to_pylist():
-                count[np.unique(unpacked(ids))] += 1
+                count[unpacked(ids)] += 1  # adds one for each distinct id, however often it stands there
         found = np.flatnonzero(count)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(count[found])], names=["token", "n"])
 
