@@ -292,9 +292,14 @@ def recorded_work(lake: Lake, change_rows: DataFrame, ledger: DataFrame, run_id:
     return materialize(workitems.numbered(rows, order, newest))
 
 
-def sync_run(lake: Lake, change_rows: DataFrame, ledger: DataFrame, run_id: int, entered_at: str) -> DataFrame:
-    """One sync run over a slice of the change feed, validated against ``ledger``."""
-    return validate(recorded_work(lake, change_rows, ledger, run_id, entered_at), ledger, lake.rgrants, run_id)
+def sync_run(lake: Lake, change_rows: DataFrame, ledger: DataFrame, run_id: int, entered_at: str,
+             rgrants: DataFrame | None = None) -> DataFrame:
+    """One sync run over a slice of the change feed, validated against ``ledger``.
+
+    ``rgrants`` are the grants in force after the changes; by default those of the newest polls.
+    """
+    work = recorded_work(lake, change_rows, ledger, run_id, entered_at)
+    return validate(work, ledger, lake.rgrants if rgrants is None else rgrants, run_id)
 
 
 def policy_sync(spark: SparkSession, folder: str, after: int | None = None, upto: int | None = None,
