@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeacl.functions.text import path_list
-from lakeacl.functions.urls import DEFAULT_BASE_URL, rewrite_location
+from lakeacl.functions.urls import DEFAULT_BASE_URL, ancestors, rewrite_location
 from lakeacl.operators.catalog import KEY, table_scope
 from lakeacl.operators.changes import diff, image_items
 from lakeacl.session import materialize
@@ -162,6 +162,31 @@ def table_mode_flip(img: Images) -> DataFrame:
             .select(*KEY, "item", "url", "trans_mode", "trans_type"))
 
 
+def _relisted(net: DataFrame) -> DataFrame:
+    """Updated policies with another table list in the same ``mode``; ``moved`` if their databases changed too."""
+    return (_stable(net).where((mode_of("before_table_type") == mode_of("after_table_type"))
+                               & ~F.col("before_tables").eqNullSafe(F.col("after_tables")))
+            .withColumn("mode", mode_of("after_table_type"))
+            .withColumn("moved", ~F.array_sort(path_list("before_db_names")).eqNullSafe(
+                F.array_sort(path_list("after_db_names")))))
+
+
+def outlying_tables(img: Images) -> DataFrame:
+    """Type 18 removes for tables outside their database's folder when a table list becomes ``*``.
+
+    ``*`` stands for the database folders, so work on these does not reach a table stored
+    elsewhere, which would keep the access that the list gave it.
+    """
+    widened = _relisted(img.net).where(~F.col("moved") & F.trim("after_tables").startswith("*")).select(*KEY)
+    before = img.targets("before").join(widened, KEY, "left_semi").where("url is not null")
+    folders = img.cat.scope(image_scope_input(img.net.join(widened, KEY, "left_semi"), "after")
+                            .withColumn("table_type", F.lit("Inclusion"))).select(*KEY, F.col("url").alias("folder"))
+    inside = (before.withColumn("folder", F.explode(ancestors("url"))).join(folders, [*KEY, "folder"], "left_semi")
+              .select(*KEY, "url"))
+    return (before.join(inside, [*KEY, "url"], "left_anti").join(img.items("before").select(*KEY, "item"), KEY)
+            .select(*KEY, "item", "url", F.lit(18).alias("trans_type"), F.lit("remove").alias("trans_mode")).distinct())
+
+
 def table_list_change(img: Images) -> DataFrame:
     """Types 15-18 when the table list changed and the Inclusion/Exclusion mode did not.
 
@@ -174,11 +199,7 @@ def table_list_change(img: Images) -> DataFrame:
     the databases changed as well, unchanged names moved too: 18 removes what only the before
     image reaches and 17 grants what only the after image reaches.
     """
-    changed = (_stable(img.net).where((mode_of("before_table_type") == mode_of("after_table_type"))
-                                      & ~F.col("before_tables").eqNullSafe(F.col("after_tables")))
-               .withColumn("mode", mode_of("after_table_type"))
-               .withColumn("moved", ~F.array_sort(path_list("before_db_names")).eqNullSafe(
-                   F.array_sort(path_list("after_db_names")))))
+    changed = _relisted(img.net)
     moved, st = changed.where("moved"), changed.where("not moved")
     gone, new = (img.targets(a).join(moved.select(*KEY), KEY, "left_semi").join(img.targets(b), [*KEY, "url"], "left_anti")
                  .join(img.items(a).select(*KEY, "item"), KEY)

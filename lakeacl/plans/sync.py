@@ -223,7 +223,7 @@ def sync_requests(img: tx.Images) -> DataFrame:
     modifies the after image's. A flip of the enabled flag suppresses the finer types."""
     parts = [tx.new_policy(img), tx.deleted_policy(img), tx.status_change(img),
              tx.principal_change(img).drop("access"), tx.access_change(img).drop("users", "groups", "access"),
-             tx.path_change(img), tx.table_mode_flip(img), tx.table_list_change(img)]
+             tx.path_change(img), tx.table_mode_flip(img), tx.table_list_change(img), tx.outlying_tables(img)]
     reqs = [workitems.as_requests(p, "after") for p in parts]
     out = reqs[0]
     for r in reqs[1:]:
