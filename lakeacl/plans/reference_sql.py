@@ -112,7 +112,7 @@ with d as (
   select distinct on (seq, op) seq, op, version, repository_name, id, perm_map_list,
     coalesce(lower(trim(status)) in ('enabled', 'true'), false) as enabled,
     coalesce(resources, paths) as resource
-  from policy_changes where lower(trim(service_type)) = 'hive'),
+  from policy_changes where version > 1000 and lower(trim(service_type)) = 'hive'),
 f as (
   select d.*, case when op = 3 and perm_map_list is null
                    then (select any_value(d4.perm_map_list) from d d4 where d4.seq = d.seq and d4.op = 4)
@@ -658,7 +658,7 @@ TXN_NEW_POLICY_SQL = r"""
 with d as (
   select distinct on (seq, op) seq, op, version, repository_name, id, perm_map_list, db_names, tables, table_type,
     coalesce(lower(trim(status)) in ('enabled', 'true'), false) as enabled
-  from policy_changes where lower(trim(service_type)) = 'hive'),
+  from policy_changes where version > 1000 and lower(trim(service_type)) = 'hive'),
 r as (
   select *, row_number() over (partition by repository_name, id order by version, seq, op) as first_rank,
     row_number() over (partition by repository_name, id order by version desc, seq desc, op desc) as last_rank

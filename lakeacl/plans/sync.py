@@ -30,18 +30,21 @@ def change_classify(spark: SparkSession, folder: str) -> DataFrame:
         "seq", "op", "version", "repository_name", "id", "kind", "enabled", "resource")
 
 
-def _net(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize(changes.net_images(changes.classify(Tables(spark, folder).policy_changes)))
+def _net(spark: SparkSession, folder: str, after: int | None, upto: int | None) -> DataFrame:
+    in_range = changes.range_read(Tables(spark, folder).policy_changes, after, upto)
+    return materialize(changes.net_images(changes.classify(in_range)))
 
 
-def update_net_image(spark: SparkSession, folder: str) -> DataFrame:
-    """One net before and after image per policy over the change feed."""
-    return _net(spark, folder).select(*changes.NET_COLUMNS)
+def update_net_image(spark: SparkSession, folder: str, after: int | None = 1000,
+                     upto: int | None = None) -> DataFrame:
+    """One net before and after image per policy over the changes that ``change_range_read`` gives."""
+    return _net(spark, folder, after, upto).select(*changes.NET_COLUMNS)
 
 
-def policy_diff(spark: SparkSession, folder: str) -> DataFrame:
+def policy_diff(spark: SparkSession, folder: str, after: int | None = 1000,
+                upto: int | None = None) -> DataFrame:
     """Principals and accesses added or removed per item of updated policies."""
-    return changes.diff(_net(spark, folder))
+    return changes.diff(_net(spark, folder, after, upto))
 
 
 def resource_list_explode(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,48 +90,56 @@ def _catalog(lake: Lake) -> tx.Catalog:
     return tx.Catalog(lake.t.hive_dbs, lake.t.hive_tbls, lake.t.hive_sds, lake.base_url)
 
 
-def _images(spark: SparkSession, folder: str) -> tx.Images:
-    return tx.Images(_net(spark, folder), _catalog(Lake(spark, folder)))
+def _images(spark: SparkSession, folder: str, after: int | None, upto: int | None) -> tx.Images:
+    return tx.Images(_net(spark, folder, after, upto), _catalog(Lake(spark, folder)))
 
 
-def txn_new_policy(spark: SparkSession, folder: str) -> DataFrame:
+def txn_new_policy(spark: SparkSession, folder: str, after: int | None = 1000,
+                   upto: int | None = None) -> DataFrame:
     """Type 1: grant work for newly inserted enabled policies."""
-    return tx.new_policy(_images(spark, folder)).select(*TXN_COLUMNS)
+    return tx.new_policy(_images(spark, folder, after, upto)).select(*TXN_COLUMNS)
 
 
-def txn_deleted_policy(spark: SparkSession, folder: str) -> DataFrame:
+def txn_deleted_policy(spark: SparkSession, folder: str, after: int | None = 1000,
+                       upto: int | None = None) -> DataFrame:
     """Type 2: revoke work for deleted policies that were enabled."""
-    return tx.deleted_policy(_images(spark, folder)).select(*TXN_COLUMNS)
+    return tx.deleted_policy(_images(spark, folder, after, upto)).select(*TXN_COLUMNS)
 
 
-def txn_status_change(spark: SparkSession, folder: str) -> DataFrame:
+def txn_status_change(spark: SparkSession, folder: str, after: int | None = 1000,
+                      upto: int | None = None) -> DataFrame:
     """Types 3 and 4: grant on enable, revoke on disable."""
-    return tx.status_change(_images(spark, folder)).select(*TXN_COLUMNS)
+    return tx.status_change(_images(spark, folder, after, upto)).select(*TXN_COLUMNS)
 
 
-def txn_principal_change(spark: SparkSession, folder: str) -> DataFrame:
+def txn_principal_change(spark: SparkSession, folder: str, after: int | None = 1000,
+                         upto: int | None = None) -> DataFrame:
     """Types 5 and 6: revoke dropped principals, grant added ones."""
-    return tx.principal_change(_images(spark, folder))
+    return tx.principal_change(_images(spark, folder, after, upto))
 
 
-def txn_access_change(spark: SparkSession, folder: str) -> DataFrame:
+def txn_access_change(spark: SparkSession, folder: str, after: int | None = 1000,
+                      upto: int | None = None) -> DataFrame:
     """Types 7 and 8: re-grant the whole new permission when accesses change."""
-    return tx.access_change(_images(spark, folder))
+    return tx.access_change(_images(spark, folder, after, upto))
 
 
-def txn_path_change(spark: SparkSession, folder: str) -> DataFrame:
+def txn_path_change(spark: SparkSession, folder: str, after: int | None = 1000,
+                    upto: int | None = None) -> DataFrame:
     """Types 9 and 10: revoke on paths no longer covered, grant on new ones."""
-    return tx.path_change(_images(spark, folder))
+    return tx.path_change(_images(spark, folder, after, upto))
 
 
-def txn_table_mode_flip(spark: SparkSession, folder: str) -> DataFrame:
+def txn_table_mode_flip(spark: SparkSession, folder: str, after: int | None = 1000,
+                        upto: int | None = None) -> DataFrame:
     """Type 14: Inclusion and Exclusion swapped."""
-    return tx.table_mode_flip(_images(spark, folder))
+    return tx.table_mode_flip(_images(spark, folder, after, upto))
 
 
-def txn_table_list_change(spark: SparkSession, folder: str) -> DataFrame:
+def txn_table_list_change(spark: SparkSession, folder: str, after: int | None = 1000,
+                          upto: int | None = None) -> DataFrame:
     """Types 15-18: the table list changed within one mode."""
-    return tx.table_list_change(_images(spark, folder))
+    return tx.table_list_change(_images(spark, folder, after, upto))
 
 
 def txn_database_listing(spark: SparkSession, folder: str, allow_database_ls: bool = False) -> DataFrame:

@@ -6,6 +6,7 @@ import json
 
 import pytest
 
+from lakeacl.plans import sync
 from lakeacl.plans.convergence import acl_convergence_check
 from lakeacl.sources.tables import SCHEMAS
 
@@ -61,3 +62,13 @@ def test_changes_leave_what_the_new_policies_grant(spark, folder):
     expected |= {("b.db", "o5"): ("---", "r--"), ("b.db/t1", "o5"): ("r--", "r--"), ("b.db/t3", "o5"): ("---", "r--"),
                  ("elsewhere/far", "o5"): ("r--", "---")}  # a table list widened to the whole database
     assert got == expected
+
+
+def test_queries_take_the_changes_after_the_checkpoint(spark, folder):
+    kinds = {r.id: r.kind for r in sync.update_net_image(spark, folder).collect()}
+    assert kinds == {2: "delete", 3: "update", 4: "update", 5: "update"}
+    assert {r.id for r in sync.policy_diff(spark, folder).collect()} == {3}
+    assert [(r.id, r.url) for r in sync.txn_deleted_policy(spark, folder).collect()] == [(2, f"{LAKE}/a.db")]
+    assert {r.id for r in sync.txn_table_list_change(spark, folder).collect()} == {4, 5}
+    assert {r.kind for r in sync.update_net_image(spark, folder, after=None).collect()} == {"insert", "none"}
+    assert sync.update_net_image(spark, folder, upto=1000).isEmpty()
