@@ -251,23 +251,29 @@ def database_listing(new_grants: DataFrame, new_scope: DataFrame, old_grants: Da
                      dbs: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """Types 19 and 20: list access to the database folder for principals with table grants only.
 
-    A (database folder, principal) with table-level grants in the new snapshot but not
-    the old one gets ``r-x`` (19); one that lost its last table-level grant gets ``---``
-    (20). Both are non-recursive modifies of the folder alone.
+    A principal lists a database's folder if it has a table-level grant in that database and
+    no database-level grant at the folder or above it, which would include listing. One that
+    lists a folder in the new snapshot but not in the old one gets ``r-x`` (19). One that no
+    longer does gets ``---`` (20), unless a new database-level grant covers the folder. Both are
+    non-recursive modifies of the folder alone.
     """
     folders = dbs.select(F.lower("name").alias("db_name"),
-                         rewrite_location("db_location_uri", base_url).alias("db_url"))
+                         rewrite_location("db_location_uri", base_url).alias("folder")).where("folder is not null")
+    k = ["url", "principal_type", "principal"]
+
+    def uncovered(rows, wide):
+        above = rows.withColumn("above", F.explode(ancestors("url")))
+        return rows.join(above.join(wide, ["above", *k[1:]], "left_semi").select(*k), k, "left_anti")
 
     def listing(g, s):
-        t = s.where(F.col("level") == "table").select(*KEY, "url", "db_name")
-        return (g.join(t, [*KEY, "url"]).join(folders, "db_name")
-                .select(F.col("db_url").alias("url"), "principal_type", "principal")
-                .where(F.col("url").isNotNull()).distinct())
+        held = g.join(s.select(*KEY, "url", "db_name", "level"), [*KEY, "url"])
+        wide = held.where("level = 'database'").select(F.col("url").alias("above"), *k[1:]).distinct()
+        tables = held.where("level = 'table'").join(folders, "db_name").select(F.col("folder").alias("url"), *k[1:]).distinct()
+        return materialize(uncovered(tables, wide)), wide
 
-    new, old = listing(new_grants, new_scope), listing(old_grants, old_scope)
-    k = ["url", "principal_type", "principal"]
+    (new, wide), (old, _) = listing(new_grants, new_scope), listing(old_grants, old_scope)
     gained = new.join(old, k, "left_anti").select(*k, F.lit(19).alias("trans_type"), F.lit("r-x").alias("rwx"))
-    lost = old.join(new, k, "left_anti").select(*k, F.lit(20).alias("trans_type"), F.lit("---").alias("rwx"))
+    lost = uncovered(old.join(new, k, "left_anti"), wide).select(*k, F.lit(20).alias("trans_type"), F.lit("---").alias("rwx"))
     return (gained.unionByName(lost)
             .select(*k, "trans_type", "rwx", F.lit("modify").alias("trans_mode"), F.lit(SINGLE).alias("trans_action")))
 

@@ -142,10 +142,11 @@ def txn_table_list_change(spark: SparkSession, folder: str, after: int | None =
     return tx.table_list_change(_images(spark, folder, after, upto))
 
 
-def txn_database_listing(spark: SparkSession, folder: str, allow_database_ls: bool = False) -> DataFrame:
+def txn_database_listing(spark: SparkSession, folder: str, allow_database_ls: bool = True) -> DataFrame:
     """Types 19 and 20: database-folder listing for principals with table grants only.
 
-    Off by default, as listing access is an opt-in setting; then the job yields no rows.
+    Without ``allow_database_ls`` listing access is not managed and there are no rows. A sync
+    run leaves this work out.
     """
     lake = Lake(spark, folder)
     out = tx.database_listing(lake.grants(1), lake.scope(1), lake.grants(2), lake.scope(2), lake.t.hive_dbs,
