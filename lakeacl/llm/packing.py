@@ -1,6 +1,7 @@
 """Packs tokenized documents into training sequences next to lexically similar ones.
 
-Documents are dealt to shards of bounded size. Each shard holds a BM25 inverted index over
+Documents are dealt to shards of bounded size by the weightiest words that they share with
+others, so similar ones meet in one shard however large the corpus is. Each shard holds a BM25 inverted index over
 token ids, with document frequencies from the whole corpus. A seed document asks the index
 for unused neighbours, which fill its window greedily; the last one is cut where the window
 ends and its rest stays in the pool.
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lakeacl.llm.rows import keyed, public_id
+from lakeacl.llm.rows import hash_sample, keyed, public_id
 from lakeacl.session import materialize
 
 END = 1
@@ -119,26 +120,83 @@ def document_frequencies(tokenized: DataFrame) -> np.ndarray:
     return out
 
 
+def bm25(idf: np.ndarray, tf: np.ndarray, length, mean_length: float, k1: float = 1.2, b: float = 0.75) -> np.ndarray:
+    return idf * tf * (k1 + 1) / (tf + k1 * (1 - b + b * length / mean_length))
+
+
+def content_keys(tokenized: DataFrame, idf: np.ndarray, common: np.ndarray, mean_length: float,
+                 cuts: np.ndarray | None = None) -> DataFrame:
+    """``tokenized`` with ``shard``, the range between ``cuts`` that holds a document's key; without cuts, ``key`` and ``tokens``.
+
+    A key is made of the three weightiest tokens that are ``common`` enough to bring documents
+    together, then 16 bits of the row's number. Keys in order thus keep similar documents
+    together, and a cut through a frequent token parts them by the next one. The number parts
+    documents that are all alike.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = np.zeros(len(batch), dtype=np.int64)
+            for k, (ids, row) in enumerate(zip(batch.column("ids").to_pylist(), batch.column("row").to_pylist(), strict=True)):
+                ids = unpacked(ids)
+                terms, tf = np.unique(ids, return_counts=True)
+                weight = bm25(idf[terms], tf, len(ids), mean_length) * common[terms]
+                best = [*terms[np.argsort(-weight, kind="stable")[:3]].tolist(), 0, 0][:3]
+                spread = row * 0x9E3779B97F4A7C15 >> 48 & 0xFFFF
+                keys[k] = (best[0] << 48 | best[1] << 32 | best[2] << 16 | spread) - (1 << 63)
+            if cuts is None:
+                yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column("tokens")], names=["key", "tokens"])
+            else:
+                yield batch.append_column("shard", pa.array(np.searchsorted(cuts, keys, side="right")))
+
+    if cuts is None:
+        return tokenized.select("ids", "row", "tokens").mapInArrow(run, "key long, tokens long")
+    return tokenized.mapInArrow(run, "id long, copy long, ids binary, tokens long, row long, shard long")
+
+
+def shard_cuts(keys: DataFrame, shards: int, sample: int = 1_000_000) -> np.ndarray:
+    """Keys that part the documents into ``shards`` ranges of about as many tokens, from a bounded sample of them."""
+    rows = hash_sample(keys, "key", sample).toArrow().sort_by("key")
+    reached = np.cumsum(rows.column("tokens").to_numpy())
+    places = np.searchsorted(reached, reached[-1] * np.arange(1, shards) / shards)
+    return rows.column("key").to_numpy()[places]
+
+
 class Index:
-    """BM25 inverted index of one shard."""
+    """BM25 inverted index of one shard.
+
+    Tokens in more than a quarter of its documents have a row of weights for all documents
+    instead of a list, which is quicker to add up.
+    """
 
-    def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean_length: float, k1: float = 1.2, b: float = 0.75):
+    def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean_length: float):
         terms, counts = zip(*(np.unique(ids, return_counts=True) for ids in docs), strict=True)
         sizes = np.array([len(t) for t in terms])
         doc, term, tf = np.repeat(np.arange(len(docs)), sizes), np.concatenate(terms), np.concatenate(counts)
         length = np.array([len(ids) for ids in docs])[doc]
-        weight = idf[term] * tf * (k1 + 1) / (tf + k1 * (1 - b + b * length / mean_length))
-        self.size, self.terms, self.own = len(docs), terms, np.split(weight, np.cumsum(sizes)[:-1])
+        weight = bm25(idf[term], tf, length, mean_length)
+        self.size, self.terms = len(docs), terms
         order = np.argsort(term, kind="stable")
         self.docs, self.weights = doc[order], weight[order]
         self.first = np.searchsorted(term[order], np.arange(len(idf) + 1))
-
-    def neighbours(self, seed: int, unused: np.ndarray, query_terms: int = 16) -> np.ndarray:
-        """Unused documents by falling score for the seed's weightiest terms; ties go to the earlier document."""
-        best = np.argsort(-self.own[seed], kind="stable")[:query_terms]
-        lists = [slice(self.first[t], self.first[t + 1]) for t in self.terms[seed][best]]
-        score = np.bincount(np.concatenate([self.docs[x] for x in lists]),
-                            np.concatenate([self.weights[x] for x in lists]), self.size) * unused
+        frequent = np.flatnonzero(np.diff(self.first) > len(docs) / 4)
+        self.row = np.full(len(idf), -1)
+        self.row[frequent] = np.arange(len(frequent))
+        self.rows = np.zeros((len(frequent), len(docs)), dtype=np.float32)
+        for k, t in enumerate(frequent):
+            listed = slice(self.first[t], self.first[t + 1])
+            self.rows[k, self.docs[listed]] = self.weights[listed]
+
+    def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
+        """Unused documents by falling score for all terms of the seed; ties go to the earlier document."""
+        terms = self.terms[seed]
+        row = self.row[terms]
+        score = self.rows[row[row >= 0]].sum(axis=0, dtype=np.float32).astype(float)
+        lists = [slice(a, b) for a, b in zip(self.first[terms[row < 0]], self.first[terms[row < 0] + 1], strict=True)]
+        if lists:
+            score += np.bincount(np.concatenate([self.docs[x] for x in lists]),
+                                 np.concatenate([self.weights[x] for x in lists]), self.size)
+        score *= unused
         found = np.flatnonzero(score)
         return found[np.argsort(-score[found], kind="stable")]
 
@@ -188,7 +246,9 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, window: int = 2048,
     Repeated rows are packed as separate documents. ``tokenizer_file`` defaults to
     word_bpe_49k.json in the folder that TOKENIZER_DIR names.
     """
-    tokenized = materialize(tokenize(docs, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    tokenized = tokenize(docs, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Written with the table, a row's number stays the same when a later task is repeated.
+    tokenized = materialize(tokenized.withColumn("row", F.monotonically_increasing_id()))
     count, total = tokenized.agg(F.count("*"), F.coalesce(F.sum("tokens"), F.lit(0))).first()
     frequencies = document_frequencies(tokenized)
     idf = np.log1p((count - frequencies + 0.5) / (frequencies + 0.5))
@@ -205,6 +265,12 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, window: int = 2048,
             "ids": pa.array([ids[d][s:s + n].astype("<u4").tobytes() for d, s, n, _, _ in pieces], pa.binary()),
             "doc_tokens": table.column("tokens").take(pa.array(doc)), "sequence_id": (shard << 32) + sequence, "offset": offset})
 
-    shard = F.pmod(F.xxhash64("id", "copy"), F.lit(shards)).alias("shard")
-    packed = tokenized.select("*", shard).groupBy("shard").applyInArrow(run, PIECES)
+    if shards == 1:
+        dealt = tokenized.withColumn("shard", F.lit(0).cast("long"))
+    else:
+        # Rarer tokens would make groups much smaller than a shard.
+        common = frequencies >= max(2, count / shards / 8)
+        cuts = shard_cuts(content_keys(tokenized, idf, common, mean_length), shards)
+        dealt = content_keys(tokenized, idf, common, mean_length, cuts)
+    packed = dealt.groupBy("shard").applyInArrow(run, PIECES)
     return packed.select(public_id().alias("doc_id"), *[c for c in packed.columns if c != "id"])

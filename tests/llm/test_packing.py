@@ -43,3 +43,23 @@ def test_neighbours_share_words_and_odd_tables(spark):
     assert sum(p.length for p in got) == 41 * got[0].doc_tokens
     assert sum(len(kinds) > 1 for kinds in mixed.values()) <= 2
     assert pack(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_similar_documents_meet_across_shards(spark):
+    rng = random.Random(4)
+    words = "apple engine river music doctor castle winter planet bread tiger window silver garden soldier market".split()
+    docs = [(k, " ".join([words[k % 15]] * 12 + rng.choices(["the", "of", "and"], k=3))) for k in range(600)]
+    got = pack(spark.createDataFrame(docs, "doc_id long, text string"), window=64, shard_tokens=800).collect()
+    topics = defaultdict(set)
+    for p in got:
+        topics[p.sequence_id].add(p.doc_id % 15)
+    assert len({s >> 32 for s in topics}) > 8
+    assert sum(len(t) == 1 for t in topics.values()) >= 0.7 * len(topics)
+
+
+def test_equal_rows_are_dealt_to_several_shards(spark):
+    got = pack(spark.createDataFrame([(None, "the same text")] * 400, "doc_id long, text string"), window=64, shard_tokens=200).collect()
+    tokens = defaultdict(int)
+    for p in got:
+        tokens[p.sequence_id >> 32] += p.length
+    assert sum(tokens.values()) == 400 * got[0].doc_tokens and max(tokens.values()) <= 400
