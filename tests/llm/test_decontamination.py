@@ -20,3 +20,14 @@ def test_finds_copies_and_changed_values(spark):
     assert clean.columns == docs.columns and sorted(r.doc_id for r in clean.collect()) == [4, 5, 6, 7]
     assert decontamination.report(docs.limit(0), items).count() == 0
     assert decontamination.remove_contaminated(docs, items.limit(0)).count() == 10
+
+
+def test_finds_items_of_names_and_numbers(spark):
+    items = {1: "Which author wrote Emma? A. Jane Austen B. Charles Dickens C. Mark Twain D. Leo Tolstoy", 2: "What is 3 + 4?",
+             3: "12 + 30 + 7 + 15 + 8 = 72", 4: "Jane Austen, Charles Dickens, Mark Twain, Leo Tolstoy"}
+    docs = [(k, f"Some text before. {text} And after.") for k, text in items.items()]
+    docs += [(10 + k, text.upper()) for k, text in items.items()] + [(20, "What is 5 + 6? 12 + 31 + 9 + 15 + 2 = 69, says Jane Austen.")]
+    got = decontamination.report(spark.createDataFrame(docs, "doc_id long, text string"),
+                                 spark.createDataFrame([*items.items()], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(k + n, k) for k in items for n in (0, 10)}
+    assert not any(r.changed for r in got)
