@@ -3,7 +3,8 @@
 Numbers, names and units become typed placeholders, so a question with other values in it
 has the same template. Documents and benchmark items meet on hashed windows of five template
 words. Where most windows of an item turn up in a document, the values in the placeholders
-are compared: a re-parameterised copy replaces each value by one other value throughout.
+are compared: a re-parameterised copy replaces each name by one other name throughout. Each
+number and unit is a parameter of its own, so equal ones may become different and the reverse.
 """
 
 from __future__ import annotations
@@ -111,11 +112,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -> D
              .withColumn("here", F.expr(f"slice(tokens, pos + 1, {WINDOW})")).drop("tokens")
              .join(index, "window").join(likely, ["id", "copy", "item", "lowered"], "left_semi"))
     slots = F.expr("""filter(zip_with(arrays_zip(values, kinds), here, (v, h) ->
-        CASE WHEN v.kinds IN (1L, 2L, 3L) THEN struct(v.values AS was, h AS now) END), s -> s IS NOT NULL)""")
+        CASE WHEN v.kinds IN (1L, 2L, 3L) THEN struct(v.values AS was, h AS now, v.kinds = 2L AS name) END), s -> s IS NOT NULL)""")
     aligned = (found.withColumn("slots", slots).groupBy("id", "copy", "item", "lowered", (F.col("pos") - F.col("place")).alias("shift"))
                .agg(F.collect_set("place").alias("places"), F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots"),
                     F.first("total").alias("total"))
-               .where("size(slots) = size(array_distinct(slots.was)) AND size(slots) = size(array_distinct(slots.now))"))
+               .withColumn("names", F.expr("filter(slots, s -> s.name)"))
+               .where("size(names) = size(array_distinct(names.was)) AND size(names) = size(array_distinct(names.now))"))
     found = (aligned.groupBy("id", "copy", "item", "lowered")
              .agg((F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.first("total")).alias("coverage"),
                   F.max(F.expr("exists(slots, s -> s.was <> s.now)")).alias("changed"))

@@ -31,3 +31,12 @@ def test_finds_items_of_names_and_numbers(spark):
                                  spark.createDataFrame([*items.items()], "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id) for r in got} == {(k + n, k) for k in items for n in (0, 10)}
     assert not any(r.changed for r in got)
+
+
+def test_numbers_change_independently(spark):
+    item = "Anna buys 2 pens in 2 hours and then 12 books for 30 coins. How many things does Anna own now?"
+    docs = [(1, item.replace("2 pens", "3 pens").replace("2 hours", "5 hours")), (2, item.replace("12", "7").replace("30", "7")),
+            (3, item.replace("does Anna", "does Clara"))]
+    got = decontamination.report(spark.createDataFrame(docs, "doc_id long, text string"),
+                                 spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.changed) for r in got} == {(1, True), (2, True)}
