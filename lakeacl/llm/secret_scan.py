@@ -1,8 +1,9 @@
 """Secret scan: fixed credential patterns, and a character Markov test for random strings.
 
 Two first-order Markov models over the characters of credentials are trained from labelled
-strings, one on random strings and one on ordinary identifiers. A run of such characters is
-reported when the log-likelihood ratio of the two models favours "random" clearly enough.
+strings, one on random strings and one on ordinary identifiers. A stretch of such characters is
+reported when the log-likelihood ratio of the two models favours "random" clearly enough, also
+where ordinary text such as a path is joined to it.
 """
 
 from __future__ import annotations
@@ -34,6 +35,10 @@ CODES[np.frombuffer(ALPHABET.encode(), dtype=np.uint8)] = np.arange(1, len(ALPHA
 SIZE = len(ALPHABET) + 1
 #: Weight of the single characters' shares in a row of pair counts.
 PRIOR_PAIRS = 20
+#: Shortest stretch that is scored.
+LEAST = 16
+#: Signs that join words and paths; a stretch found within a run grows to the nearest ones.
+JOINTS = re.compile("[/_=-]")
 RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 WORD = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{8,}")
 
@@ -42,15 +47,18 @@ WORD = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{8,}")
 class RandomStringModel:
     """``ratio[a, b]``: log-likelihood ratio of character b after a, "random" against "ordinary".
 
-    ``threshold`` is the mean ratio per character from which a run counts as random.
+    ``threshold`` is the mean ratio per character from which a stretch counts as random.
     """
 
     ratio: np.ndarray
     threshold: float = 0.5
 
-    def score(self, text: str) -> float:
+    def ratios(self, text: str) -> np.ndarray:
         codes = np.concatenate(([0], CODES[np.frombuffer(text.encode(), dtype=np.uint8)]))
-        return float(self.ratio[codes[:-1], codes[1:]].mean())
+        return self.ratio[codes[:-1], codes[1:]]
+
+    def score(self, text: str) -> float:
+        return float(self.ratios(text).mean())
 
 
 def pair_counts(samples: DataFrame) -> DataFrame:
@@ -101,11 +109,39 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def random_stretches(text: str, start: int, end: int, model: RandomStringModel) -> Iterator[tuple[int, int]]:
+    """Random strings in ``text[start:end]``, which holds credential characters only."""
+    parts = [(start, end)]
+    while parts:
+        start, end = parts.pop()
+        if end - start < LEAST:
+            continue
+        excess = model.ratios(text[start:end]) - model.threshold
+        if excess.sum() >= 0:
+            yield start, end
+            continue
+        reached = np.concatenate(([0], np.cumsum(excess)))
+        gain = reached[LEAST:] - np.minimum.accumulate(reached[:-LEAST])
+        last = int(gain.argmax())
+        if gain[last] < 0:
+            continue
+        first, last = start + int(reached[:last + 1].argmin()), start + last + LEAST
+        first = max((m.end() for m in JOINTS.finditer(text, start, first)), default=start)
+        joint = JOINTS.search(text, last, end)
+        last = joint.start() if joint else end
+        yield first, last
+        parts += [(start, first), (last, end)]
+
+
 def random_spans(text: str, base: list[tuple[int, int, int]], model: RandomStringModel) -> list[tuple[int, int, int]]:
-    """Runs outside the fixed patterns that the models take for random strings."""
-    return [(run.start(), 3, run.end()) for run in RUN.finditer(text)
-            if not any(start < run.end() and run.start() < end for start, _, end in base)
-            and model.score(run[0]) >= model.threshold]
+    """What the models take for random strings, outside the fixed patterns."""
+    found = []
+    for run in RUN.finditer(text):
+        start = run.start()
+        for first, _, last in [*(b for b in base if b[0] < run.end() and start < b[2]), (run.end(), 0, run.end())]:
+            found += [(a, 3, b) for a, b in random_stretches(text, start, first, model)]
+            start = max(start, last)
+    return found
 
 
 def listed(spans: list[tuple[int, int, int]]) -> str:

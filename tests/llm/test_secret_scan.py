@@ -33,3 +33,17 @@ def test_fixed_patterns(spark):
     found = [(s.split(":")[0], text[int(s.split(":")[1]):int(s.split(":")[2])]) for s in row.base.split(",")]
     assert found == [("assign", 'API_KEY = "abc.def='), ("assign", "Secret:longer1"), ("access", "AKIA" + "X" * 16), ("hex", "0f" * 12)]
     assert secret_scan.scan(spark.createDataFrame([], "doc_id long, text string"), model).count() == 0
+
+
+def test_random_strings_joined_to_other_text(spark):
+    rng = random.Random(5)
+    model = secret_scan.train(spark.createDataFrame(strings(rng, 300), "text string, random boolean"))
+    keys = [text for text, label in strings(rng, 100) if label]
+    path, found = "get/user/name/index/value/list/parse/file/path/count/", 0
+    for key in keys:
+        text = f"{path}{key}/user_name_index_value_list"
+        found += any(a <= len(path) and b >= len(path) + len(key) for a, _, b in secret_scan.random_spans(text, [], model))
+    assert found >= 0.95 * len(keys)
+    assert secret_scan.random_spans(path * 3, [], model) == []
+    text = "0f" * 12 + "/" + keys[0]  # a second made-up secret in the run of a fixed pattern
+    assert [text[a:b].strip("/") for a, _, b in secret_scan.random_spans(text, secret_scan.base_spans(text), model)] == [keys[0]]
