@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeacl.llm import (decontamination, hamming_search, line_dedup, packing, repeats, secret_scan, simhash, toxicity,
-                         warc_archive)
+from lakeacl.llm import (decontamination, hamming_search, language_id, lexical_search, line_dedup, packing, phrases, repeats,
+                         secret_scan, simhash, toxicity, warc_archive)
 from lakeacl.session import new_run_dir
 
-#: Documents in this fold are never used to learn toxicity; the score is judged on them.
+#: Labels of documents in this fold are never learned; predictions are judged on them.
 HELD_OUT = "crc32(cast(doc_id as string)) % 4 = 2"
 
 
@@ -76,3 +76,20 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth vector."""
     return hamming_search.nearest(table(spark, folder, "embeddings"), every=100, k=10)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, word by word."""
+    return lexical_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=20)
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, and whether its own label was held out from learning."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    found = language_id.identify(docs.select("doc_id", "text"), language_id.train(docs.where(f"not ({HELD_OUT})")))
+    return found.select("doc_id", F.expr(HELD_OUT).alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
