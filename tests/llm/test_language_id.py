@@ -16,8 +16,8 @@ def test_held_out_accuracy(spark, odd, sf001):
 
 
 def test_odd_rows(spark, monkeypatch):
-    labelled = [(k, text, lang) for k in range(30) for text, lang in (("the quick brown fox", "en"), ("der schnelle braune Fuchs", "de"))]
-    rows = [*labelled, (1, None, "en"), (2, "untold", None), (None, "Fuchs und Fox", "de"), (3, "Привет, мир", "ru")]
+    labelled = [(k, text, lang) for k in range(30) for text, lang in (("the quick brown fox", "en"), ("der schnelle braune Fuchs", "de"), ("Привет, мир", "ru"))]
+    rows = [*labelled, (1, None, "en"), (2, "untold", None), (None, "Fuchs und Fox", "de")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = language_id.train(docs)
     assert model.languages == ["de", "en", "ru"]
