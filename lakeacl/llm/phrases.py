@@ -99,22 +99,23 @@ def count_phrases(docs: DataFrame, candidates: KeySet, longest: int) -> DataFram
     """``lang``, ``phrase``, ``words`` and ``count`` of every candidate; ``words`` 0 counts all words of a language."""
     known = docs.sparkSession.sparkContext.broadcast(candidates)
 
+    def batch(n: int, languages: list[str], texts: list[bytes], count: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(languages, pa.string()), pa.array(texts, pa.binary()).cast(pa.string()),
+                                           pa.repeat(pa.scalar(n, pa.int32()), len(count)), pa.array(count, pa.int64())],
+                                          names=["lang", "phrase", "words", "count"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in portions(batches, "text"):
+        # Phrases leave as text, so less of the corpus is held at a time than while mining.
+        for part in portions(batches, "text", 2 << 20):
             words, languages = find_words(part.column("text"), FOLD), part.column("lang").to_pylist()
             used, total = np.unique(words.row, return_counts=True)
-            out = [[languages[k] for k in used], [b""] * len(used), [0] * len(used), total.tolist()]
+            yield batch(0, [languages[k] for k in used], [b""] * len(used), total)
             for n, keys in enumerate(phrase_keys(words, languages, longest), 1):
                 at = np.flatnonzero((keys != 0) & known.value.holds(keys))
                 _, first, count = np.unique(keys[at], return_index=True, return_counts=True)
                 at = at[first]
-                out[0] += [languages[k] for k in words.row[at].tolist()]
-                out[1] += [b" ".join(words.folded[a:b].split()) for a, b in zip(words.start[at].tolist(), words.end[at + n - 1].tolist(), strict=True)]
-                out[2] += [n] * len(at)
-                out[3] += count.tolist()
-            yield pa.RecordBatch.from_arrays([pa.array(out[0], pa.string()), pa.array(out[1], pa.binary()).cast(pa.string()),
-                                              pa.array(out[2], pa.int32()), pa.array(out[3], pa.int64())],
-                                             names=["lang", "phrase", "words", "count"])
+                places = zip(words.start[at].tolist(), words.end[at + n - 1].tolist(), strict=True)
+                yield batch(n, [languages[k] for k in words.row[at]], [b" ".join(words.folded[a:b].split()) for a, b in places], count)
 
     rows = docs.mapInArrow(run, "lang string, phrase string, words int, count long")
     return rows.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
