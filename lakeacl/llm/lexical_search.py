@@ -176,11 +176,16 @@ def scored(docs: DataFrame, chosen: DataFrame, queries: Queries, corpus: Corpus,
     """The best ``k`` of the ``chosen`` documents for each query, by exact score above 0."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Columns query, id, copy and score; a task keeps only the best rows of each query.
+        best = np.zeros((0, 4), dtype=np.int64)
         for batch in batches:
-            out = [(query, id_, copy, score) for id_, copy, text, wanted in zip(*(batch.column(c).to_pylist() for c in ("id", "copy", "text", "queries")), strict=True)
-                   for query, score in zip(wanted, queries.score(corpus, text, wanted), strict=True) if score > 0]
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*out, strict=True)] if out else [pa.array([], pa.int64())] * 4,
-                                             names=["query", "id", "copy", "score"])
+            found = [(query, id_, copy, score) for id_, copy, text, wanted in zip(*(batch.column(c).to_pylist() for c in ("id", "copy", "text", "queries")), strict=True)
+                     for query, score in zip(wanted, queries.score(corpus, text, wanted), strict=True) if score > 0]
+            best = np.concatenate([best, np.array(found, dtype=np.int64).reshape(-1, 4)])
+            best = best[np.lexsort((best[:, 2], best[:, 1], -best[:, 3], best[:, 0]))]
+            place = np.arange(len(best)) - np.searchsorted(best[:, 0], best[:, 0])
+            best = best[place < k]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in best.T], names=["query", "id", "copy", "score"])
 
     rows = docs.join(chosen, ["id", "copy"]).select("id", "copy", "text", "queries")
     return best_rows(rows.mapInArrow(run, "query long, id long, copy long, score long"), "score", k)
