@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lakeacl.llm.rows import hash_sample, keyed, public_id
+from lakeacl.llm.rows import keyed, public_id
 from lakeacl.session import materialize
 
 END = 1
@@ -36,6 +36,10 @@ TOGETHER = 2500
 PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@[-`{-~]*)")
 #: Characters that stand for the bytes of a word in the vocabulary, where they aren't the bytes themselves.
 BYTES = {b: 256 + n for n, b in enumerate([*range(33), *range(127, 161), 173])}
+#: A document takes as much room in a shard as this many tokens, besides its own.
+DOCUMENT_COST = 20
+#: Documents sampled for each shard, and in all, to find where shards part.
+SAMPLED_EACH, SAMPLED = 100, 50_000
 PIECES = ("id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
@@ -154,11 +158,11 @@ def content_keys(tokenized: DataFrame, idf: np.ndarray, common: np.ndarray, mean
     return tokenized.mapInArrow(run, "id long, copy long, ids binary, tokens long, row long, shard long")
 
 
-def shard_cuts(keys: DataFrame, shards: int, sample: int = 1_000_000) -> np.ndarray:
-    """Keys that part the documents into ``shards`` ranges of about as many tokens, from a bounded sample of them."""
-    rows = hash_sample(keys, "key", sample).toArrow().sort_by("key")
-    reached = np.cumsum(rows.column("tokens").to_numpy())
-    places = np.searchsorted(reached, reached[-1] * np.arange(1, shards) / shards)
+def shard_cuts(keys: DataFrame, shards: int) -> np.ndarray:
+    """Keys that part the documents into ``shards`` ranges of about equal size, from the keys of a sample of them."""
+    rows = keys.toArrow().sort_by("key")
+    reached = np.cumsum(rows.column("tokens").to_numpy() + DOCUMENT_COST)
+    places = np.searchsorted(reached, reached[-1] * np.arange(1, shards) / shards) if len(reached) else []
     return rows.column("key").to_numpy()[places]
 
 
@@ -252,7 +256,7 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, window: int = 2048,
     count, total = tokenized.agg(F.count("*"), F.coalesce(F.sum("tokens"), F.lit(0))).first()
     frequencies = document_frequencies(tokenized)
     idf = np.log1p((count - frequencies + 0.5) / (frequencies + 0.5))
-    shards, mean_length = total // shard_tokens + 1, total / max(count, 1)
+    shards, mean_length = (total + DOCUMENT_COST * count) // shard_tokens + 1, total / max(count, 1)
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("id", "ascending"), ("copy", "ascending")])
@@ -270,7 +274,9 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, window: int = 2048,
     else:
         # Rarer tokens would make groups much smaller than a shard.
         common = frequencies >= max(2, count / shards / 8)
-        cuts = shard_cuts(content_keys(tokenized, idf, common, mean_length), shards)
+        share = max(SAMPLED, SAMPLED_EACH * shards) / count
+        sample = tokenized.where(F.pmod(F.xxhash64("row"), F.lit(1_000_003)) < share * 1_000_003)
+        cuts = shard_cuts(content_keys(sample, idf, common, mean_length), shards)
         dealt = content_keys(tokenized, idf, common, mean_length, cuts)
     packed = dealt.groupBy("shard").applyInArrow(run, PIECES)
     return packed.select(public_id().alias("doc_id"), *[c for c in packed.columns if c != "id"])
