@@ -78,11 +78,38 @@ NET_COLUMNS = ["repository_name", "id", "kind", "before_enabled", "after_enabled
                "after_perm_map_list", "before_resource", "after_resource"]
 
 
-def image_items(net: DataFrame, side: str) -> DataFrame:
-    """(repository_name, id, item, users, groups, perms) of one image's permission list."""
+def newest_images(classified: DataFrame) -> DataFrame:
+    """The last image of each policy, in order of (version, seq, op), also where it is a delete.
+
+    The result can be joined with later images and reduced again, so a run needs only the
+    images that the last one left, and images that come late or twice change nothing wrongly.
+    """
+    img = F.struct(*IMAGE_FIELDS)
+    return (classified.groupBy("repository_name", "id").agg(F.max_by(img, F.struct("version", "seq", "op")).alias("image"))
+            .select("repository_name", "id", "image.*"))
+
+
+def in_force(newest: DataFrame) -> DataFrame:
+    """The policies that exist after their ``newest_images``, as after images."""
+    return newest.where("op <> 1").select("repository_name", "id", *[F.col(f).alias(f"after_{f}") for f in IMAGE_FIELDS[:7]])
+
+
+def between(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Net images, as ``net_images`` gives them, of the policies that differ between two states of ``in_force``."""
+    fields = IMAGE_FIELDS[:7]
+    b, a = (df.select("repository_name", "id", F.struct(*[F.col(f"after_{f}").alias(f) for f in fields]).alias(side))
+            for df, side in ((old, "b"), (new, "a")))
+    kind = F.when(F.col("b").isNull(), "insert").when(F.col("a").isNull(), "delete").otherwise("update")
+    cols = [F.col(f"{side}.{f}").alias(f"{prefix}_{f}") for side, prefix in (("b", "before"), ("a", "after")) for f in fields]
+    return (b.join(a, ["repository_name", "id"], "full").where(~F.col("b").eqNullSafe(F.col("a")))
+            .select("repository_name", "id", kind.alias("kind"), *cols))
+
+
+def image_items(net: DataFrame, side: str, key: tuple[str, ...] = ("repository_name", "id")) -> DataFrame:
+    """(key, item, users, groups, perms) of one image's permission list."""
     parsed = perm_map_json(F.col(f"{side}_perm_map_list"))
-    return (net.select("repository_name", "id", F.posexplode(parsed).alias("item", "it"))
-            .select("repository_name", "id", "item", names(F.col("it.user_list")).alias("users"),
+    return (net.select(*key, F.posexplode(parsed).alias("item", "it"))
+            .select(*key, "item", names(F.col("it.user_list")).alias("users"),
                     names(F.col("it.group_list")).alias("groups"), names(F.col("it.perm_list")).alias("perms")))
 
 

@@ -28,9 +28,9 @@ def mode_of(table_type) -> F.Column:
     return F.when(tt == "Exclusion", "Exclusion").otherwise("Inclusion")
 
 
-def image_scope_input(net: DataFrame, side: str) -> DataFrame:
+def image_scope_input(net: DataFrame, side: str, key: list[str] = KEY) -> DataFrame:
     """Table-scope input of one image: database names from its list text, tables and type."""
-    return net.select(*KEY, F.transform(path_list(f"{side}_db_names"), lambda x: F.lower(x)).alias("db_names"),
+    return net.select(*key, F.transform(path_list(f"{side}_db_names"), lambda x: F.lower(x)).alias("db_names"),
                       F.trim(f"{side}_tables").alias("tables"), F.trim(f"{side}_table_type").alias("table_type"))
 
 
@@ -195,6 +195,8 @@ def table_list_change(img: Images) -> DataFrame:
     modify on the unlisted tables. Exclusion list to ``*``: 17 remove on the databases.
     Between two lists: added names give 17 (modify when included, remove when excluded),
     dropped names 18 (remove when included, modify when excluded), both may occur.
+    Without a list (null) nothing is included, or nothing left over by an exclusion, which is
+    then like excluding ``*``.
     Each request expands through the table scope with its own database list and tables. Where
     the databases changed as well, unchanged names moved too: 18 removes what only the before
     image reaches and 17 grants what only the after image reaches.
@@ -206,13 +208,13 @@ def table_list_change(img: Images) -> DataFrame:
                  .select(*KEY, "item", "url", F.lit(n).alias("trans_type"), F.lit(mode).alias("trans_mode"),
                          F.lit(RECURSIVE).alias("trans_action"))
                  for a, b, n, mode in (("before", "after", 18, "remove"), ("after", "before", 17, "modify")))
-    tl = {s: F.transform(F.split(F.trim(f"{s}_tables"), ","), lambda x: F.trim(x)) for s in ("before", "after")}
+    tl = {s: F.coalesce(F.transform(F.split(F.trim(f"{s}_tables"), ","), lambda x: F.trim(x)), F.array().cast(EMPTY))
+          for s in ("before", "after")}
     st = st.select("*", tl["before"].alias("bl"), tl["after"].alias("al"),
                    F.transform(path_list("before_db_names"), lambda x: F.lower(x)).alias("bdb"),
                    F.transform(path_list("after_db_names"), lambda x: F.lower(x)).alias("adb"))
-    bw = F.coalesce(F.get(F.col("bl"), 0) == "*", F.lit(False))
-    aw = F.coalesce(F.get(F.col("al"), 0) == "*", F.lit(False))
     incl = F.col("mode") == "Inclusion"
+    bw, aw = (F.coalesce(F.get(F.col(names), 0) == "*", ~incl) for names in ("bl", "al"))
     added = F.array_join(F.array_except("al", "bl"), ",")
     dropped = F.array_join(F.array_except("bl", "al"), ",")
 

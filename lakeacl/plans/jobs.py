@@ -2,8 +2,8 @@
 
 - ``run_ingest``: metastore copies, staging, the merged policy table, change-feed
   images (partitioned by version), the grant snapshot, unknown databases, a run row.
-- ``run_sync``: the run's work items (ledger partition), their queue messages, status
-  updates of earlier work (aborts, duplicates), a run row with the checkpoint read.
+- ``run_sync``: the work items that the run adds or changes (ledger partition), their queue
+  messages, the policies it read, and last the run row with its checkpoint, which commits it.
 - ``run_apply``: resulting ACL entries, resume batches, per-item counters with
   ``acl_count`` and the folded transaction state.
 - ``run_audit``: stamped findings appended under their audit time.
@@ -27,10 +27,17 @@ from lakeacl.session import materialize
 from lakeacl.sources.sinks import append_run, replace_table, stamp, write_messages
 
 
+#: Columns of the log of sync runs.
+RUN_COLUMNS = "application string, after bigint, checkpoint bigint, end_run timestamp, run_id bigint"
+
+
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None where no write to it has ever finished. Any other failure is raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
@@ -63,42 +70,60 @@ def run_ingest(spark: SparkSession, folder: str, out: str, version: int | None =
     return counts
 
 
-def ledger_state(recorded: DataFrame, out: str, before_run: int | None = None) -> DataFrame:
-    """The ledger as earlier runs left it: ``recorded`` and their work items, with status updates applied."""
-    spark, cols = recorded.sparkSession, recorded.columns
-    past, updates = _read(spark, f"{out}/txn_ledger"), _read(spark, f"{out}/status_updates")
-    earlier = F.lit(True) if before_run is None else F.col("run_id") < before_run
-    rows = recorded if past is None else recorded.unionByName(past.where(earlier).select(*cols))
-    if updates is None:
-        return rows
-    newest = updates.where(earlier).groupBy("txn_id").agg(F.max_by("new_status", "run_id").alias("new_status"))
-    return rows.join(newest, "txn_id", "left").withColumn("trans_status", F.coalesce("new_status", "trans_status")).select(*cols)
+def committed_runs(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """Sync runs that finished, each with the change-feed version it read up to (``checkpoint``)."""
+    runs = _read(spark, f"{out}/runs")
+    if runs is None:
+        return spark.createDataFrame([], RUN_COLUMNS)
+    return runs.where(F.lit(True) if before is None else F.col("run_id") < before)
+
 
+def ledger_state(recorded: DataFrame, out: str, before: int | None = None) -> DataFrame:
+    """The ledger as committed sync runs left it: ``recorded`` with their new rows and changes."""
+    log = _read(recorded.sparkSession, f"{out}/txn_ledger")
+    if log is None:
+        return recorded
+    runs = committed_runs(recorded.sparkSession, out, before).select(F.col("run_id").alias("sync_run"))
+    return sync_plans.current_ledger(recorded, log.join(runs, "sync_run", "left_semi"))
 
-def run_sync(spark: SparkSession, folder: str, out: str, after: int | None = None, run_id: int | None = None) -> dict[str, int]:
-    """One sync run over the changes since the last one; ``after`` and ``run_id`` default to continuing from ``out``.
 
-    In-flight work that the new work undoes is aborted before the new rows are validated.
+def run_sync(spark: SparkSession, folder: str, out: str, after: int | None = None, run_id: int | None = None,
+             upto: int | None = None) -> dict[str, int | None]:
+    """One sync run, from the policies that the last committed run left to the change feed's newest ones.
+
+    The run writes the policies it read, the work items it decided and their queue messages, each
+    under its own id, and its row in ``runs`` last. That row commits it: without it, later runs and
+    ``ledger_state`` see nothing of the run, and the next one takes its id and replaces what it wrote.
+    Each work item thus stands once, wherever a run broke. Readers of ``work_items`` should take the
+    folders of committed runs only.
+
+    ``after`` stands in for the last run's policies where there is none: the policies as of that
+    version. ``upto`` limits what is read of the feed, and ``run_id`` repeats a run.
     """
     lake = Lake(spark, folder)
-    runs = _read(spark, f"{out}/runs")
-    rid = run_id if run_id is not None else (ledger_state(lake.t.txn_ledger, out).select(F.max("run_id")).first()[0] or 0) + 1
-    if run_id is None and runs is not None:
-        rid = max(rid, runs.select(F.max("run_id")).first()[0] + 1)
-    if after is None and runs is not None:
-        after = runs.where(F.col("run_id") < rid).select(F.max("checkpoint")).first()[0]
-    upto, stamped = lake.t.policy_changes.select(F.max("version"), F.max("captured_at").cast("string")).first()
+    feed = lake.t.policy_changes
+    rid = run_id
+    if rid is None:
+        newest = [df.select(F.max("run_id")).first()[0] or 0 for df in (lake.t.txn_ledger, committed_runs(spark, out))]
+        rid = max(newest) + 1
+    last = committed_runs(spark, out, rid).orderBy(F.desc("run_id")).select("run_id", "checkpoint").first()
     ledger = materialize(ledger_state(lake.t.txn_ledger, out, rid))
-    new = sync_plans.recorded_work(lake, changes.range_read(lake.t.policy_changes, after, upto), ledger, rid, stamped)
-    aborts = materialize(validation.inflight_abort(ledger.unionByName(new.select(*ledger.columns))))
-    rows = materialize(sync_plans.validate(new, ledger, lake.rgrants, rid))
-    append_run(rows, f"{out}/txn_ledger", "run_id", rid)
+    images = changes.classify(changes.range_read(feed, None, upto))
+    if last is not None:
+        old, after = spark.read.parquet(f"{out}/synced_policies/run_id={last['run_id']}"), last["checkpoint"]
+    else:
+        old = changes.newest_images(images.where(F.lit(False) if after is None else F.col("version") <= after))
+    append_run(changes.newest_images(images), f"{out}/synced_policies", "run_id", rid)
+    new = spark.read.parquet(f"{out}/synced_policies/run_id={rid}")
+    checkpoint, stamped = changes.range_read(feed, None, upto).select(F.max("version"), F.max("captured_at").cast("string")).first()
+    append_run(sync_plans.sync_states(lake, materialize(old), new, ledger, rid, stamped), f"{out}/txn_ledger", "sync_run", rid)
+    rows = spark.read.parquet(f"{out}/txn_ledger/sync_run={rid}")
     queued = rows.where(F.col("trans_status") == "Queued").withColumn("trans_status", F.lit("Pending"))
     write_messages(validation.export_messages(queued), f"{out}/work_items/run_id={rid}")
-    append_run(aborts, f"{out}/status_updates", "run_id", rid)
-    run = spark.createDataFrame([("policy_sync", after, upto)], "application string, after bigint, checkpoint bigint")
+    run = spark.createDataFrame([("policy_sync", after, checkpoint, None, rid)], RUN_COLUMNS)
     append_run(run.withColumn("end_run", F.current_timestamp()), f"{out}/runs", "run_id", rid)
-    return {"run_id": rid, "after": after, "rows": rows.count(), "aborts": aborts.count()}
+    return {"run_id": rid, "after": after, "checkpoint": checkpoint, "rows": rows.count(), "queued": queued.count(),
+            "aborts": rows.where(F.col("trans_status") == "Abort").count()}
 
 
 def run_apply(spark: SparkSession, folder: str, out: str) -> dict[str, int]:

@@ -117,6 +117,17 @@ def lake_wide_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit.lake_wide_audit(lake.rgrants, lake.t.lake_objects, lake.t.directory_entries)
 
 
+def acl_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Work items that restore what the lake-wide audit finds missing."""
+    return audit.repair(materialize(lake_wide_audit(spark, folder)), Tables(spark, folder).lake_objects)
+
+
+def acl_entry_limit(spark: SparkSession, folder: str, max_entries: int = 32) -> DataFrame:
+    """Granted folders with the number of ACL entries they need, and whether the storage service takes as many."""
+    lake = Lake(spark, folder)
+    return audit.entry_limit(lake.rgrants, lake.t.lake_objects, max_entries)
+
+
 def transaction_lifecycle_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """The lifecycle fold kept current by a stream over the event log.
 

@@ -9,9 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeacl.operators import changes, ledger as ledger_ops, transactions as tx, validation, workitems
+from lakeacl.functions.urls import depth
+from lakeacl.operators import changes, grants, ledger as ledger_ops, transactions as tx, validation, workitems
+from lakeacl.operators.catalog import KEY
+from lakeacl.operators.principals import item_principals
 from lakeacl.plans.context import Lake
 from lakeacl.session import materialize
+from lakeacl.sources.sinks import append_run
 from lakeacl.sources.tables import Tables
 
 TXN_COLUMNS = ["repository_name", "id", "item", "url", "trans_type", "trans_mode", "trans_action"]
@@ -214,6 +218,19 @@ def surviving_grant_restore(spark: SparkSession, folder: str) -> DataFrame:
     return validation.overrides(validation.surviving_grants(lake.t.txn_ledger, lake.rgrants))
 
 
+def ledger_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """New status and entry text of every ledger row after the whole validation."""
+    lake = Lake(spark, folder)
+    ledger = lake.t.txn_ledger
+    return validation.settled(ledger, validation.inflight_abort(ledger), materialize(validation.conflicted(ledger, lake.rgrants)))
+
+
+def abort_resync(spark: SparkSession, folder: str) -> DataFrame:
+    """Work that brings the principals of aborted work items back to what policies grant."""
+    lake = Lake(spark, folder)
+    return validation.resync_aborted(lake.t.txn_ledger, validation.inflight_abort(lake.t.txn_ledger), lake.rgrants)
+
+
 def txn_recalculate(spark: SparkSession, folder: str) -> DataFrame:
     """Validated rows with conflicted principals removed from their entry text."""
     lake = Lake(spark, folder)
@@ -248,54 +265,49 @@ def sync_items(img: tx.Images) -> DataFrame:
             .unionByName(img.items("after").withColumn("side", F.lit("after"))))
 
 
-def validate(new_rows: DataFrame, ledger: DataFrame, rgrants: DataFrame, run_id: int) -> DataFrame:
-    """Final statuses of a run's rows: duplicates, conflict recalculation, overrides, export.
+def granted(lake: Lake, policies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Target urls of ``policies``, and their grants resolved to object ids with letter masks."""
+    img = tx.Images(materialize(policies), _catalog(lake))
+    named = (item_principals(img.items("after"), KEY, carry=("perms",))
+             .select(*KEY, "principal_type", "principal", F.explode("perms").alias("access")))
+    targets = img.targets("after").where("url is not null")
+    rows = grants.resolved_grants(named.join(targets, KEY).distinct(), lake.t.exclusion_rules,
+                                  lake.t.directory_entries, lake.t.perm_rules)
+    return targets.select("url").distinct(), materialize(rows)
+
 
-    Duplicates are judged against the whole ledger's validated rows. Rows holding a
-    conflicted principal lose it (or become 'Ignored'); one override per conflicted
-    principal carries the rule-of-maximum permission, as does one for each place where
-    the run's recursive work would strip or overwrite access that policies still grant. Overrides
-    have greater ids than the work they correct, so they apply after it. Rows left 'Pending' are
-    exported and marked 'Queued'.
+def settle(new_rows: DataFrame, ledger: DataFrame, rgrants: DataFrame, run_id: int) -> DataFrame:
+    """All work items that a run decides: its new rows, and the ledger's rows that it changes.
+
+    New and stored rows are validated together, so stored work that still waits is queued too, and
+    work that the new rows undo is aborted. Where rows hold a principal with a conflict, or recursive
+    work would take what policies still grant, rows of its own carry the rule-of-maximum permission;
+    others bring the principals of aborted work back to what is granted. These rows have the greatest
+    ids, so they apply last, upper folders first.
     """
-    cols = workitems.LEDGER_COLUMNS
-    combined = ledger.select(*cols).unionByName(new_rows.select(*cols))
-    dups = validation.duplicates(combined).join(new_rows.select("txn_id"), "txn_id", "left_semi")
-    fresh = materialize(new_rows.join(dups, "txn_id", "left_anti").where(F.col("trans_status") == "Validate"))
-    conflicts = materialize(validation.conflicted(fresh, rgrants))
-    recalc = validation.recalculate(fresh, conflicts).select(
-        "txn_id", F.col("acentry").alias("r_acentry"), F.col("trans_status").alias("r_status"))
-    j = new_rows.join(dups.select("txn_id", "new_status"), "txn_id", "left").join(recalc, "txn_id", "left")
-    status = (F.when(F.col("new_status").isNotNull(), F.col("new_status"))
-              .when(F.col("r_status").isNotNull(), F.col("r_status"))
-              .when(F.col("trans_status") == "Validate", "Pending")
-              .otherwise(F.col("trans_status")))
-    rows = j.select(*[status.alias(c) if c == "trans_status" else
-                      F.coalesce("r_acentry", "acentry").alias(c) if c == "acentry" else F.col(c) for c in cols])
-    places = ["url", "principal_type", "oid"]
-    restored = materialize(conflicts.select(*places, "rwx", "min_policy_id").unionByName(
-        validation.surviving_grants(fresh, rgrants)).dropDuplicates(places))
-    newest = new_rows.unionByName(ledger.select(*cols)).select(F.max("txn_id")).first()[0] or 0
-    ov = workitems.numbered(validation.overrides(restored).join(restored.select(*places, "min_policy_id"), places), places, newest)
-    overrides = ov.select(
-        "txn_id",
-        F.col("min_policy_id").alias("policy_id"), "repository_name", F.col("url").alias("storage_url"),
-        F.lit(None).cast("string").alias("adl_path"), "trans_type", "trans_action", "trans_mode", "acentry",
-        F.lit(None).cast("timestamp").alias("date_entered"), "trans_status",
-        F.lit("Rule of maximum override. ").alias("trans_reason"), F.lit(None).cast("string").alias("continuation_token"),
-        F.lit(None).cast("timestamp").alias("last_updated"), F.lit("N").alias("all_principals_excluded"),
-        F.lit("").alias("principals_excluded"), F.lit("[]").alias("exclusion_list"),
-        F.lit("{}").alias("principals_included"), F.lit(None).cast("bigint").alias("acl_count"),
-        F.col("rwx").alias("adl_permission_str"), F.lit("[]").alias("permission_json"),
-        F.lit(None).cast("bigint").alias("depends_on"), F.lit(run_id).cast("bigint").alias("run_id"))
-    final = rows.unionByName(overrides.withColumn("date_entered", F.lit(None).cast("timestamp")))
-    return final.withColumn("trans_status", F.when(F.col("trans_status") == "Pending", "Queued")
-                            .otherwise(F.col("trans_status")))
-
-
-def recorded_work(lake: Lake, change_rows: DataFrame, ledger: DataFrame, run_id: int, entered_at: str) -> DataFrame:
+    cols, places = workitems.LEDGER_COLUMNS, ["url", "principal_type", "oid"]
+    work = materialize(ledger.select(*cols, F.lit(True).alias("stored")).unionByName(new_rows.select(*cols, F.lit(False).alias("stored"))))
+    aborts = materialize(validation.inflight_abort(work))
+    conflicts = materialize(validation.conflicted(work, rgrants))
+    final = validation.settled(work, aborts, conflicts).select("txn_id", "new_status", F.col("acentry").alias("entries"))
+    changed = ~F.col("stored") | (F.col("new_status") != F.col("trans_status")) | ~F.col("entries").eqNullSafe(F.col("acentry"))
+    rows = work.join(final, "txn_id").where(changed).select(
+        *[F.col({"trans_status": "new_status", "acentry": "entries"}.get(c, c)).alias(c) for c in cols])
+
+    restored = conflicts.select(*places, "rwx", "min_policy_id").unionByName(validation.surviving_grants(work, rgrants)).dropDuplicates(places)
+    overrides = (validation.overrides(restored).join(restored.select(*places, "min_policy_id"), places)
+                 .withColumn("trans_reason", F.lit("Rule of maximum override. ")).withColumn("step", F.lit(0)))
+    resync = (validation.resync_aborted(work, aborts, rgrants).withColumn("repository_name", F.lit("Global"))
+              .withColumn("min_policy_id", F.lit(None).cast("bigint"))
+              .withColumn("trans_reason", F.lit("Resync after aborted work. ")).withColumn("step", F.lit(1)))
+    newest = work.select(F.max("txn_id")).first()[0] or 0
+    added = workitems.numbered(overrides.unionByName(resync).withColumn("depth", depth("url")), ["step", "depth", *places], newest)
+    return rows.unionByName(workitems.corrections(added, run_id).withColumn("trans_status", F.lit("Queued")))
+
+
+def recorded_work(lake: Lake, net: DataFrame, ledger: DataFrame, run_id: int, entered_at: str) -> DataFrame:
     """The run's work items before validation, numbered on from the ledger's greatest id."""
-    img = tx.Images(materialize(changes.net_images(changes.classify(change_rows))), _catalog(lake))
+    img = tx.Images(net, _catalog(lake))
     rows = materialize(workitems.record(sync_requests(img), sync_items(img), lake.t.exclusion_rules,
                                         lake.t.directory_entries, lake.t.perm_rules, run_id, entered_at))
     newest = ledger.select(F.max("txn_id")).first()[0] or 0
@@ -304,41 +316,56 @@ def recorded_work(lake: Lake, change_rows: DataFrame, ledger: DataFrame, run_id:
     return materialize(workitems.numbered(rows, order, newest))
 
 
-def sync_run(lake: Lake, change_rows: DataFrame, ledger: DataFrame, run_id: int, entered_at: str,
-             rgrants: DataFrame | None = None) -> DataFrame:
-    """One sync run over a slice of the change feed, validated against ``ledger``.
+def sync_run(lake: Lake, net: DataFrame, ledger: DataFrame, run_id: int, entered_at: str, rgrants: DataFrame) -> DataFrame:
+    """One sync run: work for the policy changes ``net``, settled together with ``ledger``.
 
-    ``rgrants`` are the grants in force after the changes; by default those of the newest polls.
+    ``rgrants`` are the grants in force after the changes.
     """
-    work = recorded_work(lake, change_rows, ledger, run_id, entered_at)
-    return validate(work, ledger, lake.rgrants if rgrants is None else rgrants, run_id)
+    return settle(recorded_work(lake, materialize(net), ledger, run_id, entered_at), ledger, rgrants, run_id)
+
+
+def sync_states(lake: Lake, old: DataFrame, new: DataFrame, ledger: DataFrame, run_id: int, entered_at: str) -> DataFrame:
+    """The sync run that turns the access of one state of the policies (``newest_images``) into that of another."""
+    before, after = changes.in_force(old), changes.in_force(new)
+    _, rgrants = granted(lake, after.where("after_enabled"))
+    return sync_run(lake, changes.between(before, after), ledger, run_id, entered_at, rgrants)
 
 
-def policy_sync(spark: SparkSession, folder: str, after: int | None = None, upto: int | None = None,
+def policy_sync(spark: SparkSession, folder: str, after: int | None = 1000, upto: int | None = None,
                 run_id: int | None = None) -> DataFrame:
-    """Work items of one sync run over the changes after checkpoint ``after``.
+    """Work items that one sync run decides, for the policy changes after checkpoint ``after``.
 
-    Without a checkpoint the run reads the whole feed, as a first run does. The run id
+    Without a checkpoint (None) every policy counts as new, as in a first run. The run id
     defaults to one above the ledger's newest run; entries are stamped with the newest
     change capture time, so a rerun gives the same rows.
     """
     lake = Lake(spark, folder)
-    ledger = lake.t.txn_ledger
-    change_rows = changes.range_read(lake.t.policy_changes, after, upto)
+    feed, ledger = lake.t.policy_changes, lake.t.txn_ledger
+    images = changes.classify(changes.range_read(feed, None, upto))
+    old = images.where(F.lit(False) if after is None else F.col("version") <= after)
     rid = run_id if run_id is not None else (ledger.select(F.max("run_id")).first()[0] or 0) + 1
-    stamp = lake.t.policy_changes.select(F.max("captured_at").cast("string")).first()[0]
-    return sync_run(lake, change_rows, ledger, rid, stamp)
+    stamp = feed.select(F.max("captured_at").cast("string")).first()[0]
+    return sync_states(lake, *(materialize(changes.newest_images(x)) for x in (old, images)), ledger, rid, stamp)
+
+
+def current_ledger(recorded: DataFrame, log: DataFrame) -> DataFrame:
+    """The ledger after sync runs: ``recorded`` and the rows of ``log``, each as the last run (``sync_run``) left it."""
+    cols = workitems.LEDGER_COLUMNS
+    newest = log.groupBy("txn_id").agg(F.max_by(F.struct(*cols[1:]), "sync_run").alias("row")).select("txn_id", "row.*")
+    return recorded.select(*cols).join(newest, "txn_id", "left_anti").unionByName(newest.select(*cols))
 
 
 def incremental_sync_stream(spark: SparkSession, folder: str, max_files: int | None = None,
                             state: str | None = None) -> DataFrame:
     """The sync run applied to each new slice of the change feed as it arrives.
 
-    Every micro-batch is one run: its changes are turned into work items, validated
-    against the ledger plus the work items of earlier micro-batches, and written to the
-    run's folder. The stream checkpoint records which slices are done, so a restart
-    resumes after the last completed run and a replayed run overwrites its own folder. To
-    resume, pass the same ``state`` folder again; without one the stream starts afresh.
+    Every micro-batch is one run. It adds its images to the newest ones of the batches before,
+    and the policies that thereby change give its work items, settled against the ledger and the
+    work of earlier runs. Changes that come again, late or apart from their before image thus do
+    no harm. The stream checkpoint records which slices are done, so a restart resumes after the
+    last completed run, and a repeated run replaces its own folders. To resume, pass the same
+    ``state`` folder again; without one the stream starts afresh. Returns each work item once, as
+    the last run left it.
     """
     from lakeacl.session import new_run_dir
     from lakeacl.streaming import events
@@ -350,15 +377,18 @@ def incremental_sync_stream(spark: SparkSession, folder: str, max_files: int | N
     stream = events.table_stream(spark, events.table_glob(folder, "policy_changes"), "policy_changes", max_files)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ledger = base
+        run = first_run + batch_id
+        images = changes.newest_images(changes.classify(batch))
+        old, ledger = images.limit(0), base
         if batch_id:
-            done = spark.read.parquet(f"{state}/ledger").where(F.col("run_id") < first_run + batch_id)
-            ledger = base.unionByName(done.select(*workitems.LEDGER_COLUMNS))
+            old = spark.read.parquet(f"{state}/policies/sync_run={run - 1}")
+            ledger = current_ledger(base, spark.read.parquet(f"{state}/ledger").where(F.col("sync_run") < run))
+        append_run(changes.newest_images(old.unionByName(images)), f"{state}/policies", "sync_run", run)
+        new = spark.read.parquet(f"{state}/policies/sync_run={run}")
         stamp = batch.select(F.max("captured_at").cast("string")).first()[0]
-        rows = sync_run(lake, batch, ledger, first_run + batch_id, stamp)
-        rows.write.mode("overwrite").parquet(f"{state}/ledger/run={first_run + batch_id}")
+        append_run(sync_states(lake, old, new, materialize(ledger), run, stamp), f"{state}/ledger", "sync_run", run)
 
     q = (stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{state}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(f"{state}/ledger").drop("run")
+    return current_ledger(base.limit(0), spark.read.parquet(f"{state}/ledger"))

@@ -2,50 +2,22 @@
 
 from __future__ import annotations
 
-import json
-
 import pytest
 
 from lakeacl.plans import sync
 from lakeacl.plans.convergence import acl_convergence_check
-from lakeacl.sources.tables import SCHEMAS
-
-STORE, LAKE = "abfs://c@h.example", "https://h.example/c"
-TABLES = {1: ("a", "t1", "a.db/t1"), 2: ("a", "t2", "a.db/t2"), 3: ("b", "t1", "b.db/t1"), 4: ("b", "t3", "b.db/t3"),
-          5: ("b", "far", "elsewhere/far")}
-
-
-def image(version, seq, op, policy, items, db, tables="*"):
-    perms = [{"userList": [user], "groupList": [], "permList": access} for user, *access in items]
-    return {"version": version, "seq": seq, "op": op, "id": policy, "name": f"p{policy}", "repository_name": "r",
-            "paths": f"['{STORE}/{db}.db']", "db_names": f"['{db}']", "databases": db, "perm_map_list": json.dumps(perms),
-            "service_type": "hive", "status": "Enabled", "tables": tables, "table_type": "Inclusion"}
-
-
-def update(seq, policy, before, after):
-    return [image(1001, seq, 3, policy, *before), image(1001, seq, 4, policy, *after)]
-
+from made_up import LAKE, image, update, write_tables
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    read, write = "select", "write"
+    read, write = "read", "write"
     two, swapped = [("u2", read), ("u3", write)], [("u3", write), ("u2", read)]
     was = {1: ([("u1", read)], "a"), 2: ([("u1", write)], "a"), 3: (two, "b"), 4: ([("u4", read)], "a", "t1,t2"),
            5: ([("u5", read)], "b", "t1,far")}
     feed = [image(1000, k, 2, k, *args) for k, args in was.items()]
     feed += [image(1001, 12, 1, 2, *was[2]), *update(13, 3, was[3], (swapped, "b")),
              *update(14, 4, was[4], ([("u4", read)], "b", "t1,t3")), *update(15, 5, was[5], ([("u5", read)], "b"))]
-    rows = {
-        "policy_changes": feed,
-        "hive_dbs": [{"db_id": k, "name": n, "db_location_uri": f"{STORE}/{n}.db"} for k, n in enumerate("ab")],
-        "hive_tbls": [{"tbl_id": k, "sd_id": k, "db_id": "ab".index(db), "tbl_name": name} for k, (db, name, _) in TABLES.items()],
-        "hive_sds": [{"sd_id": k, "location": f"{STORE}/{path}"} for k, (_, _, path) in TABLES.items()],
-        "directory_entries": [{"oid": f"o{k}", "principal_type": "user", "name": f"u{k}", "account_enabled": True} for k in range(1, 6)],
-        "perm_rules": [{"rule_id": 1, "access_name": read, "acl_letter": "r"}, {"rule_id": 2, "access_name": write, "acl_letter": "w"}],
-        "exclusion_rules": [], "txn_ledger": []}
-    for name, content in rows.items():
-        full = [tuple(row.get(c) for c in SCHEMAS[name].names) for row in content]
-        spark.createDataFrame(full, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    write_tables(spark, tmp_path, feed)
     return str(tmp_path)
 
 
