@@ -236,39 +236,54 @@ def apply_counters(ledger: DataFrame, objects: DataFrame) -> DataFrame:
                                                   for c in ("dirs", "files", "failures")])
 
 
+def url_ranks(objects: DataFrame, bounds: DataFrame, partitions: int) -> DataFrame:
+    """``key, side, rank``: urls (side 1) with their place in code-point order, and bounds with the number of urls before them.
+
+    A bound of side 0 lies before a url equal to its ``key``, one of side 2 after it. Rows are ranked
+    within ranges of the order, and the urls of earlier ranges are added. The ranges are written once,
+    as computing them again would part the rows elsewhere.
+    """
+    rows = objects.select(F.col("url").alias("key"), F.lit(1).alias("side")).unionByName(bounds.select("key", "side").distinct())
+    placed = materialize(rows.repartitionByRange(partitions, "key", "side").withColumn("part", F.spark_partition_id()))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("part").agg(F.count_if(F.col("side") == 1).alias("urls")).select(
+        "part", F.coalesce(F.sum("urls").over(earlier), F.lit(0)).alias("offset"))
+    so_far = F.sum(F.when(F.col("side") == 1, 1).otherwise(0)).over(Window.partitionBy("part").orderBy("key", "side"))
+    return placed.withColumn("so_far", so_far).join(offsets, "part").select("key", "side", (F.col("offset") + F.col("so_far")).alias("rank"))
+
+
 def batch_resume(ledger: DataFrame, events: DataFrame, objects: DataFrame, size: int = BATCH_SIZE,
                  partitions: int | None = None) -> DataFrame:
     """Batches of ``size`` objects per recursive item, after its stored resume token.
 
-    Positions inside a subtree are computed without a per-item window: the remaining
-    (txn, url) pairs are range-partitioned on (txn_id, url), so even one huge subtree is
-    spread over many tasks; each task sorts its rows and numbers them in that order (row
-    ids are consecutive within a task, so no second shuffle is needed), and a small table
-    of per-task counts gives every task its offset within each item. Row ids and the range
-    bounds are not deterministic across recomputation, so the numbered rows are
-    checkpointed before the offsets are joined back.
+    In code-point order, all urls below a folder follow each other: they lie between the folder's
+    url with '/' and with '0', the next character. So every url is ranked once, an item needs only
+    the ranks where its remaining subtree begins and ends, and its batches follow by arithmetic.
+    The folder itself comes before them. No row is formed for an item and an object.
     """
-    items = work_items(ledger, ["Pending", "InProgress"], RECURSIVE).select("txn_id", "storage_url")
     tokens = (events.where(F.col("kind") == "batch").dropDuplicates(["event_id"])
-              .groupBy("txn_id").agg(F.max_by("token", "event_id").alias("token")))
-    hits = (reached(objects, items, ("url",)).join(items, "storage_url")
-            .join(tokens, "txn_id", "left")
-            .where(F.col("token").isNull() | (F.col("url") > F.col("token")))
-            .select("txn_id", "url"))
-    n = partitions or int(hits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    local = materialize(hits.repartitionByRange(n, "txn_id", "url").sortWithinPartitions("txn_id", "url")
-                        .select("txn_id", "url", F.spark_partition_id().alias("part"),
-                                F.monotonically_increasing_id().alias("row_id")))
-    counts = local.groupBy("txn_id", "part").agg(F.count(F.lit(1)).alias("c"), F.min("row_id").alias("first_row"))
-    w = Window.partitionBy("txn_id").orderBy("part")
-    offsets = counts.select("txn_id", "part", "first_row",
-                            F.coalesce(F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-                            .alias("offset"), F.sum("c").over(Window.partitionBy("txn_id")).alias("total"))
-    position = F.col("offset") + F.col("row_id") - F.col("first_row")
-    pos = local.join(offsets, ["txn_id", "part"]).select(
-        "txn_id", "url", "total", (position / size).cast("int").alias("batch"))
-    return (pos.groupBy("txn_id", "batch").agg(F.count(F.lit(1)).alias("objects"), F.max("url").alias("token"),
-                                               F.first("total").alias("total"))
-            .select("txn_id", "batch", "objects",
-                    F.least((F.col("batch") + 1) * size, F.col("total")).cast("bigint").alias("running_count"),
-                    "token"))
+              .groupBy("txn_id").agg(F.max_by("token", "event_id").alias("done")))
+    folder, done = F.col("storage_url"), F.col("done")
+    begin = F.concat(folder, F.lit("/"))
+    resumed = F.coalesce(done >= begin, F.lit(False))
+    items = materialize(
+        work_items(ledger, ["Pending", "InProgress"], RECURSIVE).select("txn_id", "storage_url").join(tokens, "txn_id", "left")
+        .join(objects.select(F.col("url").alias("storage_url"), F.lit(1).alias("found")), "storage_url", "left")
+        .select("txn_id", "storage_url", F.when(done.isNull() | (folder > done), F.coalesce("found", F.lit(0))).otherwise(0).alias("itself"),
+                F.struct(F.when(resumed, done).otherwise(begin).alias("key"), F.when(resumed, 2).otherwise(0).alias("side")).alias("low"),
+                F.struct(F.concat(folder, F.lit("0")).alias("key"), F.lit(0).alias("side")).alias("high")))
+    n = partitions or int(objects.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranks = materialize(url_ranks(objects, items.select("low.*").unionByName(items.select("high.*")), n))
+    bound = ranks.where("side <> 1").select(F.struct("key", "side").alias("bound"), "rank")
+    spans = (items.join(bound.select(F.col("bound").alias("low"), F.col("rank").alias("first")), "low")
+             .join(bound.select(F.col("bound").alias("high"), F.col("rank").alias("last")), "high")
+             .withColumn("total", F.col("itself") + F.greatest(F.col("last") - F.col("first"), F.lit(0))).where("total > 0"))
+    end = F.least((F.col("batch") + 1) * size, F.col("total"))
+    batches = (spans.withColumn("batch", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("total") - 1) / size))))
+               .withColumn("running_count", end).withColumn("rank", F.col("first") + end - F.col("itself")))
+    urls = ranks.where("side = 1").select("rank", F.col("key").alias("url"))
+    # A batch that holds the folder alone ends with it; its rank would be that of the url before the subtree.
+    alone = F.col("running_count") == F.col("itself")
+    return batches.join(urls, "rank", "left").select(
+        "txn_id", F.col("batch").cast("int").alias("batch"), (F.col("running_count") - F.col("batch") * size).cast("bigint").alias("objects"),
+        F.col("running_count").cast("bigint").alias("running_count"), F.when(alone, F.col("storage_url")).otherwise(F.col("url")).alias("token"))
