@@ -136,11 +136,19 @@ def _closure(rec_ops: DataFrame) -> DataFrame:
             .agg(F.max_by("op", "ord").alias("op"), F.max("ord").alias("ord")))
 
 
-def _deepest(objects: DataFrame, folders: DataFrame) -> DataFrame:
-    """(url, folder): the deepest of ``folders`` at or above each object, if any."""
-    return (objects.select("url", F.explode(ancestors("url")).alias("folder"))
-            .join(folders.select("folder").distinct(), "folder", "left_semi")
-            .groupBy("url").agg(F.max_by("folder", F.length("folder")).alias("folder")))
+def deepest(objects: DataFrame, folders: DataFrame) -> DataFrame:
+    """(url, folder): the deepest of ``folders`` at or above each object, if any.
+
+    It is looked up once for each distinct parent folder, whose ancestors are exploded, and handed
+    down to the objects in it; an object that is one of the folders itself has its own url.
+    """
+    wanted = folders.select("folder").distinct()
+    parent = F.expr("substring(url, 1, length(url) - length(substring_index(url, '/', -1)) - 1)")
+    placed = objects.select("url", parent.alias("parent"))
+    above = (placed.select("parent").distinct().select("parent", F.explode(ancestors("parent")).alias("folder"))
+             .join(wanted, "folder", "left_semi").groupBy("parent").agg(F.max_by("folder", F.length("folder")).alias("inherited")))
+    return (placed.join(wanted.withColumnRenamed("folder", "own"), F.col("url") == F.col("own"), "left").join(above, "parent", "left")
+            .select("url", F.coalesce("own", "inherited").alias("folder")).where("folder is not null"))
 
 
 def modify_recursive(ledger: DataFrame, objects: DataFrame) -> DataFrame:
@@ -151,7 +159,7 @@ def modify_recursive(ledger: DataFrame, objects: DataFrame) -> DataFrame:
     """
     items = work_items(ledger, ["Pending"], RECURSIVE, "modify")
     closure = _closure(_ops(items).drop("recursive"))
-    o = objects.select("url", "is_dir").join(_deepest(objects, closure), "url")
+    o = objects.select("url", "is_dir").join(deepest(objects, closure), "url")
     return (o.join(closure, "folder").where((F.col("scope") == "access") | F.col("is_dir"))
             .select(*ENTRY_KEY, F.col("op.perm").alias("rwx")))
 
@@ -194,7 +202,7 @@ def apply(ledger: DataFrame, objects: DataFrame) -> DataFrame:
     closure = _closure(rec)
     self_urls = single.select(F.col("self_url").alias("url")).distinct().withColumn("has_self", F.lit(True))
     combo = ["acl_text", "folder", "is_dir", "self_url"]
-    o = materialize(objects.select("url", "acl", "is_dir").join(_deepest(objects, closure), "url", "left")
+    o = materialize(objects.select("url", "acl", "is_dir").join(deepest(objects, closure), "url", "left")
                     .join(self_urls, "url", "left")
                     .select("url", F.coalesce("acl", F.lit("")).alias("acl_text"),
                             F.coalesce("folder", F.lit("")).alias("folder"), "is_dir",
