@@ -1,16 +1,19 @@
 """Secret scan: fixed credential patterns, and a character Markov test for random strings.
 
 Two first-order Markov models over the characters of credentials are trained from labelled
-strings, one on random strings and one on ordinary identifiers. A stretch of such characters is
-reported when the log-likelihood ratio of the two models favours "random" clearly enough, also
-where ordinary text such as a path is joined to it.
+strings, one on random strings and one on ordinary words, identifiers and paths. Runs of such
+characters are parted where words and paths are joined, and neighbouring parts are reported
+together when their log-likelihood ratio favours "random" clearly enough.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import sysconfig
 from collections.abc import Iterator
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -35,10 +38,10 @@ CODES[np.frombuffer(ALPHABET.encode(), dtype=np.uint8)] = np.arange(1, len(ALPHA
 SIZE = len(ALPHABET) + 1
 #: Weight of the single characters' shares in a row of pair counts.
 PRIOR_PAIRS = 20
-#: Shortest stretch that is scored.
+#: Shortest random string that is reported.
 LEAST = 16
-#: Signs that join words and paths; a stretch found within a run grows to the nearest ones.
-JOINTS = re.compile("[/_=-]")
+#: What lies between the signs that join words and paths.
+PART = re.compile("[^/_=-]+")
 RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 WORD = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{8,}")
 
@@ -47,11 +50,12 @@ WORD = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{8,}")
 class RandomStringModel:
     """``ratio[a, b]``: log-likelihood ratio of character b after a, "random" against "ordinary".
 
-    ``threshold`` is the mean ratio per character from which a stretch counts as random.
+    Each character must bring ``threshold`` on average, and a whole string ``evidence`` above that.
     """
 
     ratio: np.ndarray
-    threshold: float = 0.5
+    threshold: float = 0.2
+    evidence: float = 4.0
 
     def ratios(self, text: str) -> np.ndarray:
         codes = np.concatenate(([0], CODES[np.frombuffer(text.encode(), dtype=np.uint8)]))
@@ -79,7 +83,7 @@ def pair_counts(samples: DataFrame) -> DataFrame:
     return counted.groupBy("label", "pair").agg(F.sum("n").alias("n"))
 
 
-def train(samples: DataFrame, threshold: float = 0.5) -> RandomStringModel:
+def train(samples: DataFrame) -> RandomStringModel:
     """Fit both Markov models to labelled strings (``text`` string, ``random`` boolean).
 
     Only the pair counts, at most two tables of the alphabet squared, reach the driver. A pair
@@ -92,7 +96,7 @@ def train(samples: DataFrame, threshold: float = 0.5) -> RandomStringModel:
     single = tables.sum(axis=1, keepdims=True) + 1
     single /= single.sum(axis=2, keepdims=True)
     log = np.log((tables + PRIOR_PAIRS * single) / (tables.sum(axis=2, keepdims=True) + PRIOR_PAIRS))
-    return RandomStringModel(log[1] - log[0], threshold)
+    return RandomStringModel(log[1] - log[0])
 
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
@@ -110,37 +114,41 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def random_stretches(text: str, start: int, end: int, model: RandomStringModel) -> Iterator[tuple[int, int]]:
-    """Random strings in ``text[start:end]``, which holds credential characters only."""
-    parts = [(start, end)]
-    while parts:
-        start, end = parts.pop()
-        if end - start < LEAST:
-            continue
-        excess = model.ratios(text[start:end]) - model.threshold
-        if excess.sum() >= 0:
-            yield start, end
-            continue
-        reached = np.concatenate(([0], np.cumsum(excess)))
-        gain = reached[LEAST:] - np.minimum.accumulate(reached[:-LEAST])
-        last = int(gain.argmax())
-        if gain[last] < 0:
-            continue
-        first, last = start + int(reached[:last + 1].argmin()), start + last + LEAST
-        first = max((m.end() for m in JOINTS.finditer(text, start, first)), default=start)
-        joint = JOINTS.search(text, last, end)
-        last = joint.start() if joint else end
+    """Random strings in ``text[start:end]``, which holds credential characters only, in one pass.
+
+    Parts are added up until they lose as much as a string needs. Whatever lies between the
+    best end and there is too weak to be a string of its own, so nothing is looked at twice.
+    """
+    if end - start < LEAST:
+        return
+    reached = np.concatenate(([0], np.cumsum(model.ratios(text[start:end]) - model.threshold)))
+    total = best = 0.0
+    first = last = None
+    for part in PART.finditer(text, start, end):
+        first = part.start() if first is None else first
+        total += reached[part.end() - start] - reached[part.start() - start]
+        if total > best:
+            best, last = total, part.end()
+        elif total <= max(0.0, best - model.evidence):
+            if best >= model.evidence and last - first >= LEAST:
+                yield first, last
+            total, best, first = 0.0, 0.0, None
+    if best >= model.evidence and last - first >= LEAST:
         yield first, last
-        parts += [(start, first), (last, end)]
 
 
 def random_spans(text: str, base: list[tuple[int, int, int]], model: RandomStringModel) -> list[tuple[int, int, int]]:
-    """What the models take for random strings, outside the fixed patterns."""
-    found = []
+    """What the models take for random strings, outside the fixed patterns' spans ``base``, which are sorted."""
+    found, known, done = [], 0, 0
     for run in RUN.finditer(text):
-        start = run.start()
-        for first, _, last in [*(b for b in base if b[0] < run.end() and start < b[2]), (run.end(), 0, run.end())]:
+        start = max(run.start(), done)
+        while known < len(base) and base[known][0] < run.end():
+            first, _, last = base[known]
             found += [(a, 3, b) for a, b in random_stretches(text, start, first, model)]
-            start = max(start, last)
+            done = max(done, last)
+            start = max(start, done)
+            known += 1
+        found += [(a, 3, b) for a, b in random_stretches(text, start, run.end(), model)]
     return found
 
 
@@ -148,25 +156,52 @@ def listed(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
 
+def generated_strings(n: int = 1000, seed: int = 0) -> list[str]:
+    """Random strings of 16 to 64 characters, ``n`` for each kind of alphabet that credentials are written in."""
+    upper, lower, digits = ALPHABET[:26], ALPHABET[26:52], ALPHABET[52:62]
+    alphabets = (upper + lower + digits, upper + lower + digits + "+/", upper + lower + digits + "-_", lower + digits,
+                 upper + digits, digits + "abcdef", digits + "ABCDEF", upper + lower)
+    pick = random.Random(seed)
+    return ["".join(pick.choices(chars, k=pick.randint(16, 64))) for chars in alphabets for _ in range(n)]
+
+
+def program_names() -> list[str]:
+    """Identifiers and module paths of Python's standard library: ordinary strings that prose lacks.
+
+    Names of several words are also given in camel case, as other languages write them.
+    """
+    library = Path(sysconfig.get_paths()["stdlib"])
+    files = [path for path in library.glob("[a-z]*/*.py") if path.parent.name not in ("test", "idlelib")]
+    names = {path.relative_to(library).with_suffix("").as_posix() for path in files}
+    for path in [*library.glob("*.py"), *files]:
+        names.update(re.findall(r"[A-Za-z_][A-Za-z0-9_]{7,}", path.read_text(encoding="utf-8", errors="replace")))
+    joined = {"".join(word[:1].upper() + word[1:] for word in name.lower().split("_")) for name in names if "_" in name[1:]}
+    return sorted(names | joined | {name[0].lower() + name[1:] for name in joined if name})
+
+
 def labelled_strings(docs: DataFrame, sample_docs: int = 20_000) -> DataFrame:
-    """Training strings from about ``sample_docs`` documents: (``text``, ``random``).
+    """Training strings (``text``, ``random``): generated random ones, and ordinary ones.
 
-    Values found by the fixed patterns are labelled random, other words of eight or more
-    credential characters ordinary.
+    Ordinary are program names, and the words of eight or more credential characters in about
+    ``sample_docs`` documents that no fixed pattern touches.
     """
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, labels = [], []
+            found = []
             for text in batch.column("text").to_pylist():
-                base = base_spans(text or "")
+                base, known = base_spans(text or ""), 0
                 for word in WORD.finditer(text or ""):
-                    texts.append(word[0])
-                    labels.append(any(start < word.end() and word.start() < end for start, _, end in base))
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), pa.array(labels, pa.bool_())],
-                                             names=["text", "random"])
-
-    return hash_sample(docs, "doc_id", sample_docs).select("text").mapInArrow(label, "text string, random boolean")
+                    while known < len(base) and base[known][2] <= word.start():
+                        known += 1
+                    if known == len(base) or base[known][0] >= word.end():
+                        found.append(word[0])
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["text"])
+
+    spark = docs.sparkSession
+    made = [(text, True) for text in generated_strings()] + [(text, False) for text in program_names()]
+    return (hash_sample(docs, "doc_id", sample_docs).select("text").mapInArrow(words, "text string")
+            .withColumn("random", F.lit(False)).union(spark.createDataFrame(made, "text string, random boolean")))
 
 
 def scan(docs: DataFrame, model: RandomStringModel) -> DataFrame:
