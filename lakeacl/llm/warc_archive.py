@@ -26,11 +26,11 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
 
     Of the pages with equal payloads of at least ``min_revisit_bytes``, that with the largest
     page_id is the response and the others are revisits of it. ``date`` is the capture time of
-    records, as pages hold none. Null html is an empty payload, a null url an empty target; a
-    null page_id is smaller than any other. Rows with the same payload and page_id are all
+    records, as pages hold none. Null html is an empty payload, a null url an empty target, and
+    line breaks in a url are percent-encoded, as a header field ends at them; a null page_id is smaller than any other. Rows with the same payload and page_id are all
     responses. Copies are reduced to one payload before the shuffle.
     """
-    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.coalesce(F.col("url"), F.lit("")).alias("url"),
+    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.replace(F.replace(F.coalesce(F.col("url"), F.lit("")), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A")).alias("url"),
                         F.encode(F.coalesce(F.col("html"), F.lit("")), "UTF-8").alias("payload"))
     rows = rows.withColumn("address", F.sha2("payload", 256))
     (rows.groupBy("address").agg(F.first("payload").alias("payload"), F.max("page_id").alias("response_id"))
@@ -68,20 +68,43 @@ def stored_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record as it was written: ``page_id``, ``record_type``, ``refers_to`` and the exact bytes ``record``."""
-    rows = spark.read.parquet(f"{folder}/{RECORDS}").join(stored_payloads(spark, folder), "address")
-    payload = F.when(F.col("record_type") == "response", F.col("payload")).otherwise(F.encode(F.lit(""), "UTF-8"))
+    """Every record as it was written, as the exact bytes ``record``.
+
+    Only responses hold their payload, so each stored payload is joined to few records, however many pages share it.
+    """
+    rows = spark.read.parquet(f"{folder}/{RECORDS}")
     text = lambda c: F.encode(c, "UTF-8")
-    return rows.select("page_id", "record_type", "refers_to", F.concat(
-        text(F.col("warc_header")), text(F.col("http_header")), payload, text(F.lit("\r\n\r\n"))).alias("record"))
+    end = text(F.lit("\r\n\r\n"))
+    full = rows.where("record_type = 'response'").join(stored_payloads(spark, folder), "address").select(
+        F.concat(text(F.col("warc_header")), text(F.col("http_header")), "payload", end).alias("record"))
+    return full.union(rows.where("record_type = 'revisit'").select(
+        F.concat(text(F.col("warc_header")), text(F.col("http_header")), end)))
+
+
+def field(headers: str, name: str) -> Column:
+    """Value of a header field in the text column ``headers``."""
+    return F.regexp_extract(headers, rf"\r\n{name}: ([^\r]*)", 1)
+
+
+def page_of(urn: Column) -> Column:
+    """Page id in a record id; null for a page without one."""
+    return F.regexp_extract(urn, "^<urn:page:(.*)>$", 1).try_cast("long")
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type`` and ``refers_to`` of every record.
+    """``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type`` and ``refers_to``, from the rebuilt records' headers.
 
-    Sizes and digests come from the stored payloads, once for each.
+    The payload of a response must have the size and digest that its headers state, or an error is raised.
     """
-    facts = stored_payloads(spark, folder).select("address", F.length("payload").cast("long").alias("payload_bytes"),
-                                                  base32_sha1(F.col("payload")).alias("payload_digest"))
-    return spark.read.parquet(f"{folder}/{RECORDS}").join(facts, "address").select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    gap = "\r\n\r\n"
+    rows = read_records(spark, folder).withColumn("headers", F.substring_index(F.col("record").cast("string"), gap, 2))
+    rows = rows.withColumn("warc", F.substring_index("headers", gap, 1)).withColumn("http", F.substring_index("headers", gap, -1))
+    rows = rows.select(
+        page_of(field("warc", "WARC-Record-ID")).alias("page_id"), field("http", "Content-Length").cast("long").alias("payload_bytes"),
+        F.substring(field("warc", "WARC-Payload-Digest"), 6, 32).alias("payload_digest"), field("warc", "WARC-Type").alias("record_type"),
+        page_of(field("warc", "WARC-Refers-To")).alias("refers_to"),
+        F.expr("substring(record, octet_length(headers) + 5, octet_length(record) - octet_length(headers) - 8)").alias("payload"))
+    right = (F.col("record_type") == "revisit") | (
+        (F.length("payload") == F.col("payload_bytes")) & (base32_sha1(F.col("payload")) == F.col("payload_digest")))
+    return rows.withColumn("record_type", F.when(right, F.col("record_type")).otherwise(
+        F.raise_error(F.concat(F.lit("payload differs from the headers of page "), F.col("page_id").cast("string"))).cast("string"))).drop("payload")
