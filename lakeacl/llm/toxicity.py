@@ -91,7 +91,7 @@ def train(docs: DataFrame, labels: DataFrame, max_confirmed: int = 4000, max_unl
     """Fit the model to ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``).
 
     At most about ``max_confirmed`` documents with toxic = 1 and ``max_unlabelled`` documents of
-    any kind are read, picked by a hash of their id. The class prior is the toxic share of the
+    any kind are read, picked by a hash of their id; of rows that share an id, one counts. The class prior is the toxic share of the
     labels. Features are the words and word beginnings found in at least 2% of the confirmed
     documents for which the prior leaves at most half of their unlabelled uses to clean text,
     the ``max_features`` strongest. Without confirmed documents every text scores 0.
@@ -104,9 +104,10 @@ def train(docs: DataFrame, labels: DataFrame, max_confirmed: int = 4000, max_unl
     ids = docs.where("doc_id is not null").select("doc_id")
     sample = (hash_sample(known.where("toxic = 1").select("doc_id"), "doc_id", max_confirmed, seed=1)
               .withColumn("confirmed", F.lit(True))
-              .union(hash_sample(ids, "doc_id", max_unlabelled, seed=2).withColumn("confirmed", F.lit(False))))
+              .union(hash_sample(ids, "doc_id", max_unlabelled, seed=2).distinct().withColumn("confirmed", F.lit(False))))
     # The sample's ids are bounded by the two parameters, so they may be sent to every task.
-    texts = materialize(docs.join(F.broadcast(sample), "doc_id").select("confirmed", "text"))
+    texts = materialize(docs.join(F.broadcast(sample), "doc_id").groupBy("doc_id", "confirmed").agg(F.max("text").alias("text"))
+                        .select("confirmed", "text"))
     sizes = {row["confirmed"]: row["count"] for row in texts.groupBy("confirmed").count().collect()}
     if not sizes.get(True) or not sizes.get(False):
         return ToxicityModel({}, -40.0)

@@ -35,6 +35,16 @@ def test_held_out_accuracy(spark):
     assert toxicity.score(docs, untrained).where("toxicity > 0.001").count() == 0
 
 
+def test_repeated_ids_count_once(spark, monkeypatch):
+    known = corpus(random.Random(4), 0, 200)
+    docs = spark.createDataFrame([k[:2] for k in known] + [known[0][:2]] * 300, "doc_id long, text string")
+    labels = spark.createDataFrame([(k[0], k[2]) for k in known] * 2, "doc_id long, toxic int")
+    sizes, fit = [], toxicity.fit_nnpu
+    monkeypatch.setattr(toxicity, "fit_nnpu", lambda p, u, prior: sizes.append((len(p), len(u))) or fit(p, u, prior))
+    toxicity.train(docs, labels)
+    assert sizes == [(sum(k[2] for k in known), len(known))]
+
+
 def test_risk_never_rewards_overfitting():
     rng = np.random.default_rng(0)
     toxic = rng.random((100, 5)) < [0.9, 0.1, 0.1, 0.1, 0.1]
