@@ -132,7 +132,12 @@ def report(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -> DataFra
     return contaminated(docs, benchmark, share).select(public_id().alias("doc_id"), "item_id", "coverage", "changed")
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item."""
-    found = contaminated(docs, benchmark, share).select("id", "copy").distinct()
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.8, least_words: int = 3) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item of at least ``least_words`` words and numbers.
+
+    A shorter item, such as a one-word answer, stands in very many clean documents. ``report``
+    lists those too.
+    """
+    telling = benchmark.where(F.size(F.expr(TOKENS)) >= least_words)
+    found = contaminated(docs, telling, share).select("id", "copy").distinct()
     return keyed(docs).join(found, ["id", "copy"], "left_anti").select("row.*")

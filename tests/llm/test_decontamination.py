@@ -40,3 +40,10 @@ def test_numbers_change_independently(spark):
     got = decontamination.report(spark.createDataFrame(docs, "doc_id long, text string"),
                                  spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
     assert {(r.doc_id, r.changed) for r in got} == {(1, True), (2, True)}
+
+
+def test_one_word_items_remove_nothing(spark):
+    docs = spark.createDataFrame([(1, "The capital of France is Paris."), (2, f"Before. {ITEM}"), (3, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Paris"), (2, ITEM)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.report(docs, items).collect()} == {(1, 1), (2, 2)}
+    assert {r.doc_id for r in decontamination.remove_contaminated(docs, items).collect()} == {1, 3}
