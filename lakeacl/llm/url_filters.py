@@ -37,20 +37,24 @@ def validity(changes: DataFrame) -> DataFrame:
             .select("list", "entry", F.col("changed_at").alias("since"), "until"))
 
 
-def judge(captures: DataFrame, changes: DataFrame) -> DataFrame:
+def judge(captures: DataFrame, changes: DataFrame, salts: int = 32) -> DataFrame:
     """``captures`` (``url``, ``fetched_at`` and others) with ``blocked`` and ``matches``.
 
     ``matches`` lists the entries (list, entry) in force at ``fetched_at``, sorted; an entry
     covers its domain with all subdomains, or one address. All captures stay. A null or
     malformed url and a null time match nothing. Captures are matched once for each distinct
-    pair of url and time, so repeated captures cost one lookup.
+    pair of url and time, so repeated captures cost one lookup. Most captures ask for a few
+    names, such as ``com`` or a very large host. These lookups are dealt over ``salts`` keys,
+    each with its own copy of the lists, which are small beside the captures.
     """
     seen = captures.select("url", "fetched_at").where("url is not null and fetched_at is not null").distinct()
     asked = (seen.withColumn("host", F.expr(HOST)).withColumn("path", F.expr(PATH)).where("host <> ''")
-             .select("url", "fetched_at", F.explode(F.expr(ENTRIES)).alias("asked")).withColumn("asked", F.lower("asked")))
-    active = (F.col("asked") == F.col("entry")) & (F.col("fetched_at") >= F.col("since")) & (
+             .select("url", "fetched_at", F.explode(F.expr(ENTRIES)).alias("asked")).withColumn("asked", F.lower("asked"))
+             .withColumn("salt", F.pmod(F.xxhash64("url", "fetched_at"), F.lit(salts)).cast("int")))
+    lists = validity(changes).withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    active = (F.col("asked") == F.col("entry")) & (F.col("salt") == F.col("copy")) & (F.col("fetched_at") >= F.col("since")) & (
         F.col("until").isNull() | (F.col("fetched_at") < F.col("until")))
-    found = (asked.join(validity(changes), active).groupBy("url", "fetched_at")
+    found = (asked.join(lists, active).groupBy("url", "fetched_at")
              .agg(F.sort_array(F.collect_set(F.struct("list", "entry"))).alias("found")))
     rows = captures.select(F.struct("*").alias("row"), "url", "fetched_at").join(found, ["url", "fetched_at"], "left")
     return rows.select(*[F.col("row")[c].alias(c) for c in captures.columns if c not in ("blocked", "matches")],
