@@ -41,21 +41,17 @@ def acl_entries(objects: DataFrame, keep: tuple[str, ...] = ("url",)) -> DataFra
         *keep, "scope", "principal_type", "oid", "perm")
 
 
-def text_letters(objects: DataFrame) -> DataFrame:
-    """Distinct (acl, principal_type, oid, letter) of the named access entries of each ACL text."""
-    texts = objects.select("acl").where(F.col("acl").isNotNull()).distinct()
-    return (explode_entries(texts, "acl", ["acl"]).where(F.col("scope") == "access")
-            .select("acl", "principal_type", "oid", F.explode(letters("perm")).alias("letter")).distinct())
-
-
 def actual_letters(objects: DataFrame) -> DataFrame:
     """One row per (url, principal_type, oid, letter) of the named access entries.
 
-    Letters are derived once per distinct ACL text; URLs are unique, so the join back to
-    the objects needs no further de-duplication.
+    Each object's ACL text is parsed within its row, so nothing is shuffled.
     """
-    return objects.select("url", "acl").join(text_letters(objects), "acl").select(
-        "url", "principal_type", "oid", "letter")
+    entries = F.transform(F.split("acl", ","), lambda e: F.split(F.trim(e), ":"))
+    named = F.filter(entries, lambda p: F.get(p, 0).isin("user", "group") & (F.get(p, 1) != "") & (F.size(p) == 3))
+    held = F.transform(named, lambda p: F.transform(letters(F.get(p, 2)), lambda x: F.concat_ws(":", F.get(p, 0), F.get(p, 1), x)))
+    rows = objects.select("url", F.explode(F.array_distinct(F.flatten(held))).alias("held"))
+    part = [F.split_part("held", F.lit(":"), F.lit(n)) for n in (1, 2, 3)]
+    return rows.select("url", *[p.alias(name) for p, name in zip(part, ("principal_type", "oid", "letter"), strict=True)])
 
 
 def orphan_entries(objects: DataFrame, directory: DataFrame) -> DataFrame:
