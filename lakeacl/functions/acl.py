@@ -42,6 +42,17 @@ def explode_entries(df: DataFrame, text_col: str, keep: list[str], with_pos: boo
                          & F.col("n_parts").isin(2, 3)).drop("n_parts"))
 
 
+def named_entries(acl) -> Column:
+    """Array of ``scope, principal_type, oid, perm`` of an ACL's named entries, of any principal type.
+
+    The text is parsed within its row; a null text gives null.
+    """
+    parts = F.transform(F.split(_col(acl), ","), lambda e: F.split(F.trim(e), ":"))
+    scoped = F.transform(parts, lambda p: F.when(F.get(p, 0) == "default", p).otherwise(F.concat(F.array(F.lit("access")), p)))
+    named = F.filter(scoped, lambda p: (F.size(p) == 4) & (F.get(p, 2) != ""))
+    return F.transform(named, lambda p: F.struct(*[F.get(p, k).alias(name) for k, name in enumerate(("scope", "principal_type", "oid", "perm"))]))
+
+
 def perm_mask(perm) -> Column:
     """Mask of the letters r, w and x present in a permission text."""
     p = _col(perm)

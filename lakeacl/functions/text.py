@@ -59,6 +59,18 @@ def perm_map_json(c) -> Column:
                                                    it["permList"].alias("perm_list")))
 
 
+def whole_json(c, schema: str, single_quotes: bool = False) -> Column:
+    """Text parsed as ``schema``, or null unless all of it is one JSON value of that type.
+
+    Spark's parser ignores what follows the first value. So the text is also read as the first of
+    two list elements, the second being its own hash: anything after the value displaces that one.
+    """
+    text, options = _col(c), {"allowSingleQuotes": str(single_quotes).lower()}
+    mark = F.xxhash64(text).cast("string")
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>", options)
+    return F.when((F.size(pair) == 2) & (F.get(pair, 1) == mark), F.from_json(text, schema, options))
+
+
 def names(arr, lower: bool = False) -> Column:
     """Trimmed, non-empty elements of a possibly null string array."""
     items = F.transform(F.coalesce(_col(arr), F.array().cast("array<string>")), lambda x: F.trim(x))

@@ -58,6 +58,12 @@ def strict_ancestors(url) -> Column:
     return F.when(n >= 3, F.transform(F.sequence(F.lit(3), n), lambda i: F.call_function("substring_index", u, F.lit("/"), i)))
 
 
+def parent(url) -> Column:
+    """The URL without its last segment."""
+    u = _col(url)
+    return F.substring(u, F.lit(1), F.length(u) - F.length(F.substring_index(u, "/", -1)) - 1)
+
+
 _LAKE_URL = r"^https://([^/]*)/([^/]*)(/(.*))?$"
 
 

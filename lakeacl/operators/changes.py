@@ -160,11 +160,6 @@ def perm_rows(changes: DataFrame) -> DataFrame:
             .distinct())
 
 
-def unparsable_images(changes: DataFrame) -> DataFrame:
-    """Images whose permission text is present but does not parse, for quarantine."""
-    return dedupe(changes).where(F.col("perm_map_list").isNotNull() & perm_map_json("perm_map_list").isNull())
-
-
 def merge_metrics(changes: DataFrame) -> DataFrame:
     """Per version: images, policies, inserts, deletes, updates and the capture times."""
     return dedupe(changes).groupBy("version").agg(

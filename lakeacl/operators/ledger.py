@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeacl.functions.text import whole_json
+
 KINDS = ["dequeued", "batch", "abort", "result", "dead_letter"]
 MARKERS = ["abort", "result", "dead_letter"]
 
@@ -108,18 +110,9 @@ RECOVERED = "Recovered from poison queue. Awaiting retry..."
 
 
 def dead_letter_ids(events: DataFrame) -> DataFrame:
-    """(event_id, txn_id) of dead-letter messages carrying an integer id; others are dropped."""
-    d = events.where(F.col("kind") == "dead_letter")
-    parsed = F.from_json("message", "id BIGINT", {"mode": "PERMISSIVE"})
-    raw = F.get_json_object("message", "$.id")
-    return (d.select("event_id", parsed["id"].alias("txn_id"), raw.alias("raw"))
-            .where(F.col("txn_id").isNotNull() & F.col("raw").rlike(r"^-?[0-9]+$")).select("event_id", "txn_id"))
-
-
-def unparsable_dead_letters(events: DataFrame) -> DataFrame:
-    """Dead-letter events whose message lacks an integer id, for quarantine."""
-    d = dedupe_events(events.where(F.col("kind") == "dead_letter"))
-    return d.join(dead_letter_ids(d), "event_id", "left_anti")
+    """(event_id, txn_id) of dead-letter messages that are a JSON object with an integer id; others are dropped."""
+    letters = events.where(F.col("kind") == "dead_letter")
+    return letters.select("event_id", whole_json("message", "id BIGINT")["id"].alias("txn_id")).where(F.col("txn_id").isNotNull())
 
 
 def poison(ledger: DataFrame, ids: DataFrame, requeue: bool = False) -> DataFrame:

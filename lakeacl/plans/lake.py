@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeacl.operators import acls, audit, ledger
+from lakeacl.operators import access, acls, audit, catalog, ledger, quarantine
 from lakeacl.plans.context import Lake
 from lakeacl.session import materialize
 from lakeacl.sources.tables import Tables
@@ -128,6 +128,24 @@ def acl_entry_limit(spark: SparkSession, folder: str, max_entries: int = 32) ->
     return audit.entry_limit(lake.rgrants, lake.t.lake_objects, max_entries)
 
 
+def stale_access_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Work items that take away what deleted and disabled accounts still hold in the lake."""
+    t = Tables(spark, folder)
+    return access.stale_removal(t.lake_objects, t.directory_entries)
+
+
+def table_access_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Who can read or write how many files and bytes of each table, by the ACLs that the lake holds."""
+    t = Tables(spark, folder)
+    return access.table_access(catalog.metastore_catalog(t.hive_dbs, t.hive_tbls, t.hive_sds), t.lake_objects, t.directory_entries)
+
+
+def unreadable_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Change images, dead letters and work items whose text cannot be parsed, for their owners to mend."""
+    t = Tables(spark, folder)
+    return quarantine.unreadable(t.policy_changes, t.txn_events, t.txn_ledger)
+
+
 def transaction_lifecycle_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """The lifecycle fold kept current by a stream over the event log.
 

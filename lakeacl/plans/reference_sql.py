@@ -783,6 +783,58 @@ join vals v on v.side = i.side and v.repository_name is not distinct from m.repo
 
 
 # Query name to its reference SQL.
+_NAMED_ENTRIES_SQL = """
+texts as (select distinct acl from lake_objects where acl is not null),
+entries as (select acl, trim(e) as entry from (select acl, unnest(string_split(acl, ',')) as e from texts)),
+parts as (select acl, starts_with(entry, 'default:') as is_default,
+                 string_split(case when starts_with(entry, 'default:') then entry[9:] else entry end, ':') as p from entries),
+named as (select acl, is_default, p[1] as principal_type, p[2] as oid, p[3] as perm from parts where len(p) = 3 and p[2] <> '')
+"""
+
+STALE_ACCESS_REMOVAL_SQL = f"""
+with {_NAMED_ENTRIES_SQL},
+stale as (
+  select distinct url, principal_type, oid from lake_objects join named using (acl)
+  where oid not in (select oid from directory_entries where account_enabled is distinct from false)),
+taken as (
+  select * from stale s where not exists (
+    select 1 from stale a where a.principal_type = s.principal_type and a.oid = s.oid and starts_with(s.url, a.url || '/'))),
+reached as (
+  select t.url, count(distinct o.url) as n_objects from taken t join stale o using (principal_type, oid)
+  where o.url = t.url or starts_with(o.url, t.url || '/') group by t.url)
+select url, string_agg(principal_type || ':' || oid || ',default:' || principal_type || ':' || oid, ','
+                       order by case principal_type when 'user' then 0 when 'group' then 1 else 2 end, principal_type, oid),
+       count(*), any_value(n_objects), 'remove', 'setAccessControlRecursive', 'Pending'
+from taken join reached using (url) group by url
+"""
+
+TABLE_ACCESS_REPORT_SQL = f"""
+with {_NAMED_ENTRIES_SQL},
+masks as (select acl, bool_and(contains(p[3], 'r')) as r, bool_and(contains(p[3], 'w')) as w
+          from parts where not is_default and p[1] = 'mask' and p[2] = '' group by acl),
+held as (
+  select acl, principal_type, oid, bool_or(contains(perm, 'r')) and coalesce(any_value(r), true) as reads,
+         bool_or(contains(perm, 'w')) and coalesce(any_value(w), true) as writes
+  from named left join masks using (acl) where not is_default group by acl, principal_type, oid),
+located as (
+  select tbl_id, d.name as db_name, tbl_name, regexp_replace(location, '/+$', '') as loc
+  from hive_tbls join hive_dbs d using (db_id) join hive_sds using (sd_id)),
+tables as (
+  select tbl_id, db_name, tbl_name, case
+    when regexp_matches(loc, '^abfss?://[^@/]+@[^/]+/') then regexp_replace(loc, '^abfss?://([^@/]+)@([^/]+)(/.*)$', 'https://\\2/\\1\\3')
+    when starts_with(loc, 'hdfs://') and contains(loc, '/warehouse')
+    then 'https://lake01.dfs.core.example/warehouse' || loc[instr(loc, '/warehouse') + 10:] end as root
+  from located),
+files as (
+  select tbl_id, db_name, tbl_name, acl, count(*) as files, sum(coalesce(content_length, 0)) as bytes
+  from tables join lake_objects on url = root or starts_with(url, root || '/') where not is_dir group by all),
+totals as (select tbl_id, sum(files) as total from files group by tbl_id)
+select tbl_id, db_name, tbl_name, principal_type, oid, (select min(trim(name)) from directory_entries e where e.oid = held.oid),
+       any_value(total)::bigint, coalesce(sum(files) filter (reads), 0)::bigint, coalesce(sum(files) filter (writes), 0)::bigint,
+       coalesce(sum(bytes) filter (reads), 0)::bigint, coalesce(sum(bytes) filter (writes), 0)::bigint
+from files join held using (acl) join totals using (tbl_id) where reads or writes group by tbl_id, db_name, tbl_name, principal_type, held.oid
+"""
+
 REFERENCE_SQL = {
     "storage_url_rewrite": STORAGE_URL_REWRITE_SQL,
     "hive_policy_filter": HIVE_POLICY_FILTER_SQL,
@@ -831,4 +883,6 @@ REFERENCE_SQL = {
     "policy_page_flatten": POLICY_PAGE_FLATTEN_SQL,
     "policy_merge": POLICY_MERGE_SQL,
     "policy_change_feed": POLICY_CHANGE_FEED_SQL,
+    "stale_access_removal": STALE_ACCESS_REMOVAL_SQL,
+    "table_access_report": TABLE_ACCESS_REPORT_SQL,
 }
