@@ -152,18 +152,19 @@ def merge_actions(old: DataFrame, new: DataFrame, key: list[str] = KEY) -> DataF
 IMAGE_COLUMNS = ["policy_name", "is_enabled", "databases", "tables", "table_type"]
 
 
-def change_feed(old: DataFrame, new: DataFrame, version: int = 1, key: list[str] = KEY) -> DataFrame:
+def change_feed(old: DataFrame, new: DataFrame, version: int = 1, key: list[str] = KEY,
+                columns: list[str] = IMAGE_COLUMNS) -> DataFrame:
     """Delete (op 1), insert (op 2) and before/after (ops 3, 4) images between two tables."""
     actions = merge_actions(old, new, key).where(F.col("action") != "same")
-    o = old.select(*key, *[F.col(c).alias("o_" + c) for c in IMAGE_COLUMNS])
-    n = new.select(*key, *[F.col(c).alias("n_" + c) for c in IMAGE_COLUMNS])
+    o = old.select(*key, *[F.col(c).alias("o_" + c) for c in columns])
+    n = new.select(*key, *[F.col(c).alias("n_" + c) for c in columns])
     j = actions.join(o, key, "left").join(n, key, "left")
 
     def image(op, side):
-        return F.struct(F.lit(op).alias("op"), *[F.col(side + c).alias(c) for c in IMAGE_COLUMNS])
+        return F.struct(F.lit(op).alias("op"), *[F.col(side + c).alias(c) for c in columns])
 
     images = (F.when(F.col("action") == "delete", F.array(image(1, "o_")))
               .when(F.col("action") == "insert", F.array(image(2, "n_")))
               .otherwise(F.array(image(3, "o_"), image(4, "n_"))))
     return (j.select(*key, F.inline(images))
-            .select(F.lit(version).cast("bigint").alias("version"), *key, "op", *IMAGE_COLUMNS))
+            .select(F.lit(version).cast("bigint").alias("version"), *key, "op", *columns))

@@ -4,6 +4,8 @@
   images (partitioned by version), the grant snapshot, unknown databases, a run row.
 - ``run_sync``: the work items that the run adds or changes (ledger partition), their queue
   messages, the policies it read, and last the run row with its checkpoint, which commits it.
+- ``run_ingest_sync``: both, the sync reading the change feed that the ingest wrote.
+- ``run_quarantine``: the records that no job can read.
 - ``run_apply``: resulting ACL entries, resume batches, per-item counters with
   ``acl_count`` and the folded transaction state.
 - ``run_audit``: stamped findings appended under their audit time.
@@ -20,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from lakeacl.operators import acls, audit, catalog, changes, ledger, policies, validation
+from lakeacl.operators import acls, audit, catalog, changes, ledger, policies, quarantine, validation
+from lakeacl.operators.feed import written_images
 from lakeacl.plans import sync as sync_plans
 from lakeacl.plans.context import Lake
 from lakeacl.session import materialize
@@ -52,13 +55,14 @@ def run_ingest(spark: SparkSession, folder: str, out: str, version: int | None =
     old = materialize(previous) if previous is not None else new.limit(0)
     feed_path = f"{out}/policy_changes"
     feed = _read(spark, feed_path)
-    if version is None:
-        version = ((feed.select(F.max("version")).first()[0] or 0) + 1) if feed is not None else 1
-    images = materialize(policies.change_feed(old, new, version))
+    last, newest = feed.select(F.max("version"), F.max("seq")).first() if feed is not None else (None, None)
+    version = version or (last or 0) + 1
+    images = materialize(written_images(old, new, lake.t.hive_dbs, version, newest or 0))
     n_new = new.count()
     if n_new:
-        replace_table(new, f"{out}/policies")
+        # The feed comes first: a run that breaks here repeats its images, which does no harm, and loses none.
         append_run(images, feed_path, "version", version)
+        replace_table(new, f"{out}/policies")
         replace_table(lake.grants(), f"{out}/grant_snapshot")
     expanded = catalog.expand_databases(staged.where(policies.is_hive_policy()), lake.t.hive_dbs)
     unknown = catalog.database_locations(expanded, lake.t.hive_dbs).where(F.size("unknown") > 0)
@@ -88,7 +92,7 @@ def ledger_state(recorded: DataFrame, out: str, before: int | None = None) -> Da
 
 
 def run_sync(spark: SparkSession, folder: str, out: str, after: int | None = None, run_id: int | None = None,
-             upto: int | None = None) -> dict[str, int | None]:
+             upto: int | None = None, feed: DataFrame | None = None) -> dict[str, int | None]:
     """One sync run, from the policies that the last committed run left to the change feed's newest ones.
 
     The run writes the policies it read, the work items it decided and their queue messages, each
@@ -98,10 +102,11 @@ def run_sync(spark: SparkSession, folder: str, out: str, after: int | None = Non
     folders of committed runs only.
 
     ``after`` stands in for the last run's policies where there is none: the policies as of that
-    version. ``upto`` limits what is read of the feed, and ``run_id`` repeats a run.
+    version. ``upto`` limits what is read of the feed, and ``run_id`` repeats a run. ``feed`` is the
+    change feed to sync, by default that of ``folder``.
     """
     lake = Lake(spark, folder)
-    feed = lake.t.policy_changes
+    feed = lake.t.policy_changes if feed is None else feed
     rid = run_id
     if rid is None:
         newest = [df.select(F.max("run_id")).first()[0] or 0 for df in (lake.t.txn_ledger, committed_runs(spark, out))]
@@ -126,6 +131,19 @@ def run_sync(spark: SparkSession, folder: str, out: str, after: int | None = Non
             "aborts": rows.where(F.col("trans_status") == "Abort").count()}
 
 
+def run_ingest_sync(spark: SparkSession, folder: str, out: str) -> dict[str, int | None]:
+    """Ingest the newest polls, then sync what the ingest's own change feed tells; without a new poll, no work is added."""
+    run_ingest(spark, folder, out)
+    return run_sync(spark, folder, out, feed=spark.read.parquet(f"{out}/policy_changes"))
+
+
+def run_quarantine(spark: SparkSession, folder: str, out: str) -> dict[str, int]:
+    """Write the records that no job can read, for their owners; the other jobs go on without them."""
+    t = Lake(spark, folder).t
+    replace_table(quarantine.unreadable(t.policy_changes, t.txn_events, t.txn_ledger), f"{out}/unreadable_records")
+    return {"unreadable": spark.read.parquet(f"{out}/unreadable_records").count()}
+
+
 def run_apply(spark: SparkSession, folder: str, out: str) -> dict[str, int]:
     lake = Lake(spark, folder)
     t = lake.t
