@@ -35,8 +35,13 @@ def range_read(changes: DataFrame, after: int | None = 1000, upto: int | None =
 
 def classify(changes: DataFrame) -> DataFrame:
     """Hive images with their kind, enabled flag and resource list text."""
+    return with_kind(changes).where("service = 'hive'").drop("service")
+
+
+def with_kind(changes: DataFrame) -> DataFrame:
+    """Images of every ``service`` with their kind, enabled flag and resource list text."""
     kind = F.when(F.col("op") == 1, "delete").when(F.col("op") == 2, "insert").when(F.col("op").isin(3, 4), "update")
-    return (dedupe(changes).where(F.lower(F.trim("service_type")) == "hive")
+    return (dedupe(changes).withColumn("service", F.lower(F.trim("service_type")))
             .withColumn("kind", kind)
             .withColumn("enabled", F.coalesce(F.lower(F.trim("status")).isin("enabled", "true"), F.lit(False)))
             .withColumn("resource", F.coalesce("resources", "paths")))
@@ -78,13 +83,15 @@ NET_COLUMNS = ["repository_name", "id", "kind", "before_enabled", "after_enabled
                "after_perm_map_list", "before_resource", "after_resource"]
 
 
-def newest_images(classified: DataFrame) -> DataFrame:
+def newest_images(classified: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """The last image of each policy, in order of (version, seq, op), also where it is a delete.
 
+    Columns named in ``more`` are kept beside those of ``IMAGE_FIELDS``.
+
     The result can be joined with later images and reduced again, so a run needs only the
     images that the last one left, and images that come late or twice change nothing wrongly.
     """
-    img = F.struct(*IMAGE_FIELDS)
+    img = F.struct(*IMAGE_FIELDS, *more)
     return (classified.groupBy("repository_name", "id").agg(F.max_by(img, F.struct("version", "seq", "op")).alias("image"))
             .select("repository_name", "id", "image.*"))
 

@@ -4,7 +4,8 @@
   images (partitioned by version), the grant snapshot, unknown databases, a run row.
 - ``run_sync``: the work items that the run adds or changes (ledger partition), their queue
   messages, the policies it read, and last the run row with its checkpoint, which commits it.
-- ``run_ingest_sync``: both, the sync reading the change feed that the ingest wrote.
+- ``run_path_sync``: the same for policies on HDFS paths, in the same ledger.
+- ``run_ingest_sync``: ingest and sync, the sync reading the change feed that the ingest wrote.
 - ``run_quarantine``: the records that no job can read.
 - ``run_apply``: resulting ACL entries, resume batches, per-item counters with
   ``acl_count`` and the folded transaction state.
@@ -18,12 +19,13 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from lakeacl.operators import acls, audit, catalog, changes, ledger, policies, quarantine, validation
 from lakeacl.operators.feed import written_images
+from lakeacl.plans import paths
 from lakeacl.plans import sync as sync_plans
 from lakeacl.plans.context import Lake
 from lakeacl.session import materialize
@@ -107,11 +109,8 @@ def run_sync(spark: SparkSession, folder: str, out: str, after: int | None = Non
     """
     lake = Lake(spark, folder)
     feed = lake.t.policy_changes if feed is None else feed
-    rid = run_id
-    if rid is None:
-        newest = [df.select(F.max("run_id")).first()[0] or 0 for df in (lake.t.txn_ledger, committed_runs(spark, out))]
-        rid = max(newest) + 1
-    last = committed_runs(spark, out, rid).orderBy(F.desc("run_id")).select("run_id", "checkpoint").first()
+    rid = next_run(lake, out) if run_id is None else run_id
+    last = last_run(spark, out, "policy_sync", rid)
     ledger = materialize(ledger_state(lake.t.txn_ledger, out, rid))
     images = changes.classify(changes.range_read(feed, None, upto))
     if last is not None:
@@ -121,16 +120,52 @@ def run_sync(spark: SparkSession, folder: str, out: str, after: int | None = Non
     append_run(changes.newest_images(images), f"{out}/synced_policies", "run_id", rid)
     new = spark.read.parquet(f"{out}/synced_policies/run_id={rid}")
     checkpoint, stamped = changes.range_read(feed, None, upto).select(F.max("version"), F.max("captured_at").cast("string")).first()
-    append_run(sync_plans.sync_states(lake, materialize(old), new, ledger, rid, stamped), f"{out}/txn_ledger", "sync_run", rid)
-    rows = spark.read.parquet(f"{out}/txn_ledger/sync_run={rid}")
+    work = sync_plans.sync_states(lake, materialize(old), new, ledger, rid, stamped)
+    return commit_run(work, out, "policy_sync", rid, after, checkpoint)
+
+
+def next_run(lake: Lake, out: str) -> int:
+    """The id of the next sync run: one above those of the ledger and of all committed runs."""
+    return 1 + max(df.select(F.max("run_id")).first()[0] or 0 for df in (lake.t.txn_ledger, committed_runs(lake.spark, out)))
+
+
+def last_run(spark: SparkSession, out: str, application: str, before: int) -> Row | None:
+    """``run_id`` and ``checkpoint`` of an application's newest committed run before run ``before``."""
+    runs = committed_runs(spark, out, before).where(F.col("application") == application)
+    return runs.orderBy(F.desc("run_id")).select("run_id", "checkpoint").first()
+
+
+def commit_run(work: DataFrame, out: str, application: str, run_id: int, after: int | None, checkpoint: int | None) -> dict[str, int | None]:
+    """Write a run's ledger rows ``work`` and their queue messages, then the row in ``runs`` that makes them count."""
+    spark = work.sparkSession
+    append_run(work, f"{out}/txn_ledger", "sync_run", run_id)
+    rows = spark.read.parquet(f"{out}/txn_ledger/sync_run={run_id}")
     queued = rows.where(F.col("trans_status") == "Queued").withColumn("trans_status", F.lit("Pending"))
-    write_messages(validation.export_messages(queued), f"{out}/work_items/run_id={rid}")
-    run = spark.createDataFrame([("policy_sync", after, checkpoint, None, rid)], RUN_COLUMNS)
-    append_run(run.withColumn("end_run", F.current_timestamp()), f"{out}/runs", "run_id", rid)
-    return {"run_id": rid, "after": after, "checkpoint": checkpoint, "rows": rows.count(), "queued": queued.count(),
+    write_messages(validation.export_messages(queued), f"{out}/work_items/run_id={run_id}")
+    run = spark.createDataFrame([(application, after, checkpoint, None, run_id)], RUN_COLUMNS)
+    append_run(run.withColumn("end_run", F.current_timestamp()), f"{out}/runs", "run_id", run_id)
+    return {"run_id": run_id, "after": after, "checkpoint": checkpoint, "rows": rows.count(), "queued": queued.count(),
             "aborts": rows.where(F.col("trans_status") == "Abort").count()}
 
 
+def run_path_sync(spark: SparkSession, folder: str, out: str, upto: int | None = None) -> dict[str, int | None]:
+    """One sync run for policies on HDFS paths, from the policies that its last committed run left.
+
+    Its work items join the ledger of ``run_sync`` and are validated with it, against the grants of hive
+    and HDFS policies together. The run is committed in the same way.
+    """
+    lake = Lake(spark, folder)
+    rid = next_run(lake, out)
+    last = last_run(spark, out, "path_sync", rid)
+    feed = changes.range_read(lake.t.policy_changes, None, upto)
+    append_run(paths.newest_policies(feed), f"{out}/synced_path_policies", "run_id", rid)
+    new = spark.read.parquet(f"{out}/synced_path_policies/run_id={rid}")
+    old = new.limit(0) if last is None else spark.read.parquet(f"{out}/synced_path_policies/run_id={last['run_id']}")
+    ledger = materialize(ledger_state(lake.t.txn_ledger, out, rid))
+    checkpoint = feed.select(F.max("version")).first()[0]
+    return commit_run(paths.sync_states(lake, old, new, ledger, rid), out, "path_sync", rid, last and last["checkpoint"], checkpoint)
+
+
 def run_ingest_sync(spark: SparkSession, folder: str, out: str) -> dict[str, int | None]:
     """Ingest the newest polls, then sync what the ingest's own change feed tells; without a new poll, no work is added."""
     run_ingest(spark, folder, out)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeacl.operators import access, acls, audit, catalog, ledger, quarantine
+from lakeacl.operators import access, acls, audit, catalog, ledger, quarantine, schedule
 from lakeacl.plans.context import Lake
 from lakeacl.session import materialize
 from lakeacl.sources.tables import Tables
@@ -174,3 +174,8 @@ def dead_letter_stream(spark: SparkSession, folder: str, max_files: int | None =
     current = events.dead_letter_state(spark, Tables(spark, folder).txn_ledger, state, requeue)
     current.write.mode("overwrite").parquet(f"{state}/current")
     return spark.read.parquet(f"{state}/current")
+
+
+def work_item_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """Waves in which the ledger's runnable work items can run side by side, and what each item waits for."""
+    return schedule.waves(Tables(spark, folder).txn_ledger)
