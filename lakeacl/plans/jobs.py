@@ -5,6 +5,7 @@
 - ``run_sync``: the work items that the run adds or changes (ledger partition), their queue
   messages, the policies it read, and last the run row with its checkpoint, which commits it.
 - ``run_path_sync``: the same for policies on HDFS paths, in the same ledger.
+- ``run_schedule``: names in the ledger the work item that each runnable one waits for.
 - ``run_ingest_sync``: ingest and sync, the sync reading the change feed that the ingest wrote.
 - ``run_quarantine``: the records that no job can read.
 - ``run_apply``: resulting ACL entries, resume batches, per-item counters with
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from lakeacl.operators import acls, audit, catalog, changes, ledger, policies, quarantine, validation
+from lakeacl.operators import acls, audit, catalog, changes, ledger, policies, quarantine, schedule, validation
 from lakeacl.operators.feed import written_images
 from lakeacl.plans import paths
 from lakeacl.plans import sync as sync_plans
@@ -166,6 +167,25 @@ def run_path_sync(spark: SparkSession, folder: str, out: str, upto: int | None =
     return commit_run(paths.sync_states(lake, old, new, ledger, rid), out, "path_sync", rid, last and last["checkpoint"], checkpoint)
 
 
+def run_schedule(spark: SparkSession, folder: str, out: str) -> dict[str, int]:
+    """Write ``depends_on`` of the ledger's runnable work items, as a run that changes rows but queues no work again.
+
+    ``schedule`` under ``out`` holds the waves; the ledger gets only the rows whose ``depends_on`` is new.
+    """
+    lake = Lake(spark, folder)
+    rid = next_run(lake, out)
+    ledger = materialize(ledger_state(lake.t.txn_ledger, out, rid))
+    replace_table(schedule.waves(ledger), f"{out}/schedule")
+    waves = spark.read.parquet(f"{out}/schedule")
+    waits = waves.select("txn_id", F.col("depends_on").alias("awaited"))
+    changed = ledger.join(waits, "txn_id").where(~F.col("awaited").eqNullSafe(F.col("depends_on")))
+    append_run(changed.withColumn("depends_on", F.col("awaited")).drop("awaited"), f"{out}/txn_ledger", "sync_run", rid)
+    run = spark.createDataFrame([("schedule", None, None, None, rid)], RUN_COLUMNS)
+    append_run(run.withColumn("end_run", F.current_timestamp()), f"{out}/runs", "run_id", rid)
+    return {"run_id": rid, "items": waves.count(), "waves": (waves.select(F.max("wave")).first()[0] or 0) + 1,
+            "changed": spark.read.parquet(f"{out}/txn_ledger/sync_run={rid}").count()}
+
+
 def run_ingest_sync(spark: SparkSession, folder: str, out: str) -> dict[str, int | None]:
     """Ingest the newest polls, then sync what the ingest's own change feed tells; without a new poll, no work is added."""
     run_ingest(spark, folder, out)

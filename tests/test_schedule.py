@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 from lakeacl.operators import schedule
+from lakeacl.plans import jobs
+from lakeacl.sources.tables import Tables
 
 ROOT = "https://h/c"
 COLUMNS = "txn_id long, run_id long, storage_url string, trans_action string, trans_mode string, acentry string, trans_status string"
@@ -46,3 +48,15 @@ def test_waves_of_random_work(spark):
 
 def test_no_work(spark):
     assert schedule.waves(spark.createDataFrame([], COLUMNS)).isEmpty()
+
+
+def test_the_ledger_names_what_each_item_waits_for(spark, sf001, tmp_path):
+    out, recorded = str(tmp_path), Tables(spark, sf001).txn_ledger
+    first = jobs.run_schedule(spark, sf001, out)
+    assert first["waves"] > 1 and first["changed"] > 0
+    names = COLUMNS.replace(" long", "").replace(" string", "").split(", ")
+    expected = by_pairs([tuple(r) for r in recorded.select(*names).collect()])
+    ledger = jobs.ledger_state(recorded, out)
+    assert ledger.count() == recorded.count()
+    assert {r.txn_id: r.depends_on for r in ledger.collect() if r.txn_id in expected} == {txn: other for txn, (_, other) in expected.items()}
+    assert jobs.run_schedule(spark, sf001, out)["changed"] == 0
