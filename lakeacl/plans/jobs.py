@@ -107,6 +107,8 @@ def run_sync(spark: SparkSession, folder: str, out: str, after: int | None = Non
     ``after`` stands in for the last run's policies where there is none: the policies as of that
     version. ``upto`` limits what is read of the feed, and ``run_id`` repeats a run. ``feed`` is the
     change feed to sync, by default that of ``folder``.
+
+    What HDFS policies grant, as of the last committed ``run_path_sync``, survives the run.
     """
     lake = Lake(spark, folder)
     feed = lake.t.policy_changes if feed is None else feed
@@ -121,7 +123,9 @@ def run_sync(spark: SparkSession, folder: str, out: str, after: int | None = Non
     append_run(changes.newest_images(images), f"{out}/synced_policies", "run_id", rid)
     new = spark.read.parquet(f"{out}/synced_policies/run_id={rid}")
     checkpoint, stamped = changes.range_read(feed, None, upto).select(F.max("version"), F.max("captured_at").cast("string")).first()
-    work = sync_plans.sync_states(lake, materialize(old), new, ledger, rid, stamped)
+    synced = last_run(spark, out, "path_sync", rid)
+    others = paths.path_grants(lake, spark.read.parquet(f"{out}/synced_path_policies/run_id={synced['run_id']}")) if synced else None
+    work = sync_plans.sync_states(lake, materialize(old), new, ledger, rid, stamped, others)
     return commit_run(work, out, "policy_sync", rid, after, checkpoint)
 
 

@@ -69,6 +69,17 @@ def changed_access(given: Granted) -> DataFrame:
                                            F.when(F.col("new") == 0, "remove").otherwise("modify").alias("trans_mode"))
 
 
+def in_force(given: Granted) -> DataFrame:
+    """The resolved grants that hold after the changes."""
+    return materialize(given.targets.where("side = 'new'").join(given.letters, SIDE).select(*KEY, *PLACE, "mask").distinct())
+
+
+def path_grants(lake: Lake, policies: DataFrame) -> DataFrame:
+    """The resolved grants of the HDFS policies among the ``newest_policies``."""
+    named = policies.where("service = 'hdfs'")
+    return in_force(granted(lake, named.limit(0), named))
+
+
 def hdfs_policy_sync(spark: SparkSession, folder: str, after: int | None = 1000, upto: int | None = None) -> DataFrame:
     """Whose access changes at the folders of HDFS policies, for the policy changes after checkpoint ``after``.
 
@@ -96,5 +107,4 @@ def sync_states(lake: Lake, old: DataFrame, new: DataFrame, ledger: DataFrame, r
         F.lit(11).alias("trans_type"), F.lit(None).cast("bigint").alias("min_policy_id"))
     newest = ledger.select(F.max("txn_id")).first()[0] or 0
     work = workitems.corrections(workitems.numbered(rows, [F.desc("trans_mode"), *PLACE], newest), run_id)
-    in_force = given.targets.where("side = 'new'").join(given.letters, SIDE).select(*KEY, *PLACE, "mask").distinct()
-    return settle(work, ledger, materialize(in_force), run_id)
+    return settle(work, ledger, in_force(given), run_id)

@@ -324,10 +324,16 @@ def sync_run(lake: Lake, net: DataFrame, ledger: DataFrame, run_id: int, entered
     return settle(recorded_work(lake, materialize(net), ledger, run_id, entered_at), ledger, rgrants, run_id)
 
 
-def sync_states(lake: Lake, old: DataFrame, new: DataFrame, ledger: DataFrame, run_id: int, entered_at: str) -> DataFrame:
-    """The sync run that turns the access of one state of the policies (``newest_images``) into that of another."""
+def sync_states(lake: Lake, old: DataFrame, new: DataFrame, ledger: DataFrame, run_id: int, entered_at: str,
+                others: DataFrame | None = None) -> DataFrame:
+    """The sync run that turns the access of one state of the policies (``newest_images``) into that of another.
+
+    ``others`` are resolved grants that hold beside those of the policies and must survive the run.
+    """
     before, after = changes.in_force(old), changes.in_force(new)
     _, rgrants = granted(lake, after.where("after_enabled"))
+    if others is not None:
+        rgrants = rgrants.unionByName(others)
     return sync_run(lake, changes.between(before, after), ledger, run_id, entered_at, rgrants)
 
 

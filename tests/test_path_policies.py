@@ -67,6 +67,17 @@ def test_path_policies_begin_change_and_end(spark, tmp_path):
     assert {(url, oid): entries[url, oid] for url, _, oid, *_ in CHANGED} == {(url, oid): new for url, _, oid, _, new, _ in CHANGED}
 
 
+def test_hive_sync_leaves_what_path_policies_grant(spark, tmp_path):
+    folder, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    write_tables(spark, folder, [image(1000, 1, 2, 1, READ, "a"), path_image(1000, 2, 2, 2, [("u1", "write")], "a.db/t1"),
+                                 image(1001, 3, 1, 1, READ, "a")])
+    jobs.run_path_sync(spark, folder, out, upto=1000)
+    run = jobs.run_sync(spark, folder, out, after=1000)
+    work = jobs.ledger_state(Tables(spark, folder).txn_ledger, out).where(f"run_id = {run['run_id']} and trans_status = 'Queued'")
+    assert [(r.storage_url, r.acentry) for r in work.orderBy("txn_id").collect()] == [
+        (f"{LAKE}/a.db", "user:o1,default:user:o1"), (f"{LAKE}/a.db/t1", "user:o1:-w-,default:user:o1:-w-")]
+
+
 def test_against_plain_unions_of_letters(spark, odd):
     lake = Lake(spark, odd)
     feed = changes.with_kind(lake.t.policy_changes).where("op <> 3")
