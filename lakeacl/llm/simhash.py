@@ -132,13 +132,14 @@ def near_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     A near pair shares several keys. The join keeps the match of the first pair of segments
     that holds at most two errors, and for a segment with at most one error only the match
     on a's nearest codeword, so that a pair comes out once, or a few times if one segment
-    holds two errors.
+    holds two errors. Each fingerprint has many keys, which Spark does not foresee: it would
+    broadcast them all, judging by the few bytes of the fingerprints.
     """
     if max_bits > MAX_BITS:
         raise ValueError(f"the keys find at most {MAX_BITS} differing bits")
     keys = golay_keys(prints)
     left = keys.where("near > 0").selectExpr("fingerprint as a", "key", "near")
-    right = keys.selectExpr("fingerprint as b", "key as other")
+    right = keys.selectExpr("fingerprint as b", "key as other").hint("merge")
     errors = [f"bit_count((a ^ b) & {((1 << length) - 1) << first if first + length < 64 else -(1 << first)}L)"
               for first, length in SEGMENTS]
     matches = " ".join(

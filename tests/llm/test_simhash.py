@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from lakeacl.llm import simhash
 from lakeacl.llm.components import connected_components
 
@@ -22,6 +24,12 @@ def test_every_near_pair_is_found(spark):
     assert len(pairs) < 3 * len(want)
 
 
+def test_keys_are_not_broadcast(spark, capsys):
+    simhash.near_pairs(spark.range(1000).select(F.xxhash64("id").alias("fingerprint"))).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_equal_brute_force(spark):
     rng = random.Random(6)
     edges = [(rng.randrange(300), rng.randrange(300)) for _ in range(170)] + [(k, k + 1) for k in range(400, 440)] + [(500, 500 + k) for k in range(90)]
