@@ -96,3 +96,10 @@ def test_validation_rules(spark, ledger):
     resync = validation.resync_aborted(ledger, aborts.withColumn("resync", F.lit(True)), grants)
     assert {(r.url, r.oid, r.rwx, r.trans_mode, r.acentry) for r in resync.collect()} == {
         (f"{ROOT}/a", "u1", "---", "remove", "user:u1,default:user:u1"), (f"{ROOT}/a/x", "u1", "rw-", "modify", "user:u1:rw-,default:user:u1:rw-")}
+
+
+def test_repairs_worked_out_for_groups_are_those_of_each_object(spark, odd):
+    lake = Lake(spark, odd)
+    objects, directory = lake.t.lake_objects, lake.t.directory_entries
+    each = audit.repair(audit.lake_wide_audit(lake.rgrants, objects, directory), objects).collect()
+    assert sorted(audit.lake_wide_repair(lake.rgrants, objects, directory).collect()) == sorted(each) != []
