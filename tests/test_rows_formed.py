@@ -57,6 +57,18 @@ def test_audit_works_out_access_once(spark, directory):
     assert read.value == 2
 
 
+def test_entry_limit_forms_no_rows_for_inherited_grants(spark):
+    users, depth = 500, 12
+    folders = ["/".join([ROOT, *map(str, range(n))]) for n in range(depth)]
+    rows = [(folders[0], f"u{k}") for k in range(users)] + [(f, "u0") for f in folders[1:]] + [(folders[5], "new")]
+    grants = spark.createDataFrame(rows, "url string, oid string").withColumn("principal_type", F.lit("user"))
+    objects = spark.createDataFrame([(folders[6], "user:new:r--,user:other:r--,group:new:r--")], "url string, acl string")
+    found = audit.entry_limit(grants, objects, users + 5)
+    got = {r.url: (r.granted, r.kept, r.over_limit) for r in found.collect()}
+    assert got == {f: (users + (n >= 5), 2 * (n == 6), n == 6) for n, f in enumerate(folders)}
+    assert most_rows(found) < 2 * users
+
+
 def test_summary_looks_up_databases_once_for_each_path(spark):
     findings = spark.createDataFrame([(f"{ROOT}/d/x/y/z", "user", f"u{k}", "r", audit.MISSING) for k in range(300)],
                                      "url string, principal_type string, oid string, letter string, inconsistency string")
