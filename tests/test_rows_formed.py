@@ -69,6 +69,14 @@ def test_entry_limit_forms_no_rows_for_inherited_grants(spark):
     assert most_rows(found) < 2 * users
 
 
+def test_recursive_removal_forms_rows_for_lost_entries_only(spark, ledger):
+    acl = ",".join(f"user:x{k}:r--" for k in range(20))
+    objects = spark.createDataFrame([(f"{ROOT}/a/b/{k}", acl + (",user:u2:rw-" if k == 7 else "")) for k in range(300)], "url string, acl string")
+    found = acls.remove_recursive(ledger, objects)
+    assert [tuple(r) for r in found.collect()] == [(f"{ROOT}/a/b/7", "access", "user", "u2", "rw-")]
+    assert most_rows(found) <= 300
+
+
 def test_summary_looks_up_databases_once_for_each_path(spark):
     findings = spark.createDataFrame([(f"{ROOT}/d/x/y/z", "user", f"u{k}", "r", audit.MISSING) for k in range(300)],
                                      "url string, principal_type string, oid string, letter string, inconsistency string")
