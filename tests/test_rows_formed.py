@@ -10,24 +10,19 @@ from lakeacl.operators import acls, audit
 ROOT = "https://h/c"
 
 
-def steps(df) -> list[tuple[str, set[str], int]]:
-    """Kind, columns and number of rows of each step of ``df``, apart from tables written before."""
+def most_rows(df) -> int:
+    """The most rows that any step of ``df`` gives, apart from tables written before."""
     df.collect()
 
-    def walk(plan) -> list:
+    def walk(plan) -> int:
         kind, rows = plan.getClass().getSimpleName(), plan.metrics().get("numOutputRows")
         inner = [plan.executedPlan()] if kind == "AdaptiveSparkPlanExec" else [plan.plan()] if kind.endswith("QueryStageExec") else [
             plan.children().apply(k) for k in range(plan.children().size())]
-        columns = {plan.output().apply(k).name() for k in range(plan.output().size())}
-        return [(kind, columns, rows.get().value() if rows.isDefined() else 0), *(step for p in inner for step in walk(p))]
+        return max([rows.get().value() if rows.isDefined() else 0, *map(walk, inner)])
 
     return walk(df._jdf.queryExecution().executedPlan())
 
 
-def most_rows(df) -> int:
-    return max(rows for _, _, rows in steps(df))
-
-
 @pytest.fixture
 def directory(spark):
     return spark.createDataFrame([("u1", "ann"), ("u2", "bob")], "oid string, name string")
@@ -77,6 +72,24 @@ def test_recursive_removal_forms_rows_for_lost_entries_only(spark, ledger):
     assert most_rows(found) <= 300
 
 
+@pytest.mark.parametrize("job", ["audit"])
+def test_entries_are_not_written_beside_acl_texts(spark, ledger, directory, monkeypatch, job):
+    written = []
+    for module in (acls, audit):
+        monkeypatch.setattr(module, "materialize", lambda df: written.append(df.columns) or df.localCheckpoint())
+    objects = spark.createDataFrame([(f"{ROOT}/a/b", True, "user:u2:rwx,user:u1:--x"), (f"{ROOT}/a/c", False, None)], "url string, is_dir boolean, acl string")
+    if job == "apply":
+        got = {tuple(r) for r in acls.apply(ledger, objects).collect()}
+        assert got == {(f"{ROOT}/a/b", "access", "user", "u1", "r--"), (f"{ROOT}/a/c", "access", "user", "u1", "r--")}
+    else:
+        grants = spark.createDataFrame([(1, f"{ROOT}/a", "user", "u1", 4)], "id long, url string, principal_type string, oid string, mask int")
+        got = {(r.url, r.oid, r.letter, r.inconsistency) for r in audit.lake_wide_audit(grants, objects, directory).collect()}
+        assert got == {(f"{ROOT}/a/b", "u1", "r", audit.MISSING), (f"{ROOT}/a/b", "u1", "x", audit.UNEXPECTED),
+                       *((f"{ROOT}/a/b", "u2", x, audit.UNEXPECTED) for x in "rwx")}
+    assert any("oid" in columns for columns in written)
+    assert not any("oid" in columns and any(c.startswith("acl") for c in columns) for columns in written)
+
+
 def test_summary_looks_up_databases_once_for_each_path(spark):
     findings = spark.createDataFrame([(f"{ROOT}/d/x/y/z", "user", f"u{k}", "r", audit.MISSING) for k in range(300)],
                                      "url string, principal_type string, oid string, letter string, inconsistency string")
