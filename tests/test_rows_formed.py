@@ -72,7 +72,7 @@ def test_recursive_removal_forms_rows_for_lost_entries_only(spark, ledger):
     assert most_rows(found) <= 300
 
 
-@pytest.mark.parametrize("job", ["audit"])
+@pytest.mark.parametrize("job", ["apply", "audit"])
 def test_entries_are_not_written_beside_acl_texts(spark, ledger, directory, monkeypatch, job):
     written = []
     for module in (acls, audit):
