@@ -90,6 +90,14 @@ def test_entries_are_not_written_beside_acl_texts(spark, ledger, directory, monk
     assert not any("oid" in columns and any(c.startswith("acl") for c in columns) for columns in written)
 
 
+def test_counters_form_no_row_for_an_object_and_an_ancestor(spark, ledger):
+    objects = spark.createDataFrame([(f"{ROOT}/a/b/c/d/e/{k}", k == 0, None if k < 3 else "") for k in range(400)] + [(f"{ROOT}/a", True, "")],
+                                    "url string, is_dir boolean, acl string")
+    found = acls.apply_counters(ledger, objects)
+    assert {tuple(r) for r in found.collect()} == {(1, 2, 399, 3), (2, 1, 399, 3)}
+    assert most_rows(found) <= 401
+
+
 def test_summary_looks_up_databases_once_for_each_path(spark):
     findings = spark.createDataFrame([(f"{ROOT}/d/x/y/z", "user", f"u{k}", "r", audit.MISSING) for k in range(300)],
                                      "url string, principal_type string, oid string, letter string, inconsistency string")
