@@ -42,6 +42,7 @@ def folder(spark, tmp_path_factory):
 JOBS = {
     ingest.principal_resolve: (POLICIES + 1, {"principal": "u7", "oid": "o7"}),
     ingest.unresolved_principals: (1, {"principal": "nobody", "n_policies": POLICIES}),
+    ingest.policy_exclusion_filter: (POLICIES + 1, {"id": 7, "dropped_by": None}),
 }
 
 
