@@ -43,6 +43,7 @@ JOBS = {
     ingest.principal_resolve: (POLICIES + 1, {"principal": "u7", "oid": "o7"}),
     ingest.unresolved_principals: (1, {"principal": "nobody", "n_policies": POLICIES}),
     ingest.policy_exclusion_filter: (POLICIES + 1, {"id": 7, "dropped_by": None}),
+    ingest.database_location_lookup: (POLICIES + 1, {"id": 99, "db_names": ["d7"], "paths": ["abfs://c@h/d7"], "unknown": []}),
 }
 
 
