@@ -46,6 +46,7 @@ JOBS = {
     ingest.database_location_lookup: (POLICIES + 1, {"id": 99, "db_names": ["d7"], "paths": ["abfs://c@h/d7"], "unknown": []}),
     sync.rule_of_maximum: (1, NAMED | {"rwx": "rw-", "min_policy_id": 7}),
     sync.policy_conflict_detect: (1, NAMED | {"n_policies": 2}),
+    sync.conflict_override: (1, NAMED | {"rwx": "rw-"}),
 }
 
 
