@@ -47,6 +47,7 @@ JOBS = {
     sync.rule_of_maximum: (1, NAMED | {"rwx": "rw-", "min_policy_id": 7}),
     sync.policy_conflict_detect: (1, NAMED | {"n_policies": 2}),
     sync.conflict_override: (1, NAMED | {"rwx": "rw-"}),
+    sync.txn_recalculate: (1, {"txn_id": 3, "acentry": "", "trans_status": "Ignored"}),
 }
 
 
