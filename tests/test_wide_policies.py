@@ -48,6 +48,7 @@ JOBS = {
     sync.policy_conflict_detect: (1, NAMED | {"n_policies": 2}),
     sync.conflict_override: (1, NAMED | {"rwx": "rw-"}),
     sync.txn_recalculate: (1, {"txn_id": 3, "acentry": "", "trans_status": "Ignored"}),
+    sync.ledger_validation: (3, {"txn_id": 1, "new_status": "Abort"}),
 }
 
 
