@@ -44,6 +44,7 @@ JOBS = {
     ingest.unresolved_principals: (1, {"principal": "nobody", "n_policies": POLICIES}),
     ingest.policy_exclusion_filter: (POLICIES + 1, {"id": 7, "dropped_by": None}),
     ingest.database_location_lookup: (POLICIES + 1, {"id": 99, "db_names": ["d7"], "paths": ["abfs://c@h/d7"], "unknown": []}),
+    sync.exact_path_conflicts: (2, {"txn_id": 3, "oid": "o7", "other_policy_id": 99}),
     sync.rule_of_maximum: (1, NAMED | {"rwx": "rw-", "min_policy_id": 7}),
     sync.policy_conflict_detect: (1, NAMED | {"n_policies": 2}),
     sync.conflict_override: (1, NAMED | {"rwx": "rw-"}),
