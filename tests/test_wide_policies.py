@@ -51,6 +51,7 @@ JOBS = {
     sync.txn_recalculate: (1, {"txn_id": 3, "acentry": "", "trans_status": "Ignored"}),
     sync.ledger_validation: (3, {"txn_id": 1, "new_status": "Abort"}),
     sync.surviving_grant_restore: (1, NAMED | {"rwx": "rw-"}),
+    sync.abort_resync: (1, NAMED | {"rwx": "rw-"}),
 }
 
 
