@@ -52,6 +52,7 @@ JOBS = {
     sync.ledger_validation: (3, {"txn_id": 1, "new_status": "Abort"}),
     sync.surviving_grant_restore: (1, NAMED | {"rwx": "rw-"}),
     sync.abort_resync: (1, NAMED | {"rwx": "rw-"}),
+    sync.txn_database_listing: (0, None),
 }
 
 
