@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeacl.operators import acls, audit
+from lakeacl.plans import replay
 
 ROOT = "https://h/c"
 
@@ -115,3 +116,11 @@ def test_orphans_carry_no_acl_text_beside_entries(spark, directory):
     found = acls.orphan_entries(objects, directory)
     assert [tuple(r) for r in found.collect()] == [(f"{ROOT}/a", "access", "user", "gone", "-w-")]
     assert not re.search(r"Aggregate \[acl#\d+, scope", found._jdf.queryExecution().optimizedPlan().toString())
+
+
+def test_changed_access_takes_letters_apart_from_places(spark):
+    policy = "repository_name string, id long, version long"
+    targets = spark.createDataFrame([("r", 1, 1, 2, f"{ROOT}/a"), ("r", 2, 1, None, f"{ROOT}/a/t")], f"{policy}, until long, url string")
+    held = spark.createDataFrame([("r", 1, 1, "user", "u1", 4), ("r", 2, 1, "user", "u1", 2)], f"{policy}, principal_type string, oid string, mask int")
+    got = {(r.version, r.url.removeprefix(ROOT), r.old_rwx, r.new_rwx) for r in replay.changed_access(targets, held).collect()}
+    assert got == {(1, "/a", "---", "r--"), (1, "/a/t", "---", "rw-"), (2, "/a", "r--", "---"), (2, "/a/t", "rw-", "-w-")}
