@@ -118,6 +118,14 @@ def test_orphans_carry_no_acl_text_beside_entries(spark, directory):
     assert not re.search(r"Aggregate \[acl#\d+, scope", found._jdf.queryExecution().optimizedPlan().toString())
 
 
+def test_work_is_applied_to_entries_without_acl_texts(spark, ledger):
+    folders = spark.createDataFrame([(f"{ROOT}/a", True), (f"{ROOT}/a/b", True), (f"{ROOT}/z", True)], "url string, is_dir boolean")
+    held = spark.createDataFrame([(f"{ROOT}/{p}", "access", "user", "u2", "rwx") for p in ("a", "a/b", "z")],
+                                 "url string, scope string, principal_type string, oid string, perm string")
+    got = {(r.url.removeprefix(ROOT), r.oid, r.rwx) for r in acls.apply(ledger, folders, held).collect()}
+    assert got == {("/a", "u1", "r--"), ("/a", "u2", "rwx"), ("/a/b", "u1", "r--"), ("/z", "u2", "rwx")}
+
+
 def test_changed_access_takes_letters_apart_from_places(spark):
     policy = "repository_name string, id long, version long"
     targets = spark.createDataFrame([("r", 1, 1, 2, f"{ROOT}/a"), ("r", 2, 1, None, f"{ROOT}/a/t")], f"{policy}, until long, url string")
