@@ -65,10 +65,38 @@ def word_ids(word: str, seen: dict[str, bytes], tokenizer: Tokenizer) -> bytes:
     return ids
 
 
+def strings(words: pa.Array) -> list[str]:
+    """The values of ``words``, none of them null, converted together; ``to_pylist`` takes ten times as long."""
+    return words.to_numpy(zero_copy_only=False).tolist()
+
+
 def unpacked(ids: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(ids), dtype="<u2")
 
 
+def counted(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``ids`` in order and how often each occurs, for at least one id.
+
+    ``np.unique`` gives the same, but takes several times as long for 16-bit integers.
+    """
+    ids = np.sort(ids, kind="stable")
+    last = np.ones(len(ids), dtype=bool)
+    np.not_equal(ids[1:], ids[:-1], out=last[:-1])
+    ends = last.nonzero()[0]
+    times = ends + 1
+    times[1:] -= times[:-1].copy()
+    return ids[ends], times
+
+
+def heaviest(weight: np.ndarray, n: int) -> list[int]:
+    """Places of the ``n`` greatest weights (all, if fewer), none below 0, by falling weight; ties go to the earlier place."""
+    left, found = weight.copy(), []
+    for _ in range(min(n, len(left))):
+        found.append(int(left.argmax()))
+        left[found[-1]] = -1
+    return found
+
+
 def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``id``, ``copy``, ``ids`` (see ``unpacked``; end id 1 included) and their number ``tokens`` of every document.
 
@@ -95,7 +123,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
             words = pc.split_pattern(pc.replace_substring(batch.column("text"), "\n", " "), " ")
             coded = words.values.dictionary_encode()
             seen, tokenizer = known["words"], known["tokenizer"]
-            each = pa.array([seen[w] if w in seen else word_ids(w, seen, tokenizer) for w in coded.dictionary.to_pylist()], pa.binary())
+            each = pa.array([seen[w] if w in seen else word_ids(w, seen, tokenizer) for w in strings(coded.dictionary)], pa.binary())
             while len(seen) > MAX_WORDS:
                 seen.popitem()  # the newest, which are the rarest
             ids = pc.binary_join(pa.ListArray.from_arrays(words.offsets, each.take(coded.indices)), b"")
@@ -143,9 +171,9 @@ def content_keys(tokenized: DataFrame, idf: np.ndarray, common: np.ndarray, mean
             keys = np.zeros(len(batch), dtype=np.int64)
             for k, (ids, row) in enumerate(zip(batch.column("ids").to_pylist(), batch.column("row").to_pylist(), strict=True)):
                 ids = unpacked(ids)
-                terms, tf = np.unique(ids, return_counts=True)
+                terms, tf = counted(ids)
                 weight = bm25(idf[terms], tf, len(ids), mean_length) * common[terms]
-                best = [*terms[np.argsort(-weight, kind="stable")[:3]].tolist(), 0, 0][:3]
+                best = [*terms[heaviest(weight, 3)].tolist(), 0, 0][:3]
                 spread = row * 0x9E3779B97F4A7C15 >> 48 & 0xFFFF
                 keys[k] = (best[0] << 48 | best[1] << 32 | best[2] << 16 | spread) - (1 << 63)
             if cuts is None:
@@ -174,7 +202,7 @@ class Index:
     """
 
     def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean_length: float):
-        terms, counts = zip(*(np.unique(ids, return_counts=True) for ids in docs), strict=True)
+        terms, counts = zip(*map(counted, docs), strict=True)
         sizes = np.array([len(t) for t in terms])
         doc, term, tf = np.repeat(np.arange(len(docs)), sizes), np.concatenate(terms), np.concatenate(counts)
         length = np.array([len(ids) for ids in docs])[doc]

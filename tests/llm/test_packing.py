@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from lakeacl.llm.packing import pack
+from lakeacl.llm.packing import counted, heaviest, pack, strings
 
 
 def test_round_trip(spark):
@@ -63,3 +65,22 @@ def test_equal_rows_are_dealt_to_several_shards(spark):
     for p in got:
         tokens[p.sequence_id >> 32] += p.length
     assert sum(tokens.values()) == 400 * got[0].doc_tokens and max(tokens.values()) <= 400
+
+
+def test_words_are_converted_together():
+    words = pa.array([f"é{k}" for k in range(300_000)] + [""])
+    start = time.process_time()
+    each = words.to_pylist()
+    middle = time.process_time()
+    assert strings(words) == each
+    assert time.process_time() - middle < (middle - start) / 2
+
+
+def test_counts_and_heaviest_tokens():
+    rng = np.random.default_rng(3)
+    for size in (1, 2, 900):
+        ids = rng.integers(0, 300, size).astype("<u2")
+        for got, want in zip(counted(ids), np.unique(ids, return_counts=True), strict=True):
+            assert got.tolist() == want.tolist()
+        weight = rng.integers(0, 9, size) / 2
+        assert heaviest(weight, 3) == np.argsort(-weight, kind="stable")[:3].tolist()
