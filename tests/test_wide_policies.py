@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 import pytest
 
-from lakeacl.operators import grants, transactions
+from lakeacl.operators import catalog, grants, policies, transactions
 from lakeacl.plans import context, ingest, sync
 from lakeacl.sources.tables import SCHEMAS
 from test_rows_formed import most_rows
@@ -69,3 +70,27 @@ def test_no_row_for_each_database_and_policy(spark, folder, monkeypatch, job):
     assert len(rows) == n
     assert row is None or any(row.items() <= r.items() for r in rows)
     assert max(formed) < DATABASES * POLICIES / 2
+
+
+def test_lists_with_patterns_are_known_without_a_row_for_each_database(spark):
+    staged = spark.createDataFrame([("r", k, f"p{k}", f"gone{k},D*" if k else "none,e*") for k in range(POLICIES)],
+                                   "repository_name string, id long, policy_name string, databases string").selectExpr("*", "'hive' repository_type", "'*' tables")
+    dbs = spark.createDataFrame([(k, f"d{k}") for k in range(DATABASES)], "db_id long, name string")
+    rules = spark.createDataFrame([], SCHEMAS["exclusion_rules"])
+    found = policies.exclusion_reasons(staged, dbs, rules)
+    assert {r.id: r.dropped_by for r in found.collect()} == {k: None if k else "no_paths" for k in range(POLICIES)}
+    assert most_rows(found) < DATABASES * POLICIES / 4
+
+
+def test_groups_have_places_where_their_scope_does(spark):
+    dbs = spark.createDataFrame([(1, "Sales_1", "abfs://c@h/1"), (2, "sales_2", None), (3, "hr", "abfs://c@h/3")], "db_id long, name string, db_location_uri string")
+    tbls = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 3, "a"), (3, 4, "c"), (3, 9, "d")], "db_id long, sd_id long, tbl_name string")
+    sds = spark.createDataFrame([(1, "abfs://c@h/1/a"), (2, None), (3, "abfs://c@h/2/a"), (4, "abfs://c@h/3/c")], "sd_id long, location string")
+    names = ["*", "sales_*", "sales_1", "sales_2", "hr", "hr,sales_2", "h*,gone", "gone", "x*"]
+    tables = ["*", "a", "b", "c", "d", "a, c", "c,c", "a,*", "", None]
+    groups = spark.createDataFrame([(k, *g) for k, g in enumerate(itertools.product(names, tables, ["Exclusion", "Inclusion"]))],
+                                   "group long, db_list string, tables string, table_type string")
+    scope = catalog.table_scope(catalog.with_databases(groups, dbs), dbs, tbls, sds, key=["group"])
+    want = {r.group for r in scope.collect()}
+    assert {r.group for r in catalog.with_places(groups, dbs, tbls, sds).collect()} == want
+    assert 0 < len(want) < groups.count()
