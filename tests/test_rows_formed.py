@@ -13,12 +13,12 @@ from lakeacl.plans import replay
 ROOT = "https://h/c"
 
 
-def most_rows(df) -> int:
-    """The most rows that any step of ``df`` gives, apart from tables written before."""
+def most_rows(df, metric: str = "numOutputRows") -> int:
+    """The most rows that any step of ``df`` gives, or another ``metric``, apart from tables written before."""
     df.collect()
 
     def walk(plan) -> int:
-        kind, rows = plan.getClass().getSimpleName(), plan.metrics().get("numOutputRows")
+        kind, rows = plan.getClass().getSimpleName(), plan.metrics().get(metric)
         inner = [plan.executedPlan()] if kind == "AdaptiveSparkPlanExec" else [plan.plan()] if kind.endswith("QueryStageExec") else [
             plan.children().apply(k) for k in range(plan.children().size())]
         return max([rows.get().value() if rows.isDefined() else 0, *map(walk, inner)])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import sys
 
 import pytest
 
@@ -72,6 +73,20 @@ def test_no_row_for_each_database_and_policy(spark, folder, monkeypatch, job):
     assert max(formed) < DATABASES * POLICIES / 2
 
 
+def test_access_to_all_databases_is_not_shuffled(spark, folder, monkeypatch):
+    formed = []
+    write = context.materialize
+    for name, module in list(sys.modules.items()):
+        if name.startswith("lakeacl.") and hasattr(module, "materialize"):
+            monkeypatch.setattr(module, "materialize", lambda df: formed.append(most_rows(df)) or write(df))
+    found = ingest.effective_access(spark, folder)
+    assert most_rows(found, "shuffleRecordsWritten") > 0
+    assert max(*formed, most_rows(found, "shuffleRecordsWritten")) < DATABASES * POLICIES / 2
+    got = {(r.url, r.oid): (r.principal, r.rwx, r.min_policy_id) for r in found.collect()}
+    assert found.count() == len(got) == DATABASES * POLICIES
+    assert all(row == (f"u{oid[1:]}", "rw-" if (url, oid) == ("https://h/c/d7", "o7") else "r--", int(oid[1:])) for (url, oid), row in got.items())
+
+
 def test_lists_with_patterns_are_known_without_a_row_for_each_database(spark):
     staged = spark.createDataFrame([("r", k, f"p{k}", f"gone{k},D*" if k else "none,e*") for k in range(POLICIES)],
                                    "repository_name string, id long, policy_name string, databases string").selectExpr("*", "'hive' repository_type", "'*' tables")
